@@ -4,7 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from cinesift.plans import analyses, analyses_sql, catalogue, catalogue_sql
+from cinesift.plans import (
+    analyses,
+    analyses_sql,
+    arrivals,
+    arrivals_sql,
+    benchmark,
+    benchmark_sql,
+    bucket,
+    bucket_sql,
+    catalogue,
+    catalogue_sql,
+    jobs,
+    words,
+    words_sql,
+)
 from tests.support import assert_same_rows, data_dir, duck, spark_rows
 
 CASES = {
@@ -58,6 +72,21 @@ CASES = {
     "best_directors": (analyses.best_directors_from_dir, analyses_sql.BEST_DIRECTORS_SQL),
     "stable_directors": (analyses.stable_directors_from_dir, analyses_sql.STABLE_DIRECTORS_SQL),
     "director_stats": (analyses.director_stats_from_dir, analyses_sql.DIRECTOR_STATS_SQL),
+    "word_count": (words.word_count_from_dir, words_sql.WORD_COUNT_SQL),
+    "word_frequencies": (words.word_frequencies_from_dir, words_sql.WORD_FREQUENCIES_SQL),
+    "list_files": (bucket.list_files_from_dir, bucket_sql.LIST_FILES_SQL),
+    "file_inventory": (bucket.file_inventory_from_dir, bucket_sql.FILE_INVENTORY_SQL),
+    "global_sum": (bucket.global_sum_from_dir, bucket_sql.GLOBAL_SUM_SQL),
+    "smoke_check": (bucket.smoke_check_from_dir, bucket_sql.SMOKE_CHECK_SQL),
+    "drop_reconciliation": (bucket.drop_reconciliation_from_dir, bucket_sql.DROP_RECONCILIATION_SQL),
+    "yearly_avg_rating": (benchmark.yearly_avg_rating_from_dir, benchmark_sql.YEARLY_AVG_RATING_SQL),
+    "benchmark_valid_count": (benchmark.benchmark_valid_count_from_dir, benchmark_sql.BENCHMARK_VALID_COUNT_SQL),
+    "late_records": (arrivals.late_records_from_dir, arrivals_sql.LATE_RECORDS_SQL),
+    "latest_catalogue_upsert": (
+        arrivals.latest_catalogue_upsert_from_dir,
+        arrivals_sql.LATEST_CATALOGUE_UPSERT_SQL,
+    ),
+    "catalogue_cleaning_job": (jobs.catalogue_cleaning_job_from_dir, catalogue_sql.CLEAN_MOVIES_SQL),
 }
 
 
