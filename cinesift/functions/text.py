@@ -51,10 +51,10 @@ def split_stripped(
     to one of ``missing``, gives an empty array. ``'A / B,C'`` -> ``[A, B, C]``.
     """
     value = _col(c)
-    items = F.filter(
-        F.transform(F.split(value, separators), strip_unicode),
-        lambda x: x != F.lit(""),
-    )
+    # Stripping the whole value once and letting each separator absorb the white space
+    # around it equals stripping every piece, with one split instead of a regex per piece.
+    around = f"{UNICODE_WHITESPACE}*{separators}{UNICODE_WHITESPACE}*"
+    items = F.array_remove(F.split(strip_unicode(value), around), "")
     is_missing = value.isNull()
     for m in missing:
         is_missing = is_missing | (value == F.lit(m))

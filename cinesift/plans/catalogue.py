@@ -79,8 +79,13 @@ def require_key(df: DataFrame) -> DataFrame:
 
 
 def keyed_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows that are neither empty nor missing their key (steps 1-2)."""
-    return require_key(drop_empty_rows(raw))
+    """Raw rows that are neither empty nor missing their key (steps 1-2).
+
+    ``movie_id`` is one of the record fields, so a row that has one is never empty:
+    requiring the key alone gives the same rows, and lets Spark read only ``movie_id``
+    (plus what the caller needs) instead of every field for the emptiness test.
+    """
+    return require_key(raw)
 
 
 def scrub_types(df: DataFrame) -> DataFrame:
