@@ -45,7 +45,10 @@ def start_word_count_stream(
     table = word_count_table(spark, table_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=batch_id + 1)
+        if not table.merge(batch, version=batch_id + 1):
+            # A replayed batch is already in the table, but the stateful count must still
+            # run so that its state store version is committed.
+            batch.write.format("noop").mode("overwrite").save()
 
     writer = (
         counts.writeStream.outputMode("update")
