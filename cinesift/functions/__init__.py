@@ -1,6 +1,7 @@
 """Column expressions built only from Spark built-ins, so they stay inside code generation."""
 
 from cinesift.functions.numbers import (
+    first_number,
     half_up_ratio,
     int_mean_half_up,
     integer_divide,
@@ -27,6 +28,7 @@ __all__ = [
     "UNICODE_WHITESPACE",
     "band",
     "bucket",
+    "first_number",
     "half_up_ratio",
     "int_mean_half_up",
     "integer_divide",

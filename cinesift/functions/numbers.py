@@ -47,6 +47,16 @@ def scrub_double(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), "[^0-9.]", "").try_cast("double")
 
 
+def first_number(c: Column | str) -> Column:
+    """The first run of digits, with an optional fraction, as a double.
+
+    An alternative to scrubbing for values where digits from different numbers must not
+    be joined: ``'8.5/10'`` -> 8.5 (scrubbing gives 8.51), ``'1994.0'`` -> 1994.0,
+    ``'12.3万'`` -> 12.3. NULL when the text has no digit.
+    """
+    return F.regexp_extract(_col(c), r"([0-9]+([.][0-9]+)?)", 1).try_cast("double")
+
+
 def lenient_int(c: Column | str) -> Column:
     """Integer part of a plain number (``' 1994.0 '`` -> 1994, ``'-5'`` -> -5), else NULL.
 

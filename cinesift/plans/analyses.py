@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.functions import (
-    int_mean_half_up,
     mean_half_up,
     round_half_up,
     split_keep_all,
@@ -144,13 +143,16 @@ def country_pieces(films: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def top_rated_countries(high: DataFrame, k: int = 10) -> DataFrame:
+def top_rated_countries(high: DataFrame, k: int = 10, trim_keys: bool = False) -> DataFrame:
     """The ``k`` most frequent country pieces among the top-rated films.
 
     Groups are the untrimmed pieces, labelled trimmed of spaces, so ``' 美国'`` and
-    ``'美国'`` are two rows with one label.
+    ``'美国'`` are two rows with one label; ``trim_keys=True`` merges them instead.
     """
-    counts = value_counts(country_pieces(high), "piece")
+    pieces = country_pieces(high)
+    if trim_keys:
+        pieces = pieces.select(F.trim("piece").alias("piece"))
+    counts = value_counts(pieces, "piece")
     best = top_k(counts, k, [F.col("movie_count").desc(), F.col("piece").asc()])
     return best.select(F.trim("piece").alias("country"), "movie_count")
 
@@ -299,35 +301,40 @@ def coproduction(valid: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
     )
 
 
-def director_pieces(valid: DataFrame) -> DataFrame:
-    """One row per untrimmed director piece of each film, with the film's score."""
-    return valid.select(F.explode(split_keep_all("directors")).alias("piece"), "rating_score")
+def director_pieces(valid: DataFrame, trim_keys: bool = False) -> DataFrame:
+    """One row per director piece of each film (untrimmed unless ``trim_keys``), with its score."""
+    piece = F.explode(split_keep_all("directors"))
+    rows = valid.select(piece.alias("piece"), "rating_score")
+    return rows.select(F.trim("piece").alias("piece"), "rating_score") if trim_keys else rows
 
 
-def _director_groups(valid: DataFrame) -> DataFrame:
-    return director_pieces(valid).groupBy("piece").agg(
+def _director_groups(valid: DataFrame, trim_keys: bool = False) -> DataFrame:
+    return director_pieces(valid, trim_keys).groupBy("piece").agg(
         F.count(F.lit(1)).alias("movie_count"),
         mean_half_up("rating_score", 2).alias("avg_rating"),
         stddev_half_up("rating_score", 2).alias("rating_stddev"),
     )
 
 
-def prolific_directors(valid: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` directors (untrimmed pieces, labelled trimmed) with the most valid films."""
-    best = top_k(_director_groups(valid), k, [F.col("movie_count").desc(), F.col("piece").asc()])
+def prolific_directors(valid: DataFrame, k: int = 20, trim_keys: bool = False) -> DataFrame:
+    """The ``k`` directors (untrimmed pieces, labelled trimmed) with the most valid films.
+
+    ``' X'`` and ``'X'`` are separate groups with one label; ``trim_keys=True`` merges them.
+    """
+    best = top_k(_director_groups(valid, trim_keys), k, [F.col("movie_count").desc(), F.col("piece").asc()])
     return best.select(F.trim("piece").alias("director"), "movie_count", "avg_rating")
 
 
-def best_directors(valid: DataFrame, min_movies: int = 5, k: int = 20) -> DataFrame:
+def best_directors(valid: DataFrame, min_movies: int = 5, k: int = 20, trim_keys: bool = False) -> DataFrame:
     """The ``k`` directors with at least ``min_movies`` films and the best rounded mean."""
-    groups = _director_groups(valid).where(F.col("movie_count") >= min_movies)
+    groups = _director_groups(valid, trim_keys).where(F.col("movie_count") >= min_movies)
     best = top_k(groups, k, [F.col("avg_rating").desc(), F.col("piece").asc()])
     return best.select(F.trim("piece").alias("director"), "movie_count", "avg_rating")
 
 
-def stable_directors(valid: DataFrame, min_movies: int = 3, k: int = 20) -> DataFrame:
+def stable_directors(valid: DataFrame, min_movies: int = 3, k: int = 20, trim_keys: bool = False) -> DataFrame:
     """The ``k`` directors with at least ``min_movies`` films whose scores vary least."""
-    groups = _director_groups(valid).where(F.col("movie_count") >= min_movies)
+    groups = _director_groups(valid, trim_keys).where(F.col("movie_count") >= min_movies)
     best = top_k(groups, k, [F.col("rating_stddev").asc(), F.col("piece").asc()])
     return best.select(F.trim("piece").alias("director"), "movie_count", "avg_rating", "rating_stddev")
 
@@ -335,8 +342,8 @@ def stable_directors(valid: DataFrame, min_movies: int = 3, k: int = 20) -> Data
 def director_stats(valid: DataFrame) -> DataFrame:
     """Every director (names trimmed of spaces): films, mean score and score spread."""
     return (
-        director_pieces(valid)
-        .select(F.trim("piece").alias("director"), "rating_score")
+        director_pieces(valid, trim_keys=True)
+        .select(F.col("piece").alias("director"), "rating_score")
         .groupBy("director")
         .agg(
             F.count(F.lit(1)).alias("movie_count"),

@@ -164,3 +164,10 @@ def test_round_half_up_is_exact(spark):
             continue
         exact = (Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert value == float(exact), (n, d, value, exact)
+
+
+@pytest.mark.parametrize("raw, expected", [("8.5/10", 8.5), ("1994.0", 1994.0), ("12.3万", 12.3), ("n/a", None), ("-5", 5.0)])
+def test_first_number(spark, raw, expected):
+    from cinesift.functions import first_number
+
+    assert one_column(spark, [raw], first_number) == [expected]

@@ -196,3 +196,29 @@ def test_plans_stay_in_the_jvm_and_sort_only_top_k(spark):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "TakeOrderedAndProject" in plan_text(analyses.top_genres(movies))
     assert "TakeOrderedAndProject" in plan_text(analyses.genre_pairs(v))
+
+
+def test_views_answer_sql(spark):
+    rows = [film("1", score="9.0"), film("2", score="5.0", directors="A/B"), film("3", votes="10")]
+    catalogue.register_views(spark, catalogue.clean_movies(raw_frame(spark, rows)))
+    assert spark.sql("SELECT count(*) FROM movies").first()[0] == 3
+    assert spark.sql("SELECT count(*) FROM valid_movies").first()[0] == 2
+    assert [r[0] for r in spark.sql("SELECT movie_id FROM high_rate_movies").collect()] == ["1"]
+    dirs = spark.sql("SELECT directors_array FROM valid_movies_with_dir WHERE movie_id = '2'").first()[0]
+    assert dirs == ["A", "B"]
+
+
+def test_trim_keys_merges_padded_names(spark):
+    rows = [film("1", directors="A, B"), film("2", directors="B")]
+    merged = sorted((r.director, r.movie_count) for r in analyses.prolific_directors(valid(spark, rows), trim_keys=True).collect())
+    assert merged == [("A", 1), ("B", 2)]
+
+
+def test_cli_report_runs(spark, capsys):
+    import os
+
+    from cinesift.__main__ import main
+
+    main(["report", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")])
+    out = capsys.readouterr().out
+    assert "== genre_stats" in out and "== top_rated_decades" in out
