@@ -7,7 +7,7 @@ input is CSV it is parsed once into a staged Parquet copy in the job's work fold
 columns it needs, and the staged table also cuts the lineage, so a lost executor
 re-reads Parquet instead of re-parsing CSV.
 
-``run_report`` persists the cleaned films once and evaluates every report over them.
+``run_report`` materialises the cleaned films once and evaluates every report over them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from cinesift.plans.catalogue import (
     valid_movies,
 )
 from cinesift.sources.csv import read_csv_robust
-from cinesift.sources.storage import shared_dir
+from cinesift.sources.storage import materialize, shared_dir
 from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS, catalogue_string_schema
 
 
@@ -140,24 +139,23 @@ TOP_RATED_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def run_report(raw: DataFrame) -> dict[str, list]:
-    """Evaluate every catalogue report, cleaning once and caching the cleaned films.
+    """Evaluate every catalogue report, cleaning once.
 
     The cleaned films are a small fraction of the raw rows and every report reads them,
-    so they are persisted (memory, spilling to disk); the top-rated hundred are cached
-    too because three reports read them.
+    so they are materialised once (a reliable checkpoint in the shared folder, or a
+    disk-backed cache), as are the top-rated hundred that three reports read.
     """
-    movies = clean_movies(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = valid_movies(movies)
-        high = analyses.top_rated(valid).persist(StorageLevel.MEMORY_AND_DISK)
-        results: dict[str, list] = {}
-        for name, fn in MOVIE_REPORTS.items():
-            results[name] = fn(movies).collect()
-        for name, fn in VALID_REPORTS.items():
-            results[name] = fn(valid).collect()
-        for name, fn in TOP_RATED_REPORTS.items():
-            results[name] = fn(high).collect()
-        high.unpersist()
-        return results
-    finally:
-        movies.unpersist()
+    movies = materialize(clean_movies(raw))
+    valid = valid_movies(movies)
+    high = materialize(analyses.top_rated(valid))
+    results: dict[str, list] = {}
+    for name, fn in MOVIE_REPORTS.items():
+        results[name] = fn(movies).collect()
+    for name, fn in VALID_REPORTS.items():
+        results[name] = fn(valid).collect()
+    for name, fn in TOP_RATED_REPORTS.items():
+        results[name] = fn(high).collect()
+    for df in (high, movies):
+        if df.is_cached:
+            df.unpersist()
+    return results

@@ -109,3 +109,19 @@ class KeyedSnapshotTable:
         merged = self.reduce(combined)
         merged.write.mode("overwrite").parquet(self._version_path(version))
         return True
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for reuse by several jobs, cutting its lineage when possible.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir``) the rows are written
+    there as a reliable checkpoint, so a lost executor re-reads them instead of recomputing
+    the whole plan; otherwise they are cached in memory, spilling to disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
