@@ -66,14 +66,16 @@ def start_catalogue_ingest(
     quarantine_path: str,
     checkpoint_path: str,
     input_format: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest; ``listing`` (``object_key, last_modified``) gives file arrival times.
 
     With ``available_now`` the query processes every file present and stops; otherwise
-    it runs continuously, triggering every ``processing_time``.
+    it runs continuously, triggering every ``processing_time``. Each batch rewrites the
+    keyed table, so larger batches (``max_files_per_trigger`` unset takes every file that
+    has arrived) amortise that cost; the result does not depend on the batching.
     """
     table = keyed_catalogue_table(spark, table_path)
 
