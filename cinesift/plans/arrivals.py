@@ -8,8 +8,9 @@ an earlier file. Two jobs follow from that:
   already arrived;
 * ``latest_catalogue`` keeps, per film, its most recently crawled clean row, and the
   keyed table it defines can be built in one pass or by merging drop after drop
-  (``merge_drops``): the choice is an associative "pick the best row", so the order and
-  grouping of merges never change the result and re-applying a drop changes nothing.
+  (``merge_drops``): the choice is an associative, idempotent "pick the best row", so the
+  order and grouping of merges never change the result and re-applying a drop changes
+  nothing.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from cinesift.plans.catalogue import (
     plausible,
     scrub_types,
 )
-from cinesift.sources.storage import KeyedSnapshotTable
+from cinesift.sources.storage import KeyedChangeLog
 from cinesift.sources.tables import RAW_COLUMNS, read_raw_catalogue, read_table
 
 
@@ -121,18 +122,19 @@ def latest_catalogue(records: DataFrame, listing: DataFrame) -> DataFrame:
     return latest_per_film(with_arrival(clean_rows(records), listing)).select(*RAW_COLUMNS)
 
 
-def keyed_catalogue_table(spark: SparkSession, path: str) -> KeyedSnapshotTable:
-    """The keyed catalogue stored as snapshots under ``path`` (rows keep ``arrived_at``)."""
-    return KeyedSnapshotTable(spark, path, latest_per_film)
+def keyed_catalogue_table(spark: SparkSession, path: str) -> KeyedChangeLog:
+    """The keyed catalogue stored under ``path`` as a change log (rows keep ``arrived_at``)."""
+    return KeyedChangeLog(spark, path, latest_per_film)
 
 
-def merge_drops(table: KeyedSnapshotTable, drop_rows: DataFrame, listing: DataFrame, version: int) -> bool:
-    """Merge raw rows of one or more drop files into the keyed table as ``version``.
+def merge_drops(table: KeyedChangeLog, drop_rows: DataFrame, listing: DataFrame, batch_id: int) -> None:
+    """Merge raw rows of one or more drop files into the keyed table as batch ``batch_id``.
 
-    Returns False when that version is already committed, which makes re-applying a
-    drop (for example after a restart) a no-op.
+    The batch's clean rows are reduced to one per film and appended; re-applying a drop,
+    under the same batch id or a new one, changes nothing, because keeping the latest
+    crawl is idempotent.
     """
-    return table.merge(with_arrival(clean_rows(drop_rows), listing), version)
+    table.append(with_arrival(clean_rows(drop_rows), listing), batch_id)
 
 
 def late_records_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

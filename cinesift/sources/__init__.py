@@ -6,13 +6,14 @@ from cinesift.sources.tables import (
     catalogue_string_schema,
     read_table,
 )
-from cinesift.sources.storage import KeyedSnapshotTable, shared_dir
+from cinesift.sources.storage import KeyedChangeLog, materialize, shared_dir
 
 __all__ = [
     "CATALOGUE_FIELDS",
-    "KeyedSnapshotTable",
+    "KeyedChangeLog",
     "RAW_COLUMNS",
     "catalogue_string_schema",
+    "materialize",
     "read_table",
     "shared_dir",
 ]

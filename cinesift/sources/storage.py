@@ -1,4 +1,4 @@
-"""Shared working folders and a keyed table kept as immutable snapshots.
+"""Shared working folders and a keyed table kept as a log of change batches.
 
 Jobs that must survive lost executors or restarts cut their lineage by writing tables to
 the shared folder the cluster names in ``spark.checkpoint.dir``. Nothing here uses a
@@ -57,58 +57,80 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-class KeyedSnapshotTable:
-    """A table with one row per key, updated by merges that each write a new snapshot.
+class KeyedChangeLog:
+    """A table with one row per key, kept as a log of change batches plus snapshots.
 
-    Snapshots live in ``<path>/version=<NNNNNNNNNN>`` and are complete once Spark has
-    written their ``_SUCCESS`` marker; readers take the newest complete one. A merge reads
-    the current snapshot, unions the new rows and keeps, per key, the row ``reduce`` picks,
-    so a merge whose version is already committed (a replayed batch) is skipped. Old
-    snapshots are left in place for readers that are still using them.
+    ``reduce`` turns any set of rows into one row per key and must be associative and
+    idempotent (for example "keep the best row" or "keep the largest running total"), so
+    the table is ``reduce`` over everything ever appended, in any order or grouping.
+
+    * ``append(rows, batch_id)`` writes ``reduce(rows)`` to ``changes/batch_id=<id>``,
+      replacing that batch if it exists, so replaying a batch after a restart is a
+      no-op and a batch costs work proportional to its own rows, not to the table;
+    * ``compact()`` folds the newest snapshot and later batches into a new snapshot
+      ``snapshots/upto=<id>``, which bounds what readers have to reduce;
+    * ``read()`` reduces the newest snapshot with the batches appended after it.
+
+    Nothing is deleted: superseded batches and snapshots stay for readers still using them.
     """
 
-    _VERSION = re.compile(r"^version=(\d+)$")
+    _BATCH = re.compile(r"^batch_id=(\d+)$")
+    _SNAPSHOT = re.compile(r"^upto=(\d+)$")
 
     def __init__(self, spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.reduce = reduce
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/version={version:010d}"
+    def _batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/changes/batch_id={batch_id:012d}"
+
+    def _snapshot_path(self, upto: int) -> str:
+        return f"{self.path}/snapshots/upto={upto:012d}"
+
+    def _committed(self, folder: str, pattern: re.Pattern) -> list[int]:
+        ids = []
+        for name in list_dir_names(self.spark, f"{self.path}/{folder}"):
+            m = pattern.match(name)
+            if m and path_exists(self.spark, f"{self.path}/{folder}/{name}/_SUCCESS"):
+                ids.append(int(m.group(1)))
+        return sorted(ids)
 
-    def committed_versions(self) -> list[int]:
-        versions = []
-        for name in list_dir_names(self.spark, self.path):
-            m = self._VERSION.match(name)
-            if m and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                versions.append(int(m.group(1)))
-        return sorted(versions)
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the reduced ``rows`` as batch ``batch_id`` (replacing an earlier attempt)."""
+        self.reduce(rows).write.mode("overwrite").parquet(self._batch_path(batch_id))
 
-    def current_version(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
+    def _pending(self) -> tuple[int | None, list[int]]:
+        snapshots = self._committed("snapshots", self._SNAPSHOT)
+        upto = snapshots[-1] if snapshots else None
+        batches = [b for b in self._committed("changes", self._BATCH) if upto is None or b > upto]
+        return upto, batches
 
     def read(self) -> DataFrame | None:
-        """The newest complete snapshot, or None before the first merge."""
-        version = self.current_version()
-        if version is None:
+        """The current table, or None before the first append."""
+        upto, batches = self._pending()
+        frames = []
+        if upto is not None:
+            frames.append(self.spark.read.parquet(self._snapshot_path(upto)))
+        if batches:
+            changes = self.spark.read.option("basePath", f"{self.path}/changes").parquet(
+                *[self._batch_path(b) for b in batches]
+            )
+            frames.append(changes.drop("batch_id"))
+        if not frames:
             return None
-        return self.spark.read.parquet(self._version_path(version))
-
-    def merge(self, rows: DataFrame, version: int) -> bool:
-        """Merge ``rows`` as snapshot ``version``; returns False if it was already merged.
+        combined = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+        return self.reduce(combined)
 
-        Versions must grow: a version at or below the current one has been applied.
-        """
-        current_version = self.current_version()
-        if current_version is not None and version <= current_version:
-            return False
+    def compact(self) -> int | None:
+        """Fold everything appended so far into a new snapshot; returns its batch id."""
+        batches = self._committed("changes", self._BATCH)
         current = self.read()
-        combined = rows if current is None else current.unionByName(rows)
-        merged = self.reduce(combined)
-        merged.write.mode("overwrite").parquet(self._version_path(version))
-        return True
+        if current is None or not batches:
+            return None
+        upto = batches[-1]
+        current.write.mode("overwrite").parquet(self._snapshot_path(upto))
+        return upto
 
 
 def materialize(df: DataFrame) -> DataFrame:

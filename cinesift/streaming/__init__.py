@@ -1,7 +1,7 @@
 """Restartable Structured Streaming jobs.
 
-Both jobs write through ``foreachBatch`` into snapshot tables whose versions are the
-micro-batch ids, and keep their progress in a checkpoint folder. After a restart, Spark
-replays the one batch that was not committed with the same files; the sink sees that
-its version already exists and skips it, so every input takes effect exactly once.
+Both jobs write through ``foreachBatch`` into keyed change logs, one folder per
+micro-batch id, and keep their progress in a checkpoint folder. After a restart, Spark
+replays the one batch that was not committed with the same files and state; the sink
+overwrites that batch's folder with the same rows, so every input takes effect once.
 """

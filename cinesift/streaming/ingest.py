@@ -2,9 +2,11 @@
 
 Each micro-batch holds the rows of one or more newly arrived drop files. The batch is
 split into rejects, written to ``<quarantine>/batch_id=<id>`` with their reason, and
-clean rows, merged into the keyed catalogue (see ``cinesift.plans.arrivals``). Because
-the merge keeps the best row per film under a fixed order, the final table is the same
-whatever the batching, and equals the batch job ``latest_catalogue``.
+clean rows, reduced to one per film and appended to the keyed catalogue's change log
+(see ``cinesift.plans.arrivals`` and ``KeyedChangeLog``). A batch costs work in
+proportion to its own rows. Because the merge keeps the best row per film under a fixed
+order, the final table is the same whatever the batching, and equals the batch job
+``latest_catalogue``. A replayed batch overwrites its own folders with the same rows.
 """
 
 from __future__ import annotations
@@ -69,13 +71,14 @@ def start_catalogue_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Start the ingest; ``listing`` (``object_key, last_modified``) gives file arrival times.
 
     With ``available_now`` the query processes every file present and stops; otherwise
-    it runs continuously, triggering every ``processing_time``. Each batch rewrites the
-    keyed table, so larger batches (``max_files_per_trigger`` unset takes every file that
-    has arrived) amortise that cost; the result does not depend on the batching.
+    it runs continuously, triggering every ``processing_time``. Each batch appends only
+    its own films to the keyed change log, and every ``compact_every`` batches the log is
+    folded into a snapshot; the result does not depend on the batching.
     """
     table = keyed_catalogue_table(spark, table_path)
 
@@ -83,9 +86,11 @@ def start_catalogue_ingest(
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejected_rows(rows).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-            merge_drops(table, rows, listing, version=batch_id + 1)
+            merge_drops(table, rows, listing, batch_id)
         finally:
             rows.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     writer = (
         drop_stream(spark, source_path, input_format, max_files_per_trigger)

@@ -1,8 +1,8 @@
 """Running word counts over text lines arriving as files, surviving restarts.
 
 The word counts live in Spark's state store (one running total per word, partitioned by
-word); each micro-batch emits the words whose totals changed, and the sink merges them
-into a snapshot table that keeps, per word, its largest (newest) total.
+word); each micro-batch emits the words whose totals changed, and the sink appends them
+to a change log whose readers keep, per word, the largest (newest) total.
 """
 
 from __future__ import annotations
@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinesift.plans.words import words
-from cinesift.sources.storage import KeyedSnapshotTable
+from cinesift.sources.storage import KeyedChangeLog
 
 
 def _newest_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.max("count").alias("count"))
 
 
-def word_count_table(spark: SparkSession, table_path: str) -> KeyedSnapshotTable:
-    """Snapshot table of running totals: ``word, count``."""
-    return KeyedSnapshotTable(spark, table_path, _newest_totals)
+def word_count_table(spark: SparkSession, table_path: str) -> KeyedChangeLog:
+    """Change log of running totals: ``word, count``."""
+    return KeyedChangeLog(spark, table_path, _newest_totals)
 
 
 def start_word_count_stream(
@@ -32,6 +32,7 @@ def start_word_count_stream(
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Count words of text files arriving under ``source_path`` into ``table_path``."""
     reader = spark.readStream
@@ -45,10 +46,10 @@ def start_word_count_stream(
     table = word_count_table(spark, table_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not table.merge(batch, version=batch_id + 1):
-            # A replayed batch is already in the table, but the stateful count must still
-            # run so that its state store version is committed.
-            batch.write.format("noop").mode("overwrite").save()
+        # Always written, also when replayed: evaluating the batch commits the state store.
+        table.append(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     writer = (
         counts.writeStream.outputMode("update")

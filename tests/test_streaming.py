@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
+
 from cinesift.plans import arrivals, words
 from cinesift.sources.tables import RAW_COLUMNS
 from cinesift.streaming.ingest import read_keyed_catalogue, start_catalogue_ingest
@@ -47,7 +49,8 @@ def test_word_count_stream_counts_each_line_once_across_restarts(spark, tmp_path
     assert dict(got)["the"] == 4
 
 
-def test_catalogue_ingest_equals_the_batch_table_after_a_restart(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [None, 2])
+def test_catalogue_ingest_equals_the_batch_table_after_a_restart(spark, tmp_path, compact_every):
     day = datetime.timedelta(days=1)
     listing = spark.createDataFrame(
         [(f"d{i}.csv", 1, T0 + i * day) for i in range(4)],
@@ -71,7 +74,8 @@ def test_catalogue_ingest_equals_the_batch_table_after_a_restart(spark, tmp_path
         for drop in drops:
             raw.where(f"source_file = '{drop}'").coalesce(1).write.parquet(str(landing / drop.replace(".", "_")))
         query = start_catalogue_ingest(
-            spark, f"{landing}/*/", listing, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
+            spark, f"{landing}/*/", listing, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint",
+            max_files_per_trigger=1, compact_every=compact_every,
         )
         query.awaitTermination()
         if phase == 0:
