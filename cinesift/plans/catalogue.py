@@ -45,7 +45,7 @@ from cinesift.operators.cleaning import (
     require,
 )
 from cinesift.operators.profiling import null_profile
-from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS, read_raw_catalogue
+from cinesift.sources.tables import RAW_COLUMNS, read_raw_catalogue
 
 # Fields whose all-NULL marks an empty record: every raw column but the drop file name.
 RECORD_FIELDS = tuple(c for c in RAW_COLUMNS if c != "source_file")

@@ -38,6 +38,10 @@ def test_drop_malformed_is_a_no_op_without_the_flag_column(spark):
     assert drop_malformed(df) is df
 
 
+def _empty_as_null(row):
+    return tuple(None if v == "" else v for v in row)
+
+
 def test_csv_round_trip_keeps_quotes_commas_line_breaks_and_spaces(spark, tmp_path):
     # Made-up field values that stress CSV quoting.
     rows = [
@@ -49,8 +53,7 @@ def test_csv_round_trip_keeps_quotes_commas_line_breaks_and_spaces(spark, tmp_pa
     folder = str(tmp_path / "out")
     write_csv(df, folder)
     back = read_csv_robust(spark, folder, catalogue_string_schema(("id", "t", "s", "u")))
-    normalise = lambda r: tuple(None if v == "" else v for v in r)
-    assert sorted(map(normalise, back.collect()), key=repr) == sorted(map(normalise, rows), key=repr)
+    assert sorted(map(_empty_as_null, back.collect()), key=repr) == sorted(map(_empty_as_null, rows), key=repr)
 
 
 def test_plain_read_is_one_record_per_line(spark, tmp_path):
