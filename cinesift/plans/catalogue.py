@@ -472,6 +472,22 @@ def register_views(spark: SparkSession, movies: DataFrame, min_votes: int = MIN_
     )
 
 
+CATALOGUE_VIEWS = ("movies", "valid_movies", "high_rate_movies", "valid_movies_with_dir")
+
+
+def view_row_counts(spark: SparkSession, movies: DataFrame) -> DataFrame:
+    """Register the catalogue views and count each one's rows through SQL.
+
+    A quick check that ad-hoc SQL sees the cleaned catalogue: ``view_name, row_count``.
+    """
+    register_views(spark, movies)
+    return spark.sql(
+        " UNION ALL ".join(
+            f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}" for v in CATALOGUE_VIEWS
+        )
+    )
+
+
 # ---------------------------------------------------------------- entry points by folder
 
 
@@ -485,6 +501,11 @@ def valid_movies_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_movies(clean_movies_from_dir(spark, data_dir))
 
 
+def sql_views_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the catalogue views of ``data_dir``, read back through SQL."""
+    return view_row_counts(spark, clean_movies_from_dir(spark, data_dir))
+
+
 def _raw(fn):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return fn(read_raw_catalogue(spark, data_dir))

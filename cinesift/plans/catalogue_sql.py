@@ -332,3 +332,15 @@ SELECT * REPLACE (coalesce(genres, 'Unknown') AS genres, coalesce(countries, 'Un
                   coalesce(directors, 'Unknown') AS directors, coalesce(summary, '') AS summary)
 FROM movie_records
 """
+
+SQL_VIEWS_SQL = f"""
+WITH {CLEANING_CTES},
+high AS (
+  SELECT * FROM valid WHERE rating_score >= 8.5
+  ORDER BY rating_score DESC, rating_count DESC, movie_id ASC LIMIT 100
+)
+SELECT 'movies' AS view_name, count(*) AS row_count FROM movies
+UNION ALL SELECT 'valid_movies', count(*) FROM valid
+UNION ALL SELECT 'high_rate_movies', count(*) FROM high
+UNION ALL SELECT 'valid_movies_with_dir', count(*) FROM valid
+"""

@@ -24,6 +24,7 @@ from tests.support import assert_same_rows, data_dir, duck, spark_rows
 CASES = {
     "clean_movies": (catalogue.clean_movies_from_dir, catalogue_sql.CLEAN_MOVIES_SQL),
     "valid_movies": (catalogue.valid_movies_from_dir, catalogue_sql.VALID_MOVIES_SQL),
+    "sql_views": (catalogue.sql_views_from_dir, catalogue_sql.SQL_VIEWS_SQL),
     "drop_empty_rows": (catalogue.drop_empty_rows_from_dir, catalogue_sql.DROP_EMPTY_ROWS_SQL),
     "require_key": (catalogue.require_key_from_dir, catalogue_sql.REQUIRE_KEY_SQL),
     "dedup_by_key": (catalogue.dedup_by_key_from_dir, catalogue_sql.DEDUP_BY_KEY_SQL),
