@@ -7,7 +7,7 @@ on scores scaled to six decimals, matching the Spark side bit for bit.
 
 from __future__ import annotations
 
-from cinesift.plans.catalogue_sql import CLEANING_CTES
+from cinesift.plans.catalogue_sql import CLEANING_CTES, utc_statements
 
 
 def mean_half_up_sql(expr: str, digits: int) -> str:
@@ -206,3 +206,6 @@ DIRECTOR_STATS_SQL = _with(
 FROM (SELECT trim(unnest(regexp_split_to_array(directors, '[,/]')), ' ') AS director, rating_score FROM valid)
 GROUP BY director""".format(mean=mean_half_up_sql("rating_score", 2))
 )
+
+
+utc_statements(globals())

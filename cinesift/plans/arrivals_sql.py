@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the arrival-order queries in ``arrivals.py``."""
 
-from cinesift.plans.catalogue_sql import _ALL_NULL, scrub_double_sql, scrub_int_sql
+from cinesift.plans.catalogue_sql import _ALL_NULL, scrub_double_sql, scrub_int_sql, utc_statements
 
 LATE_RECORDS_SQL = """
 WITH r AS (
@@ -53,3 +53,6 @@ SELECT movie_id, title, year, rating_score, rating_count, collect_count, genres,
        directors, summary, crawled_at, source_file
 FROM ranked WHERE rn = 1
 """
+
+
+utc_statements(globals())

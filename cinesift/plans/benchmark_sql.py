@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the benchmark queries in ``benchmark.py``."""
 
-from cinesift.plans.catalogue_sql import _LENIENT_DOUBLE_PATTERN, _LENIENT_INT_PATTERN
+from cinesift.plans.catalogue_sql import _LENIENT_DOUBLE_PATTERN, _LENIENT_INT_PATTERN, utc_statements
 
 _KEPT = f"""
 WITH parsed AS (
@@ -18,3 +18,6 @@ kept AS (
 YEARLY_AVG_RATING_SQL = _KEPT + "\nSELECT year, avg(rating_score) AS avg_score FROM kept GROUP BY year ORDER BY year"
 
 BENCHMARK_VALID_COUNT_SQL = _KEPT + "\nSELECT count(*) AS valid_count FROM kept"
+
+
+utc_statements(globals())

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the bucket jobs in ``bucket.py``."""
 
+from cinesift.plans.catalogue_sql import utc_statements
+
 LIST_FILES_SQL = """
 SELECT object_key AS path, size_bytes FROM bucket_objects
 WHERE NOT ends_with(object_key, '/') ORDER BY object_key LIMIT 10
@@ -28,3 +30,6 @@ SELECT coalesce(d.object_key, c.source_file) AS object_key, d.size_bytes, d.last
        coalesce(c.n, 0)::BIGINT AS record_count
 FROM drops d FULL OUTER JOIN counts c ON d.object_key = c.source_file
 """
+
+
+utc_statements(globals())

@@ -7,6 +7,34 @@ SQL is written for clarity, not speed: de-duplication is a window, medians are e
 
 from __future__ import annotations
 
+import re
+
+# Timestamp columns of the raw tables, returned as naive UTC values as Spark returns them.
+_UTC_SHADOWS = {
+    "movie_records": "movie_records AS (SELECT * REPLACE "
+    "(timezone('UTC', crawled_at::TIMESTAMPTZ) AS crawled_at) FROM movie_records)",
+    "bucket_objects": "bucket_objects AS (SELECT * REPLACE "
+    "(timezone('UTC', last_modified::TIMESTAMPTZ) AS last_modified) FROM bucket_objects)",
+}
+
+
+def with_utc_timestamps(sql: str) -> str:
+    """Prefix ``sql`` with CTEs that shadow the raw tables with naive UTC timestamps."""
+    shadows = [cte for name, cte in _UTC_SHADOWS.items() if re.search(rf"\b{name}\b", sql)]
+    if not shadows:
+        return sql
+    body = sql.lstrip()
+    if body[:4].upper() == "WITH":
+        return "WITH " + ",\n".join(shadows) + ",\n" + body[4:].lstrip()
+    return "WITH " + ",\n".join(shadows) + "\n" + body
+
+
+def utc_statements(namespace: dict) -> None:
+    """Apply ``with_utc_timestamps`` to every ``*_SQL`` statement of a module."""
+    for name, value in list(namespace.items()):
+        if name.endswith("_SQL") and isinstance(value, str):
+            namespace[name] = with_utc_timestamps(value)
+
 # White space as Python's str.split() defines it (see cinesift.functions.text).
 _WS = (
     r"[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
@@ -344,3 +372,6 @@ UNION ALL SELECT 'valid_movies', count(*) FROM valid
 UNION ALL SELECT 'high_rate_movies', count(*) FROM high
 UNION ALL SELECT 'valid_movies_with_dir', count(*) FROM valid
 """
+
+
+utc_statements(globals())

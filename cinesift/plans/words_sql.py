@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the word-frequency queries in ``words.py``."""
 
-from cinesift.plans.catalogue_sql import _WS
+from cinesift.plans.catalogue_sql import _WS, utc_statements
 
 _WORDS = f"""
 WITH w AS (
@@ -10,3 +10,6 @@ WITH w AS (
 WORD_FREQUENCIES_SQL = _WORDS + "\nSELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY word"
 
 WORD_COUNT_SQL = WORD_FREQUENCIES_SQL + "\nORDER BY count DESC, word LIMIT 10"
+
+
+utc_statements(globals())
