@@ -1,6 +1,8 @@
 """Column expressions built only from Spark built-ins, so they stay inside code generation."""
 
 from cinesift.functions.numbers import (
+    exact_mean,
+    exact_stddev,
     first_number,
     half_up_ratio,
     int_mean_half_up,
@@ -28,6 +30,8 @@ __all__ = [
     "UNICODE_WHITESPACE",
     "band",
     "bucket",
+    "exact_mean",
+    "exact_stddev",
     "first_number",
     "half_up_ratio",
     "int_mean_half_up",

@@ -128,3 +128,55 @@ def half_up_ratio(numerator: Column, denominator: Column, digits: int) -> Column
 def stddev_half_up(c: Column | str, digits: int) -> Column:
     """Aggregate: sample standard deviation rounded half up (NULL for fewer than 2 values)."""
     return F.round(F.stddev_samp(_col(c)), digits)
+
+
+# Magnitude below which a value is summed exactly after scaling.
+EXACT_BOUND = 1e12
+
+
+def _exact_parts(c: Column | str, digits: int):
+    """Per-row scaled integer of a value, and whether it is exact at ``digits`` decimals."""
+    x = _col(c)
+    unit = float(10**digits)
+    xs = x * F.lit(unit)
+    r = F.round(xs)
+    exact = (F.abs(x) < F.lit(EXACT_BOUND)) & (F.abs(xs - r) <= F.lit(1e-3))
+    return x, F.when(exact, r).cast("long"), exact
+
+
+def exact_mean(c: Column | str, digits: int = SCALE_DIGITS) -> Column:
+    """Aggregate: mean from exact integer sums, the same on every partitioning.
+
+    When every value has at most ``digits`` decimals (and magnitude below
+    ``EXACT_BOUND``), values are scaled to longs and summed exactly, and the mean is one
+    correctly rounded division. Otherwise the floating-point average is returned.
+    NULL when there is no value.
+    """
+    x, xs, exact = _exact_parts(c, digits)
+    n = F.count(x)
+    all_exact = F.count_if(x.isNotNull() & ~exact) == 0
+    exact_value = F.sum(xs).cast("double") / (n * F.lit(10**digits)).cast("double")
+    return F.when(n == 0, F.lit(None).cast("double")).when(all_exact, exact_value).otherwise(F.avg(x))
+
+
+def exact_stddev(c: Column | str, digits: int = SCALE_DIGITS) -> Column:
+    """Aggregate: sample standard deviation from the exact numerator n*sum(x^2) - sum(x)^2.
+
+    Scaled as in ``exact_mean``; the numerator is computed in exact decimal arithmetic
+    and rounded once, so the result does not depend on partitioning. Falls back to the
+    floating-point ``stddev_samp`` for values that are not exact or on overflow. NULL for
+    fewer than two values.
+    """
+    x, xs, exact = _exact_parts(c, digits)
+    n = F.count(x)
+    big = xs.cast("decimal(38,0)")
+    s1 = F.sum(xs).cast("decimal(38,0)")
+    s2 = F.try_sum(F.try_multiply(big, big))
+    numerator = F.try_subtract(F.try_multiply(n.cast("decimal(38,0)"), s2), F.try_multiply(s1, s1))
+    all_exact = F.count_if(x.isNotNull() & ~exact) == 0
+    exact_value = F.sqrt(numerator.cast("double") / (n * (n - 1)).cast("double")) / F.lit(float(10**digits))
+    return (
+        F.when(n < 2, F.lit(None).cast("double"))
+        .when(all_exact & numerator.isNotNull(), exact_value)
+        .otherwise(F.stddev_samp(x))
+    )

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinesift.functions.numbers import SCALE_DIGITS, exact_mean, exact_stddev
+
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``column_name, null_count, null_ratio`` for each column that has a NULL.
@@ -36,15 +38,18 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, count, mean, stddev, min, max`` per column over its non-NULL values.
 
     ``stddev`` is the sample standard deviation (NULL for fewer than two values); all
-    statistics but ``count`` are doubles.
+    statistics but ``count`` are doubles. Mean and standard deviation come from exact
+    integer sums (see ``exact_mean``), so they do not change with the partitioning.
     """
+    types = dict(df.dtypes)
     stats = []
     for c in columns:
         v = F.col(c).cast("double")
+        digits = 0 if types[c] in ("tinyint", "smallint", "int", "bigint") else SCALE_DIGITS
         stats += [
             F.count(v).alias(f"{c}__count"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__stddev"),
+            exact_mean(v, digits).alias(f"{c}__mean"),
+            exact_stddev(v, digits).alias(f"{c}__stddev"),
             F.min(v).alias(f"{c}__min"),
             F.max(v).alias(f"{c}__max"),
         ]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.functions import (
+    exact_mean,
     mean_half_up,
     round_half_up,
     split_keep_all,
@@ -58,7 +59,7 @@ def decade_avg_rating(movies: DataFrame) -> DataFrame:
     return (
         movies.where(F.col("decade") > 0)
         .groupBy("decade")
-        .agg(F.avg("rating_score").alias("avg_score"))
+        .agg(exact_mean("rating_score").alias("avg_score"))
         .orderBy("decade")
     )
 

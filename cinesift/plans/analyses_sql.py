@@ -7,7 +7,7 @@ on scores scaled to six decimals, matching the Spark side bit for bit.
 
 from __future__ import annotations
 
-from cinesift.plans.catalogue_sql import CLEANING_CTES, utc_statements
+from cinesift.plans.catalogue_sql import CLEANING_CTES, exact_mean_sql, exact_stddev_sql, utc_statements
 
 
 def mean_half_up_sql(expr: str, digits: int) -> str:
@@ -49,7 +49,8 @@ groups AS (
 )""".format(mean=mean_half_up_sql("rating_score", 2))
 
 DECADE_AVG_RATING_SQL = _with(
-    "SELECT decade, avg(rating_score) AS avg_score FROM movies WHERE decade > 0 GROUP BY decade ORDER BY decade"
+    f"SELECT decade, {exact_mean_sql('rating_score')} AS avg_score FROM movies WHERE decade > 0 "
+    "GROUP BY decade ORDER BY decade"
 )
 
 RATING_LEVEL_COUNTS_SQL = _with(
@@ -63,9 +64,10 @@ GROUP BY genre ORDER BY movie_count DESC, genre LIMIT 10"""
 
 NUMERIC_SUMMARY_SQL = _with(
     "\nUNION ALL\n".join(
-        f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean, "
-        f"stddev_samp({c}::DOUBLE) AS stddev, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM movies"
-        for c in ("year", "rating_score", "rating_count")
+        f"SELECT '{c}' AS column_name, count({c}) AS count, {exact_mean_sql(f'{c}::DOUBLE', d)} AS mean, "
+        f"{exact_stddev_sql(f'{c}::DOUBLE', d)} AS stddev, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max "
+        "FROM movies"
+        for c, d in (("year", 0), ("rating_score", 6), ("rating_count", 0))
     )
 )
 

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.functions import lenient_double, lenient_int
+from cinesift.functions import exact_mean, lenient_double, lenient_int
 from cinesift.sources.csv import read_csv_plain
 from cinesift.sources.tables import CATALOGUE_FIELDS, catalogue_string_schema, read_raw_catalogue
 
@@ -44,9 +44,12 @@ def benchmark_valid_count(raw: DataFrame) -> DataFrame:
 
 
 def yearly_avg_rating(raw: DataFrame) -> DataFrame:
-    """Unrounded mean score per release year over the benchmark's rows, ascending."""
+    """Unrounded mean score per release year over the benchmark's rows, ascending.
+
+    The mean comes from exact sums (``exact_mean``), so it is the same on any cluster.
+    """
     return (
-        benchmark_rows(raw).groupBy("year").agg(F.avg("rating_score").alias("avg_score")).orderBy("year")
+        benchmark_rows(raw).groupBy("year").agg(exact_mean("rating_score").alias("avg_score")).orderBy("year")
     )
 
 
@@ -73,7 +76,7 @@ def timed_yearly_avg_rating(spark: SparkSession, path: str, input_format: str =
     )
     valid_count = kept.count()
     loaded = time.perf_counter()
-    rows = kept.groupBy("year").agg(F.avg("rating_score").alias("avg_score")).orderBy("year").collect()
+    rows = kept.groupBy("year").agg(exact_mean("rating_score").alias("avg_score")).orderBy("year").collect()
     done = time.perf_counter()
     kept.unpersist()
     return BenchmarkResult(rows, valid_count, loaded - start, done - loaded)

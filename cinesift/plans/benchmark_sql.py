@@ -1,6 +1,11 @@
 """Reference SQL (DuckDB dialect) for the benchmark queries in ``benchmark.py``."""
 
-from cinesift.plans.catalogue_sql import _LENIENT_DOUBLE_PATTERN, _LENIENT_INT_PATTERN, utc_statements
+from cinesift.plans.catalogue_sql import (
+    _LENIENT_DOUBLE_PATTERN,
+    _LENIENT_INT_PATTERN,
+    exact_mean_sql,
+    utc_statements,
+)
 
 _KEPT = f"""
 WITH parsed AS (
@@ -15,7 +20,9 @@ kept AS (
   WHERE rating_score > 0 AND rating_count >= 100 AND year IS NOT NULL
 )"""
 
-YEARLY_AVG_RATING_SQL = _KEPT + "\nSELECT year, avg(rating_score) AS avg_score FROM kept GROUP BY year ORDER BY year"
+YEARLY_AVG_RATING_SQL = (
+    _KEPT + f"\nSELECT year, {exact_mean_sql('rating_score')} AS avg_score FROM kept GROUP BY year ORDER BY year"
+)
 
 BENCHMARK_VALID_COUNT_SQL = _KEPT + "\nSELECT count(*) AS valid_count FROM kept"
 

@@ -59,6 +59,38 @@ _ALL_NULL = " AND ".join(
 )
 
 
+def _exact_ok_sql(expr: str, digits: int) -> str:
+    unit = f"{10**digits}.0"
+    return f"(abs({expr}) < 1e12 AND abs({expr} * {unit} - round({expr} * {unit})) <= 0.001)"
+
+
+def exact_mean_sql(expr: str, digits: int = 6) -> str:
+    """The mean of ``exact_mean``: exact scaled sums, else the floating-point average."""
+    unit = 10**digits
+    ok = _exact_ok_sql(expr, digits)
+    return (
+        f"(CASE WHEN count({expr}) = 0 THEN NULL "
+        f"WHEN count(*) FILTER (WHERE {expr} IS NOT NULL AND NOT {ok}) = 0 "
+        f"THEN sum(CASE WHEN {ok} THEN round({expr} * {unit}.0)::BIGINT END)::DOUBLE "
+        f"/ (count({expr}) * {unit})::DOUBLE "
+        f"ELSE avg({expr}) END)"
+    )
+
+
+def exact_stddev_sql(expr: str, digits: int = 6) -> str:
+    """The sample standard deviation of ``exact_stddev``, from the exact numerator."""
+    unit = 10**digits
+    ok = _exact_ok_sql(expr, digits)
+    xs = f"(CASE WHEN {ok} THEN round({expr} * {unit}.0)::BIGINT END)::HUGEINT"
+    numerator = f"(count({expr})::HUGEINT * sum({xs} * {xs}) - sum({xs}) * sum({xs}))"
+    return (
+        f"(CASE WHEN count({expr}) < 2 THEN NULL "
+        f"WHEN count(*) FILTER (WHERE {expr} IS NOT NULL AND NOT {ok}) = 0 "
+        f"THEN sqrt({numerator}::VARCHAR::DOUBLE / (count({expr}) * (count({expr}) - 1))::DOUBLE) / {unit}.0 "
+        f"ELSE stddev_samp({expr}) END)"
+    )
+
+
 def scrub_int_sql(expr: str) -> str:
     return f"TRY_CAST(regexp_replace({expr}, '[^0-9]', '', 'g') AS INTEGER)"
 

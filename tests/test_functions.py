@@ -171,3 +171,35 @@ def test_first_number(spark, raw, expected):
     from cinesift.functions import first_number
 
     assert one_column(spark, [raw], first_number) == [expected]
+
+
+def test_exact_mean_and_stddev_match_fractions_on_any_partitioning(spark):
+    from fractions import Fraction
+
+    from cinesift.functions import exact_mean, exact_stddev
+
+    rng = random.Random(13)
+    values = [round(rng.uniform(0, 10), rng.choice([0, 1, 2])) for _ in range(5000)] + [None, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    known = [Fraction(str(v)) for v in values if v is not None]
+    n = len(known)
+    mean = sum(known) / n
+    variance = (n * sum(v * v for v in known) - sum(known) ** 2) / (n * (n - 1))
+    results = set()
+    for partitions in (1, 3, 17):
+        row = df.repartition(partitions).agg(exact_mean("x").alias("m"), exact_stddev("x").alias("s")).first()
+        results.add((row.m, row.s))
+    assert len(results) == 1
+    m, s = results.pop()
+    assert m == float(mean)
+    assert abs(s - float(variance) ** 0.5) <= 1e-12 * s
+
+
+def test_exact_mean_falls_back_for_inexact_values(spark):
+    from cinesift.functions import exact_mean, exact_stddev
+
+    df = spark.createDataFrame([(1.0,), (1e15,), (0.1234567,)], "x double")
+    row = df.agg(exact_mean("x").alias("m"), exact_stddev("x").alias("s"), F.avg("x"), F.stddev_samp("x")).first()
+    assert row.m == row[2] and row.s == row[3]
+    empty = spark.createDataFrame([(None,)], "x double").agg(exact_mean("x"), exact_stddev("x")).first()
+    assert tuple(empty) == (None, None)
