@@ -7,12 +7,13 @@ input is CSV it is parsed once into a staged Parquet copy in the job's work fold
 columns it needs, and the staged table also cuts the lineage, so a lost executor
 re-reads Parquet instead of re-parsing CSV.
 
-``run_report`` materialises the cleaned films once and evaluates every report over them.
+``run_report`` writes the cleaned films once and evaluates every report over them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from cinesift.plans.catalogue import (
     valid_movies,
 )
 from cinesift.sources.csv import read_csv_robust
-from cinesift.sources.storage import materialize, shared_dir
+from cinesift.sources.storage import materialized, shared_dir
 from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS, catalogue_string_schema
 
 
@@ -138,24 +139,22 @@ TOP_RATED_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def run_report(raw: DataFrame) -> dict[str, list]:
+def run_report(raw: DataFrame, concurrency: int = 4) -> dict[str, list]:
     """Evaluate every catalogue report, cleaning once.
 
     The cleaned films are a small fraction of the raw rows and every report reads them,
-    so they are materialised once (a reliable checkpoint in the shared folder, or a
-    disk-backed cache), as are the top-rated hundred that three reports read.
+    so they are written once as a Parquet table in the shared folder (which also cuts the
+    lineage) and every report scans only the columns it needs; the top-rated hundred,
+    read by three reports, are written the same way. The reports are independent Spark
+    jobs, submitted from ``concurrency`` threads so that small ones share the cluster
+    instead of queueing behind each other.
     """
-    movies = materialize(clean_movies(raw))
-    valid = valid_movies(movies)
-    high = materialize(analyses.top_rated(valid))
-    results: dict[str, list] = {}
-    for name, fn in MOVIE_REPORTS.items():
-        results[name] = fn(movies).collect()
-    for name, fn in VALID_REPORTS.items():
-        results[name] = fn(valid).collect()
-    for name, fn in TOP_RATED_REPORTS.items():
-        results[name] = fn(high).collect()
-    for df in (high, movies):
-        if df.is_cached:
-            df.unpersist()
-    return results
+    with materialized(clean_movies(raw), "report-movies") as movies:
+        valid = valid_movies(movies)
+        with materialized(analyses.top_rated(valid), "report-top-rated") as high:
+            work = [(name, fn, movies) for name, fn in MOVIE_REPORTS.items()]
+            work += [(name, fn, valid) for name, fn in VALID_REPORTS.items()]
+            work += [(name, fn, high) for name, fn in TOP_RATED_REPORTS.items()]
+            with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+                futures = {name: pool.submit(lambda f=fn, d=df: f(d).collect()) for name, fn, df in work}
+                return {name: future.result() for name, future in futures.items()}

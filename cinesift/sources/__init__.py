@@ -6,14 +6,14 @@ from cinesift.sources.tables import (
     catalogue_string_schema,
     read_table,
 )
-from cinesift.sources.storage import KeyedChangeLog, materialize, shared_dir
+from cinesift.sources.storage import KeyedChangeLog, materialized, shared_dir
 
 __all__ = [
     "CATALOGUE_FIELDS",
     "KeyedChangeLog",
     "RAW_COLUMNS",
     "catalogue_string_schema",
-    "materialize",
+    "materialized",
     "read_table",
     "shared_dir",
 ]

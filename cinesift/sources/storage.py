@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -133,17 +134,19 @@ class KeyedChangeLog:
         return upto
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for reuse by several jobs, cutting its lineage when possible.
+@contextmanager
+def materialized(df: DataFrame, purpose: str = "materialized") -> Iterator[DataFrame]:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
-    With a checkpoint folder configured (``spark.checkpoint.dir``) the rows are written
-    there as a reliable checkpoint, so a lost executor re-reads them instead of recomputing
-    the whole plan; otherwise they are cached in memory, spilling to disk.
+    The written table cuts the lineage, so a lost executor re-reads files instead of
+    recomputing the plan, and later readers scan only the columns they need. The folder
+    is created for this call under ``spark.checkpoint.dir`` and removed on exit.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
+    spark = df.sparkSession
+    path = shared_dir(spark, purpose)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        fs, hpath, _ = _hadoop_fs(spark, path)
+        fs.delete(hpath, True)
