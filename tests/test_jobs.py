@@ -79,3 +79,26 @@ def test_timed_benchmark_reads_plain_csv(spark, tmp_path):
     expected = [tuple(r) for r in benchmark.yearly_avg_rating(raw).collect()]
     assert [tuple(r) for r in result.rows] == expected
     assert result.load_filter_seconds > 0 and result.aggregate_seconds > 0
+
+
+def test_command_line_jobs(spark, tmp_path, capsys):
+    from cinesift.__main__ import main
+
+    raw = spark.createDataFrame(made_up_rows(), SCHEMA)
+    drops = str(tmp_path / "drops")
+    write_csv(raw.select(*CATALOGUE_FIELDS, F.date_format("crawled_at", "yyyy-MM-dd HH:mm:ss").alias("crawled_at")), drops)
+    main(["clean", drops, str(tmp_path / "out" / "movies")])
+    assert spark.read.parquet(str(tmp_path / "out" / "movies")).count() > 0
+
+    corpus = tmp_path / "corpus"
+    corpus.mkdir()
+    (corpus / "a.txt").write_text("b a b\n\nc b a\n", encoding="utf-8")  # made-up text
+    main(["wordcount", str(corpus), "--top", "2"])
+    main(["smoke", str(corpus)])
+    plain = str(tmp_path / "plain")
+    write_csv(raw.select(*CATALOGUE_FIELDS[:-1]), plain)
+    main(["benchmark", plain])
+    out = capsys.readouterr().out
+    assert "|b   |3    |" in out and "|a   |2    |" in out
+    assert "[" in out and "a.txt" in out
+    assert '"valid_count"' in out
