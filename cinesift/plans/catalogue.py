@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from cinesift.functions import (
     band,
     bucket,
+    first_number,
     scrub_double,
     scrub_int,
     split_keep_all,
@@ -88,8 +89,28 @@ def keyed_rows(raw: DataFrame) -> DataFrame:
     return require_key(raw)
 
 
-def scrub_types(df: DataFrame) -> DataFrame:
-    """Step 3: numeric fields scrubbed to ``int`` / ``double``; failures become NULL."""
+def scrub_types(df: DataFrame, number_mode: str = "scrub") -> DataFrame:
+    """Step 3: numeric fields scrubbed to ``int`` / ``double``; failures become NULL.
+
+    ``number_mode="scrub"`` deletes every character that cannot belong to a number
+    (``'8.5/10'`` -> 8.51, ``'1994.0'`` -> 19940); ``"first_number"`` reads the first number
+    in the text instead (``'8.5/10'`` -> 8.5, ``'1994.0'`` -> 1994), which suits sources
+    whose units follow the number.
+    """
+    if number_mode == "first_number":
+        def as_int(c):
+            return first_number(c).try_cast("long").try_cast("int")
+
+        return df.withColumns(
+            {
+                "year": as_int("year"),
+                "rating_score": first_number("rating_score"),
+                "rating_count": as_int("rating_count"),
+                "collect_count": as_int("collect_count"),
+            }
+        )
+    if number_mode != "scrub":
+        raise ValueError(f"unknown number_mode {number_mode!r}")
     return df.withColumns(
         {
             "year": scrub_int("year"),
@@ -146,14 +167,17 @@ def add_features(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_movies(raw: DataFrame, median_accuracy: int | None = None) -> DataFrame:
+def clean_movies(
+    raw: DataFrame, median_accuracy: int | None = None, number_mode: str = "scrub"
+) -> DataFrame:
     """The cleaned catalogue: one typed row per film with derived fields (steps 1-9).
 
-    ``median_accuracy`` switches the year median to a bounded approximate sketch.
+    ``median_accuracy`` switches the year median to a bounded approximate sketch;
+    ``number_mode`` chooses how numbers are read (see ``scrub_types``).
     """
     return (
         raw.transform(keyed_rows)
-        .transform(scrub_types)
+        .transform(lambda d: scrub_types(d, number_mode))
         .transform(fill_list_fields)
         .transform(lambda d: impute_year(d, median_accuracy))
         .transform(drop_unrated)
