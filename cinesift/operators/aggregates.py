@@ -3,7 +3,10 @@
 Every grouped aggregate here is algebraic or has a bounded buffer, so Spark combines it
 on the map side before the shuffle and a hot key costs one row per map task. Top-k
 queries sort only their ``k`` survivors (``TakeOrderedAndProject``), and per-group
-top-k uses a rank filter that Spark plans as a group limit.
+top-k uses a rank filter that Spark plans as a group limit. Exact medians come in two
+forms: ``lower_median`` (one counter per distinct value, for columns with few distinct
+values such as scores and years) and ``grouped_lower_median`` (two rounds of counting
+with bounded state, for integer columns whose distinct values grow with the data).
 """
 
 from __future__ import annotations
@@ -97,3 +100,53 @@ def distinct_pairs(array_col: Column | str, separator: str = " + ") -> Column:
 def total(df: DataFrame, column: str, alias: str = "total") -> DataFrame:
     """One row: the sum of ``column`` as a long, 0 for an empty table."""
     return df.agg(F.coalesce(F.sum(F.col(column).cast("long")), F.lit(0).cast("long")).alias(alias))
+
+
+def grouped_lower_median(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    alias: str = "median",
+    bucket_bits: int = 12,
+    small_groups: bool = False,
+) -> DataFrame:
+    """Exact lower median of an integer column per group, with bounded per-task state.
+
+    Returns one row per group with non-NULL values: ``groups..., alias`` (a long), the
+    value at position ceil(n/2) of the group's ascending values.
+
+    A single aggregate would hold every distinct value of a group in one task, which for
+    a group with a third of all rows grows with the data. Here the selection runs in two
+    rounds of counting: first per (group, value >> ``bucket_bits``), locating the bucket
+    that holds the middle rank with a running sum over the group's buckets; then per
+    (group, value) inside that bucket only, locating the value. Counting is combined
+    map-side, and each window holds at most the group's bucket count or
+    2^``bucket_bits`` values. ``small_groups`` broadcasts the one-row-per-group target
+    table; set it only when the number of groups is bounded (for example a year range).
+    """
+    groups = list(groups)
+    rows = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("long").alias("__v"))
+    rows = rows.withColumn("__b", F.shiftright("__v", bucket_bits))
+
+    def locate(counts: DataFrame, order_col: str, rank: Column) -> DataFrame:
+        running = Window.partitionBy(*groups).orderBy(order_col).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        cum = F.sum("__n").over(running)
+        with_cum = counts.withColumn("__cum", cum)
+        return with_cum.where((F.col("__cum") >= rank) & (F.col("__cum") - F.col("__n") < rank))
+
+    coarse = rows.groupBy(*groups, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    coarse = coarse.withColumn("__total", F.sum("__n").over(Window.partitionBy(*groups)))
+    middle = F.call_function("div", F.col("__total") + 1, F.lit(2))
+    target = locate(coarse, "__b", middle).select(
+        *groups, "__b", (middle - (F.col("__cum") - F.col("__n"))).alias("__r")
+    )
+    if small_groups:
+        target = F.broadcast(target)
+    fine = (
+        rows.join(target, [*groups, "__b"])
+        .groupBy(*groups, "__v", "__r")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    return locate(fine, "__v", F.col("__r")).select(*groups, F.col("__v").alias(alias))

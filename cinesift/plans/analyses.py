@@ -24,6 +24,7 @@ from cinesift.operators.aggregates import (
     approx_median,
     distinct_pairs,
     exploded,
+    grouped_lower_median,
     lower_median,
     share_of_total,
     top_k,
@@ -196,14 +197,18 @@ def acclaim_vs_popularity(
     Each film is compared with the lower median vote count of its year: acclaimed is
     score >= ``high`` with fewer votes, popular is score < ``low`` with more votes; a
     film at the median is neither. Always two rows, even when a category is empty.
-    With ``rank_error`` the yearly medians come from bounded sketches.
+    The exact yearly medians use ``grouped_lower_median``, whose per-task state stays
+    bounded even when one year holds most films; with ``rank_error`` they come from
+    bounded sketches instead.
     """
     recent = valid.where(F.col("year").between(first_year, last_year))
-    median = (
-        approx_median("rating_count", accuracy_for(rank_error)) if rank_error else lower_median("rating_count")
-    )
-    # One row per year of a fixed range: the broadcast is bounded by the range length.
-    medians = recent.groupBy("year").agg(median.cast("long").alias("median_votes"))
+    # One row per year of a fixed range: broadcasts are bounded by the range length.
+    if rank_error:
+        medians = recent.groupBy("year").agg(
+            approx_median("rating_count", accuracy_for(rank_error)).cast("long").alias("median_votes")
+        )
+    else:
+        medians = grouped_lower_median(recent, ["year"], "rating_count", "median_votes", small_groups=True)
     films = recent.join(F.broadcast(medians), "year")
     acclaimed = (F.col("rating_score") >= high) & (F.col("rating_count") < F.col("median_votes"))
     popular = (F.col("rating_score") < low) & (F.col("rating_count") > F.col("median_votes"))

@@ -159,3 +159,25 @@ def test_null_profile_and_numeric_summary(spark):
 def test_total_of_empty_table_is_zero(spark):
     df = spark.createDataFrame([], "n long")
     assert total(df, "n").first()[0] == 0
+
+
+def test_grouped_lower_median_matches_brute_force_with_a_hot_group(spark):
+    from cinesift.operators.aggregates import grouped_lower_median
+
+    rng = random.Random(21)
+    rows = []
+    for i in range(6000):
+        # A third of the rows belong to one hot group; values are heavy-tailed.
+        g = 0 if i % 3 == 0 else rng.randint(1, 8)
+        v = rng.choice([None, int(rng.paretovariate(1.2) * 50), rng.randint(0, 10**7)])
+        rows.append((g, v))
+    rows += [(50, 7), (51, 1), (51, 2), (52, None)]
+    df = spark.createDataFrame(rows, "g int, v long")
+    for bits in (2, 12):
+        got = {r.g: r.median for r in grouped_lower_median(df, ["g"], "v", bucket_bits=bits).collect()}
+        expected = {}
+        for g in {r[0] for r in rows}:
+            m = lower_median_model([v for k, v in rows if k == g])
+            if m is not None:
+                expected[g] = m
+        assert got == expected
