@@ -35,8 +35,7 @@ def split_words(c: Column | str) -> Column:
 
     Case and punctuation are kept, so ``The``, ``the`` and ``the,`` are three words.
     """
-    pieces = F.split(_col(c), f"{UNICODE_WHITESPACE}+")
-    return F.filter(pieces, lambda w: w != F.lit(""))
+    return F.array_remove(F.split(_col(c), f"{UNICODE_WHITESPACE}+"), "")
 
 
 def split_stripped(
