@@ -72,7 +72,9 @@ class KeyedChangeLog:
       ``snapshots/upto=<id>``, which bounds what readers have to reduce;
     * ``read()`` reduces the newest snapshot with the batches appended after it.
 
-    Nothing is deleted: superseded batches and snapshots stay for readers still using them.
+    Batch ids must grow: a snapshot ``upto=<id>`` already holds every batch up to ``id``,
+    so a replay may rewrite such a batch but new rows need a newer id. Nothing is
+    deleted: superseded batches and snapshots stay for readers still using them.
     """
 
     _BATCH = re.compile(r"^batch_id=(\d+)$")
