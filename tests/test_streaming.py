@@ -85,3 +85,37 @@ def test_catalogue_ingest_equals_the_batch_table_after_a_restart(spark, tmp_path
     rejects = spark.read.parquet(f"{base}/quarantine")
     assert rejects.where("reason = 'score_out_of_range'").count() == sum(1 for r in rows if r[3] == "11.5")
     assert rejects.where("reason = 'empty_row'").count() == 1
+
+
+def test_catalogue_ingest_reads_csv_drops(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cinesift.sources.csv import write_csv
+    from cinesift.sources.tables import CATALOGUE_FIELDS
+
+    # Made-up catalogue rows written as two CSV drops.
+    rows = [
+        ("1", "A", "2001", "7.5", "300", "1", "剧情", "美国", "D", 'plot, "quoted"\nline', T0, "x"),
+        ("1", "A", "2001", "7.9", "310", "1", "剧情", "美国", "D", "later", T0 + datetime.timedelta(days=2), "x"),
+        ("2", "B", "1888", "7.0", "100", "1", "喜剧", "日本", "E", "s", T0, "x"),
+        (None, None, None, None, None, None, None, None, None, None, None, "x"),
+    ]
+    raw = spark.createDataFrame(rows, SCHEMA)
+    landing = tmp_path / "landing"
+    for i, part in enumerate([raw.limit(2), raw.subtract(raw.limit(2))]):
+        write_csv(
+            part.select(*CATALOGUE_FIELDS, F.date_format("crawled_at", "yyyy-MM-dd HH:mm:ss").alias("crawled_at")),
+            str(landing / f"drop{i}"),
+        )
+    listing = spark.createDataFrame([], "object_key string, size_bytes long, last_modified timestamp")
+    base = str(tmp_path)
+    start_catalogue_ingest(
+        spark, f"{landing}/*/", listing, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint",
+        input_format="csv",
+    ).awaitTermination()
+    table = read_keyed_catalogue(spark, f"{base}/table")
+    got = {r.movie_id: (r.rating_score, r.summary) for r in table.collect()}
+    assert got == {"1": (7.9, "later")}
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{base}/quarantine").collect())
+    assert reasons == ["empty_row", "year_out_of_range"]
+    assert all(r.source_file.endswith(".csv") for r in table.collect())
