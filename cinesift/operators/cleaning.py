@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinesift.operators.aggregates import approx_median, lower_median
@@ -72,38 +72,19 @@ def keep_in_range(df: DataFrame, bounds: Mapping[str, tuple[object, object]]) ->
     return df.where(cond)
 
 
-def descending_nulls_lowest(c: Column | str) -> Column:
-    """Ascending sort key equal to a descending order with NULL below every value.
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per key: the row that sorts first by ``order``, then by every other column.
 
-    For numbers and timestamps: ``(is_null, -value)`` sorts larger values first and NULL
-    last, which is how "largest wins, NULL lowest" is expressed for ``first_per_key``.
-    """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.struct(col.isNull().alias("missing"), (-col.cast("long")).alias("negated"))
-
-
-def descending_time_nulls_lowest(c: Column | str) -> Column:
-    """As ``descending_nulls_lowest`` for a timestamp column."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.struct(col.isNull().alias("missing"), (-F.unix_micros(col)).alias("micros"))
-
-
-def first_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:
-    """One row per key: the row that sorts first by ``rank``, then by every other column.
-
-    ``rank`` holds ascending sort keys (NULL first; see ``descending_nulls_lowest``).
-    Remaining ties go to the row that is smallest in the other columns, in schema order,
-    strings in binary order, NULL first; exact repeats collapse to one row.
+    ``order`` holds sort orders such as ``F.col("votes").desc_nulls_last()``. Remaining
+    ties go to the row that is smallest in the other columns, in schema order, strings in
+    binary order, NULL first; exact repeats collapse to one row.
 
-    The choice is one ``min`` over a struct, an aggregate that Spark combines on the map
-    side: a key held by a third of all rows leaves each map task as a single row instead
-    of sending all its rows to one reducer, as a window would.
+    The choice is ``row_number() == 1`` over a window per key. Spark plans that filter as
+    a group limit that also runs before the shuffle, on each map task, so a key held by a
+    third of all rows leaves every map task as a single row; only the winners of each
+    task are shuffled, with no extra columns for the sort keys.
     """
     keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
-    rank_fields = [r.alias(f"__rank{i}") for i, r in enumerate(rank)]
-    packed = F.struct(*rank_fields, *[F.col(c) for c in others])
-    best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
-    return best.select(
-        *[F.col(c) if c in keys else F.col(f"__best.{c}").alias(c) for c in df.columns]
-    )
+    others = [F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
+    w = Window.partitionBy(*keys).orderBy(*order, *others)
+    return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinesift.operators.cleaning import descending_time_nulls_lowest, first_per_key
+from cinesift.operators.cleaning import first_per_key
 from cinesift.plans.catalogue import (
     RECORD_FIELDS,
     YEAR_RANGE,
@@ -113,8 +113,8 @@ def latest_per_film(rows: DataFrame) -> DataFrame:
 
     ``rows`` carries ``arrived_at``; NULL crawl and arrival times count as oldest.
     """
-    rank = [descending_time_nulls_lowest("crawled_at"), descending_time_nulls_lowest("arrived_at")]
-    return first_per_key(rows, ["movie_id"], rank)
+    order = [F.col("crawled_at").desc_nulls_last(), F.col("arrived_at").desc_nulls_last()]
+    return first_per_key(rows, ["movie_id"], order)
 
 
 def latest_catalogue(records: DataFrame, listing: DataFrame) -> DataFrame:

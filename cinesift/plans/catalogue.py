@@ -35,8 +35,6 @@ from cinesift.functions import (
 )
 from cinesift.operators.aggregates import accuracy_for, approx_median, lower_median
 from cinesift.operators.cleaning import (
-    descending_nulls_lowest,
-    descending_time_nulls_lowest,
     drop_all_null,
     fill_constants,
     first_per_key,
@@ -145,7 +143,7 @@ def plausible(df: DataFrame) -> DataFrame:
 
 def survivor_rank():
     """Ranking of duplicate rows of one film: most votes first, then the latest crawl."""
-    return [descending_nulls_lowest("rating_count"), descending_time_nulls_lowest("crawled_at")]
+    return [F.col("rating_count").desc_nulls_last(), F.col("crawled_at").desc_nulls_last()]
 
 
 def dedup_films(df: DataFrame) -> DataFrame:

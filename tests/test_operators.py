@@ -17,8 +17,6 @@ from cinesift.operators.aggregates import (
     total,
 )
 from cinesift.operators.cleaning import (
-    descending_nulls_lowest,
-    descending_time_nulls_lowest,
     drop_all_null,
     fill_constants,
     fill_median,
@@ -60,7 +58,7 @@ def test_first_per_key_matches_brute_force_on_a_hot_key(spark):
         rows.append((key, votes, crawled, title))
     rows += rows[:50]  # exact repeats
     df = spark.createDataFrame(rows, "id string, votes int, crawled timestamp, title string")
-    rank = [descending_nulls_lowest("votes"), descending_time_nulls_lowest("crawled")]
+    rank = [F.col("votes").desc_nulls_last(), F.col("crawled").desc_nulls_last()]
     expected = survivor_model(rows)
     for partitions in (1, 7, 32):
         got = first_per_key(df.repartition(partitions), ["id"], rank).orderBy("id").collect()
@@ -69,8 +67,12 @@ def test_first_per_key_matches_brute_force_on_a_hot_key(spark):
 
 def test_first_per_key_combines_before_the_shuffle(spark):
     df = spark.createDataFrame([("a", 1, "x")], "id string, votes int, t string")
-    plan = first_per_key(df, ["id"], [descending_nulls_lowest("votes")])._jdf.queryExecution().executedPlan().toString()
-    assert "partial_min" in plan
+    best = first_per_key(df, ["id"], [F.col("votes").desc_nulls_last()])
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    # A group limit runs on each map task, below the exchange on the key.
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange:])
 
 
 def test_drop_all_null_and_fill_constants(spark):
