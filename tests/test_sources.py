@@ -33,6 +33,16 @@ def test_flagged_read_drops_records_with_the_wrong_field_count(spark, tmp_path):
     assert sorted(r.id or "" for r in kept.collect()) == ["", "1", "4"]
 
 
+def test_well_formed_read_supports_counts_and_pruning(spark, tmp_path):
+    from cinesift.sources.csv import read_csv_well_formed
+
+    path = tmp_path / "m.csv"
+    path.write_text(MALFORMED, encoding="utf-8")
+    kept = read_csv_well_formed(spark, str(path), ["id", "a", "b"], staging_dir=str(tmp_path / "staged"))
+    assert kept.count() == 3
+    assert sorted(r.id or "" for r in kept.select("id").collect()) == ["", "1", "4"]
+
+
 def test_drop_malformed_is_a_no_op_without_the_flag_column(spark):
     df = spark.createDataFrame([("1",)], "id string")
     assert drop_malformed(df) is df
