@@ -20,7 +20,7 @@ audit, the null profile and a duplicate-key report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.functions import (
@@ -124,9 +124,14 @@ def fill_list_fields(df: DataFrame) -> DataFrame:
     return fill_constants(df, FILL_VALUES)
 
 
-def impute_year(df: DataFrame, accuracy: int | None = None) -> DataFrame:
-    """Step 5: fill missing years with the lower median year of ``df``'s rows."""
-    return df.withColumn("year", F.coalesce(F.col("year"), median_value(df, "year", accuracy)))
+def impute_year(df: DataFrame, accuracy: int | None = None, median_year: Column | None = None) -> DataFrame:
+    """Step 5: fill missing years with the lower median year of ``df``'s rows.
+
+    ``median_year`` supplies the value when it is already known (a job computing it once
+    for several outputs); otherwise it is a scalar subquery over ``df``.
+    """
+    median = median_year if median_year is not None else median_value(df, "year", accuracy)
+    return df.withColumn("year", F.coalesce(F.col("year"), median))
 
 
 def drop_unrated(df: DataFrame) -> DataFrame:
@@ -166,18 +171,22 @@ def add_features(df: DataFrame) -> DataFrame:
 
 
 def clean_movies(
-    raw: DataFrame, median_accuracy: int | None = None, number_mode: str = "scrub"
+    raw: DataFrame,
+    median_accuracy: int | None = None,
+    number_mode: str = "scrub",
+    median_year: Column | None = None,
 ) -> DataFrame:
     """The cleaned catalogue: one typed row per film with derived fields (steps 1-9).
 
     ``median_accuracy`` switches the year median to a bounded approximate sketch;
-    ``number_mode`` chooses how numbers are read (see ``scrub_types``).
+    ``number_mode`` chooses how numbers are read (see ``scrub_types``); ``median_year``
+    passes an imputation value computed beforehand (see ``median_year_value``).
     """
     return (
         raw.transform(keyed_rows)
         .transform(lambda d: scrub_types(d, number_mode))
         .transform(fill_list_fields)
-        .transform(lambda d: impute_year(d, median_accuracy))
+        .transform(lambda d: impute_year(d, median_accuracy, median_year))
         .transform(drop_unrated)
         .transform(plausible)
         .transform(dedup_films)
@@ -251,22 +260,25 @@ def filter_ranges_rows(raw: DataFrame) -> DataFrame:
     return plausible(rows)
 
 
-def _flagged(raw: DataFrame) -> DataFrame:
-    """Every raw row with its scrubbed values, the filled year and per-stage flags."""
+def median_year_value(raw: DataFrame) -> Column:
+    """The imputation year as a literal, computed by one aggregate over the keyed rows.
+
+    For jobs that write several outputs from the same input: each output would otherwise
+    evaluate the median subquery on its own. The single value returns to the driver.
+    """
+    years = keyed_rows(raw).select(scrub_int("year").alias("year"))
+    value = years.agg(lower_median("year").cast("int")).first()[0]
+    return F.lit(value).cast("int")
+
+
+def _flagged(raw: DataFrame, median_year: Column | None = None) -> DataFrame:
+    """Every raw row, scrubbed, with its filled year and per-stage flags."""
     empty = F.lit(True)
     for c in RECORD_FIELDS:
         empty = empty & F.col(c).isNull()
-    typed = raw.select(
-        "movie_id",
-        "crawled_at",
-        "source_file",
-        empty.alias("is_empty"),
-        scrub_int("year").alias("year"),
-        scrub_double("rating_score").alias("rating_score"),
-        scrub_int("rating_count").alias("rating_count"),
-    )
+    typed = scrub_types(raw.select(*RAW_COLUMNS, empty.alias("is_empty")))
     keyed = ~F.col("is_empty") & F.col("movie_id").isNotNull()
-    median = median_value(typed.where(keyed), "year")
+    median = median_year if median_year is not None else median_value(typed.where(keyed), "year")
     return typed.select(
         "*",
         keyed.alias("is_keyed"),
@@ -283,14 +295,14 @@ def _flagged(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_rejects(raw: DataFrame) -> DataFrame:
+def quarantine_rejects(raw: DataFrame, median_year: Column | None = None) -> DataFrame:
     """Raw rows dropped before de-duplication, with the first stage that drops them.
 
     Reasons, in stage order: ``empty_row``, ``missing_key``, ``unrated``,
     ``year_out_of_range`` (after the median fill), ``score_out_of_range``. Rows lost only
     to de-duplication are not rejects.
     """
-    flags = _flagged(raw)
+    flags = _flagged(raw, median_year)
     reason = (
         F.when(F.col("is_empty"), "empty_row")
         .when(F.col("movie_id").isNull(), "missing_key")
@@ -305,22 +317,28 @@ def quarantine_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """Rows before and after each cleaning stage, from one aggregate over the raw rows.
+def cleaning_stats(raw: DataFrame, median_year: Column | None = None) -> DataFrame:
+    """One row from one scan: rows per cleaning stage, and NULLs per column of keyed rows.
 
-    Stages: ``invalid_rows`` (empty rows and missing keys), ``outliers`` (range filter),
-    ``duplicates`` (one row per film) and ``overall`` (from keyed rows to the result).
+    Columns ``all_rows``, ``keyed``, ``rated``, ``kept``, ``films`` and ``null__<column>``
+    for each raw column (after scrubbing, before any fill). ``stage_counts`` and
+    ``null_counts`` shape it into the audit and the null profile.
     """
-    flags = _flagged(raw)
+    flags = _flagged(raw, median_year)
     rated = F.col("is_keyed") & F.col("is_rated")
     kept = rated & F.col("year_ok") & F.col("score_ok") & F.col("votes_ok")
-    counts = flags.agg(
+    return flags.agg(
         F.count(F.lit(1)).alias("all_rows"),
         F.count_if(F.col("is_keyed")).alias("keyed"),
         F.count_if(rated).alias("rated"),
         F.count_if(kept).alias("kept"),
         F.count_distinct(F.when(kept, F.col("movie_id"))).alias("films"),
+        *[F.count_if(F.col("is_keyed") & F.col(c).isNull()).alias(f"null__{c}") for c in RAW_COLUMNS],
     )
+
+
+def stage_counts(stats: DataFrame) -> DataFrame:
+    """The audit rows ``stage, rows_before, rows_after, removed`` of ``cleaning_stats``."""
     stages = F.explode(
         F.array(
             F.struct(F.lit("invalid_rows").alias("stage"), F.col("all_rows").alias("b"), F.col("keyed").alias("a")),
@@ -329,7 +347,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
             F.struct(F.lit("overall").alias("stage"), F.col("keyed").alias("b"), F.col("films").alias("a")),
         )
     )
-    return counts.select(stages.alias("s")).select(
+    return stats.select(stages.alias("s")).select(
         "s.stage",
         F.col("s.b").cast("long").alias("rows_before"),
         F.col("s.a").cast("long").alias("rows_after"),
@@ -337,6 +355,26 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def null_counts(stats: DataFrame) -> DataFrame:
+    """The null profile ``column_name, null_count, null_ratio`` of ``cleaning_stats``."""
+    names = [f"null__{c}" for c in RAW_COLUMNS]
+    long_form = stats.select("keyed", *names).unpivot("keyed", names, "column_name", "null_count")
+    return long_form.where(F.col("null_count") > 0).select(
+        F.regexp_replace("column_name", "^null__", "").alias("column_name"),
+        F.col("null_count").cast("long").alias("null_count"),
+        (F.col("null_count") / F.col("keyed")).alias("null_ratio"),
+    )
+
+
+def cleaning_audit(raw: DataFrame, median_year: Column | None = None) -> DataFrame:
+    """Rows before and after each cleaning stage, from one aggregate over the raw rows.
+
+    Stages: ``invalid_rows`` (empty rows and missing keys), ``outliers`` (range filter),
+    ``duplicates`` (one row per film) and ``overall`` (from keyed rows to the result).
+    """
+    return stage_counts(cleaning_stats(raw, median_year))
+
+
 def catalogue_null_profile(raw: DataFrame) -> DataFrame:
     """Missing values per column of the keyed rows after scrubbing, before any fill."""
     return null_profile(scrub_types(keyed_rows(raw)), list(RAW_COLUMNS))

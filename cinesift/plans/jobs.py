@@ -16,16 +16,19 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.plans import analyses
 from cinesift.plans.catalogue import (
-    catalogue_null_profile,
     clean_movies,
-    cleaning_audit,
+    cleaning_stats,
+    median_year_value,
+    null_counts,
     quarantine_rejects,
     register_views,
+    stage_counts,
     valid_movies,
 )
 from cinesift.sources.csv import read_csv_robust
@@ -91,10 +94,15 @@ def run_cleaning_job(
         profile_path=f"{output_path.rstrip('/')}_null_profile",
         rejects_path=f"{output_path.rstrip('/')}_rejects",
     )
-    catalogue_null_profile(raw).coalesce(1).write.mode("overwrite").parquet(outputs.profile_path)
-    cleaning_audit(raw).coalesce(1).write.mode("overwrite").parquet(outputs.audit_path)
-    quarantine_rejects(raw).write.mode("overwrite").parquet(outputs.rejects_path)
-    clean_movies(raw).write.mode("overwrite").parquet(outputs.cleaned_path)
+    # The imputation year is computed once and shared; the audit and the null profile
+    # come from one aggregate, cached as its single row and shaped twice.
+    median = median_year_value(raw)
+    stats = cleaning_stats(raw, median).persist(StorageLevel.MEMORY_AND_DISK)
+    null_counts(stats).coalesce(1).write.mode("overwrite").parquet(outputs.profile_path)
+    stage_counts(stats).coalesce(1).write.mode("overwrite").parquet(outputs.audit_path)
+    stats.unpersist()
+    quarantine_rejects(raw, median).write.mode("overwrite").parquet(outputs.rejects_path)
+    clean_movies(raw, median_year=median).write.mode("overwrite").parquet(outputs.cleaned_path)
 
     register_views(spark, spark.read.parquet(outputs.cleaned_path))
     return outputs
