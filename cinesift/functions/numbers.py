@@ -126,8 +126,12 @@ def half_up_ratio(numerator: Column, denominator: Column, digits: int) -> Column
 
 
 def stddev_half_up(c: Column | str, digits: int) -> Column:
-    """Aggregate: sample standard deviation rounded half up (NULL for fewer than 2 values)."""
-    return F.round(F.stddev_samp(_col(c)), digits)
+    """Aggregate: sample standard deviation rounded half up (NULL for fewer than 2 values).
+
+    Computed from exact sums (``exact_stddev``), so the rounded value never depends on
+    the order in which partitions are merged.
+    """
+    return F.round(exact_stddev(c), digits)
 
 
 # Magnitude below which a value is summed exactly after scaling.

@@ -44,9 +44,9 @@ pieces AS (
 groups AS (
   SELECT piece, count(*) AS movie_count,
          {mean} AS avg_rating,
-         round(stddev_samp(rating_score)::DECIMAL(38, 10), 2)::DOUBLE AS rating_stddev
+         round({sd}::DECIMAL(38, 10), 2)::DOUBLE AS rating_stddev
   FROM pieces GROUP BY piece
-)""".format(mean=mean_half_up_sql("rating_score", 2))
+)""".format(mean=mean_half_up_sql("rating_score", 2), sd=exact_stddev_sql("rating_score"))
 
 DECADE_AVG_RATING_SQL = _with(
     f"SELECT decade, {exact_mean_sql('rating_score')} AS avg_score FROM movies WHERE decade > 0 "
@@ -204,9 +204,9 @@ STABLE_DIRECTORS_SQL = _with(
 
 DIRECTOR_STATS_SQL = _with(
     """SELECT director, count(*) AS movie_count, {mean} AS avg_rating,
-       round(stddev_samp(rating_score)::DECIMAL(38, 10), 2)::DOUBLE AS rating_stddev
+       round({sd}::DECIMAL(38, 10), 2)::DOUBLE AS rating_stddev
 FROM (SELECT trim(unnest(regexp_split_to_array(directors, '[,/]')), ' ') AS director, rating_score FROM valid)
-GROUP BY director""".format(mean=mean_half_up_sql("rating_score", 2))
+GROUP BY director""".format(mean=mean_half_up_sql("rating_score", 2), sd=exact_stddev_sql("rating_score"))
 )
 
 
