@@ -6,7 +6,7 @@ Jobs:
     wordcount PATH [--top K]                    most frequent words of text files
     smoke BUCKET_PATH                           session check: local sum and first files
     benchmark PATH [--format csv|parquet]       timed mean score per year
-    ingest SOURCE LISTING TABLE WORK            streaming ingest of arriving drop files
+    ingest SOURCE TABLE WORK [--listing PATH]   streaming ingest of arriving drop files
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings
 (master, ``spark.checkpoint.dir``, shuffle partitions) are taken from spark-submit.
@@ -39,10 +39,12 @@ def main(argv: list[str] | None = None) -> None:
     bench.add_argument("--format", default="csv")
     ingest = jobs.add_parser("ingest")
     ingest.add_argument("source")
-    ingest.add_argument("listing", help="Parquet listing with object_key and last_modified")
     ingest.add_argument("table")
     ingest.add_argument("work", help="folder for the quarantine and the checkpoint")
     ingest.add_argument("--format", default="parquet")
+    ingest.add_argument(
+        "--listing", default=None, help="Parquet listing (object_key, last_modified); default: file times"
+    )
     ingest.add_argument("--continuous", default=None, help="trigger interval, e.g. '1 minute'")
     args = parser.parse_args(argv)
 
@@ -92,7 +94,7 @@ def main(argv: list[str] | None = None) -> None:
         query = start_catalogue_ingest(
             spark,
             args.source,
-            spark.read.parquet(args.listing),
+            spark.read.parquet(args.listing) if args.listing else None,
             args.table,
             f"{args.work.rstrip('/')}/quarantine",
             f"{args.work.rstrip('/')}/checkpoint",

@@ -15,6 +15,8 @@ an earlier file. Two jobs follow from that:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,14 +69,15 @@ def late_records(records: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def clean_rows(records: DataFrame) -> DataFrame:
+def clean_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each raw row cleaned on its own (no median fill, no de-duplication).
 
     Drops empty rows, missing ids, rows with neither score nor votes, and implausible
-    years and scores; fills list fields and summary. A missing year stays NULL.
+    years and scores; fills list fields and summary. A missing year stays NULL. Columns
+    named in ``keep`` are carried along unchanged.
     """
     return (
-        records.select(*RAW_COLUMNS)
+        records.select(*RAW_COLUMNS, *keep)
         .transform(keyed_rows)
         .transform(scrub_types)
         .transform(fill_list_fields)
@@ -127,14 +130,22 @@ def keyed_catalogue_table(spark: SparkSession, path: str) -> KeyedChangeLog:
     return KeyedChangeLog(spark, path, latest_per_film)
 
 
-def merge_drops(table: KeyedChangeLog, drop_rows: DataFrame, listing: DataFrame, batch_id: int) -> None:
+def merge_drops(
+    table: KeyedChangeLog, drop_rows: DataFrame, listing: DataFrame | None, batch_id: int
+) -> None:
     """Merge raw rows of one or more drop files into the keyed table as batch ``batch_id``.
 
-    The batch's clean rows are reduced to one per film and appended; re-applying a drop,
-    under the same batch id or a new one, changes nothing, because keeping the latest
-    crawl is idempotent.
+    Arrival times come from ``listing`` (``object_key, last_modified``); without one,
+    ``drop_rows`` must carry an ``arrived_at`` column (for example each file's
+    modification time). The batch's clean rows are reduced to one per film and appended;
+    re-applying a drop, under the same batch id or a new one, changes nothing, because
+    keeping the latest crawl is idempotent.
     """
-    table.append(with_arrival(clean_rows(drop_rows), listing), batch_id)
+    if listing is None:
+        rows = clean_rows(drop_rows, keep=("arrived_at",)).select(*RAW_COLUMNS, "arrived_at")
+    else:
+        rows = with_arrival(clean_rows(drop_rows), listing)
+    table.append(rows, batch_id)
 
 
 def late_records_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

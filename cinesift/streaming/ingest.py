@@ -38,7 +38,8 @@ def drop_stream(
     """Raw catalogue rows of drop files as they arrive under ``source_path``.
 
     Parquet drops carry the raw columns. CSV drops hold the ten record fields and
-    ``crawled_at``; ``source_file`` is then the path of the file a row came from.
+    ``crawled_at``; ``source_file`` is then the path of the file a row came from. Every
+    row also carries ``arrived_at``, the modification time of its file.
     """
     reader = spark.readStream
     if max_files_per_trigger:
@@ -56,14 +57,16 @@ def drop_stream(
             *CATALOGUE_FIELDS,
             F.col("crawled_at").try_cast("timestamp").alias("crawled_at"),
             F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
         )
-    return reader.schema(RAW_SCHEMA).format(input_format).load(source_path).select(*RAW_COLUMNS)
+    rows = reader.schema(RAW_SCHEMA).format(input_format).load(source_path)
+    return rows.select(*RAW_COLUMNS, F.col("_metadata.file_modification_time").alias("arrived_at"))
 
 
 def start_catalogue_ingest(
     spark: SparkSession,
     source_path: str,
-    listing: DataFrame,
+    listing: DataFrame | None,
     table_path: str,
     quarantine_path: str,
     checkpoint_path: str,
@@ -75,6 +78,9 @@ def start_catalogue_ingest(
 ) -> StreamingQuery:
     """Start the ingest; ``listing`` (``object_key, last_modified``) gives file arrival times.
 
+    Without a listing, a file arrives at its own modification time, which suits a
+    long-running stream whose files land after it started.
+
     With ``available_now`` the query processes every file present and stops; otherwise
     it runs continuously, triggering every ``processing_time``. Each batch appends only
     its own films to the keyed change log, and every ``compact_every`` batches the log is

@@ -119,3 +119,31 @@ def test_catalogue_ingest_reads_csv_drops(spark, tmp_path):
     reasons = sorted(r.reason for r in spark.read.parquet(f"{base}/quarantine").collect())
     assert reasons == ["empty_row", "year_out_of_range"]
     assert all(r.source_file.endswith(".csv") for r in table.collect())
+
+
+def test_catalogue_ingest_without_a_listing_uses_file_times(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    day = datetime.timedelta(days=1)
+    # Made-up rows of one film in three drops; the second drop holds an older crawl.
+    rows = [
+        ("7", "new", "2001", "7.0", "100", "1", "剧情", "美国", "D", "s", T0 + 3 * day, "a.csv"),
+        ("7", "old", "2001", "7.0", "100", "1", "剧情", "美国", "D", "s", T0, "b.csv"),
+        ("8", "x", "2001", "7.0", "100", "1", "剧情", "美国", "D", "s", None, "c.csv"),
+        ("8", "y", "2001", "7.0", "100", "1", "剧情", "美国", "D", "s", None, "b.csv"),
+    ]
+    raw = spark.createDataFrame(rows, SCHEMA)
+    landing = tmp_path / "landing"
+    base = str(tmp_path)
+    for drop in ["a.csv", "b.csv", "c.csv"]:
+        raw.where(f"source_file = '{drop}'").coalesce(1).write.parquet(str(landing / drop.replace(".", "_")))
+        start_catalogue_ingest(
+            spark, f"{landing}/*/", None, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
+        ).awaitTermination()
+    got = {r.movie_id: r.title for r in read_keyed_catalogue(spark, f"{base}/table").collect()}
+    files = spark.read.parquet(f"{landing}/*/").select(
+        *RAW_COLUMNS, F.col("_metadata.file_modification_time").alias("arrived_at")
+    )
+    expected = arrivals.latest_per_film(arrivals.clean_rows(files, keep=("arrived_at",)))
+    assert got == {r.movie_id: r.title for r in expected.collect()}
+    assert got["7"] == "new"
