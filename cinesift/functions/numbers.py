@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 SCALE_DIGITS = 6
 SCALE = 10**SCALE_DIGITS
 
-_LENIENT_INT = r"^ *([+-]?[0-9]+)([.][0-9]*)? *$"
-_LENIENT_DOUBLE = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+# Plain numbers read by the lenient parsers: an integer with an optional fraction, and a
+# signed decimal with an optional exponent, each with optional spaces around it.
+LENIENT_INT_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]*)? *$"
+LENIENT_DOUBLE_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
 def _col(c: Column | str) -> Column:
@@ -63,7 +65,7 @@ def lenient_int(c: Column | str) -> Column:
     Accepts optional spaces, an optional sign, digits, an optional fraction and optional
     spaces. Units, commas or brackets make the value NULL, as does a 32-bit overflow.
     """
-    return F.regexp_extract(_col(c), _LENIENT_INT, 1).try_cast("int")
+    return F.regexp_extract(_col(c), LENIENT_INT_PATTERN, 1).try_cast("int")
 
 
 def lenient_double(c: Column | str) -> Column:
@@ -73,7 +75,7 @@ def lenient_double(c: Column | str) -> Column:
     plain cast would accept, out of the result.
     """
     value = _col(c)
-    return F.when(value.rlike(_LENIENT_DOUBLE), F.trim(value).try_cast("double"))
+    return F.when(value.rlike(LENIENT_DOUBLE_PATTERN), F.trim(value).try_cast("double"))
 
 
 def scaled(c: Column | str) -> Column:

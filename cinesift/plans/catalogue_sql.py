@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import re
 
+from cinesift.functions.numbers import LENIENT_DOUBLE_PATTERN, LENIENT_INT_PATTERN
+from cinesift.functions.text import UNICODE_WHITESPACE
+
 # Timestamp columns of the raw tables, returned as naive UTC values as Spark returns them.
 _UTC_SHADOWS = {
     "movie_records": "movie_records AS (SELECT * REPLACE "
@@ -35,11 +38,8 @@ def utc_statements(namespace: dict) -> None:
         if name.endswith("_SQL") and isinstance(value, str):
             namespace[name] = with_utc_timestamps(value)
 
-# White space as Python's str.split() defines it (see cinesift.functions.text).
-_WS = (
-    r"[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-)
+# The same white-space class as the Spark expressions; RE2 reads it as Java does.
+_WS = UNICODE_WHITESPACE
 
 _OTHER_COLUMNS = [
     "title", "year", "rating_score", "rating_count", "collect_count", "genres",
@@ -325,8 +325,8 @@ SELECT raw_value, {scrub_double_sql('raw_value')} AS double_value
 FROM (SELECT DISTINCT rating_score AS raw_value FROM movie_records WHERE rating_score IS NOT NULL)
 """
 
-_LENIENT_INT_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]*)? *$"
-_LENIENT_DOUBLE_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+_LENIENT_INT_PATTERN = LENIENT_INT_PATTERN
+_LENIENT_DOUBLE_PATTERN = LENIENT_DOUBLE_PATTERN
 
 CAST_LENIENT_SQL = f"""
 WITH pairs AS (
