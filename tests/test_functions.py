@@ -203,3 +203,51 @@ def test_exact_mean_falls_back_for_inexact_values(spark):
     assert row.m == row[2] and row.s == row[3]
     empty = spark.createDataFrame([(None,)], "x double").agg(exact_mean("x"), exact_stddev("x")).first()
     assert tuple(empty) == (None, None)
+
+
+def _random_number_texts(seed: int, count: int = 3000) -> list[str]:
+    rng = random.Random(seed)
+    parts = ["1", "9", "0", "19", "94", ".", ".", "-", "+", " ", ",", "年", "分", "万", "/", "e", "E", "人评价",
+             "n/a", "(", ")", "２", "\t", "9999999999", "x"]
+    return ["".join(rng.choice(parts) for _ in range(rng.randint(0, 6))) for _ in range(count)]
+
+
+def _int_or_none(text: str):
+    value = int(text)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def py_scrub_int(v):
+    digits = "".join(ch for ch in v if "0" <= ch <= "9")
+    return _int_or_none(digits) if digits else None
+
+
+def py_scrub_double(v):
+    kept = "".join(ch for ch in v if "0" <= ch <= "9" or ch == ".")
+    if not any("0" <= ch <= "9" for ch in kept) or kept.count(".") > 1:
+        return None
+    return float(kept)
+
+
+def py_lenient_int(v):
+    m = re.fullmatch(r" *([+-]?[0-9]+)(\.[0-9]*)? *", v)
+    return _int_or_none(m.group(1)) if m else None
+
+
+def py_lenient_double(v):
+    m = re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", v)
+    return float(v.strip(" ")) if m else None
+
+
+@pytest.mark.parametrize(
+    "expr, model",
+    [(scrub_int, py_scrub_int), (scrub_double, py_scrub_double), (lenient_int, py_lenient_int),
+     (lenient_double, py_lenient_double)],
+    ids=["scrub_int", "scrub_double", "lenient_int", "lenient_double"],
+)
+def test_number_parsers_match_python_models(spark, expr, model):
+    values = _random_number_texts(5)
+    got = one_column(spark, values, expr)
+    expected = [model(v) for v in values]
+    bad = [(v, g, e) for v, g, e in zip(values, got, expected) if g != e]
+    assert not bad, bad[:5]
