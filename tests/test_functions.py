@@ -251,3 +251,11 @@ def test_number_parsers_match_python_models(spark, expr, model):
     expected = [model(v) for v in values]
     bad = [(v, g, e) for v, g, e in zip(values, got, expected) if g != e]
     assert not bad, bad[:5]
+
+
+def test_split_words_matches_python_split(spark):
+    rng = random.Random(17)
+    pieces = ["the", "The", "the,", "词", "a.b", '"q"'] + list(PY_WS)
+    values = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    got = one_column(spark, values, split_words)
+    assert got == [v.split() for v in values]
