@@ -91,11 +91,18 @@ class KeyedChangeLog:
     def _snapshot_path(self, upto: int) -> str:
         return f"{self.path}/snapshots/upto={upto:012d}"
 
-    def _committed(self, folder: str, pattern: re.Pattern) -> list[int]:
+    def _committed(self, folder: str, pattern: re.Pattern, after: int | None = None) -> list[int]:
+        """Ids of complete folders (with ``_SUCCESS``), only those above ``after``.
+
+        The folder is listed once; the marker is checked only for the ids that matter,
+        so the metadata calls of a long-running log stay proportional to what is read.
+        """
         ids = []
         for name in list_dir_names(self.spark, f"{self.path}/{folder}"):
             m = pattern.match(name)
-            if m and path_exists(self.spark, f"{self.path}/{folder}/{name}/_SUCCESS"):
+            if not m or (after is not None and int(m.group(1)) <= after):
+                continue
+            if path_exists(self.spark, f"{self.path}/{folder}/{name}/_SUCCESS"):
                 ids.append(int(m.group(1)))
         return sorted(ids)
 
@@ -106,8 +113,7 @@ class KeyedChangeLog:
     def _pending(self) -> tuple[int | None, list[int]]:
         snapshots = self._committed("snapshots", self._SNAPSHOT)
         upto = snapshots[-1] if snapshots else None
-        batches = [b for b in self._committed("changes", self._BATCH) if upto is None or b > upto]
-        return upto, batches
+        return upto, self._committed("changes", self._BATCH, after=upto)
 
     def read(self) -> DataFrame | None:
         """The current table, or None before the first append."""
@@ -127,10 +133,10 @@ class KeyedChangeLog:
 
     def compact(self) -> int | None:
         """Fold everything appended so far into a new snapshot; returns its batch id."""
-        batches = self._committed("changes", self._BATCH)
+        upto_before, batches = self._pending()
+        if not batches:
+            return upto_before
         current = self.read()
-        if current is None or not batches:
-            return None
         upto = batches[-1]
         current.write.mode("overwrite").parquet(self._snapshot_path(upto))
         return upto
