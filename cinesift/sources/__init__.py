@@ -1,4 +1,4 @@
-"""Readers and writers: catalogue tables, header CSV, text lines, bucket listings, snapshots."""
+"""Readers and writers: catalogue tables, header CSV, text lines, bucket listings, change logs."""
 
 from cinesift.sources.tables import (
     CATALOGUE_FIELDS,
