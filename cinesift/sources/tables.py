@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The fields of one crawled catalogue record, in file order. All are text as crawled.
@@ -38,6 +39,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def raw_catalogue(records: DataFrame) -> DataFrame:
+    """Exactly the raw columns, in order: record fields as text, the crawl as a timestamp.
+
+    Tables that stored a field with another type (a numeric year, say) are read as text,
+    as the cleaning expects; for string columns the casts cost nothing.
+    """
+    return records.select(
+        *[F.col(c).cast("string").alias(c) for c in CATALOGUE_FIELDS],
+        F.col("crawled_at").cast("timestamp").alias("crawled_at"),
+        F.col("source_file").cast("string").alias("source_file"),
+    )
+
+
 def read_raw_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw catalogue rows (``movie_records``) with exactly the raw columns, in order."""
-    return read_table(spark, data_dir, "movie_records").select(*RAW_COLUMNS)
+    return raw_catalogue(read_table(spark, data_dir, "movie_records"))
