@@ -74,11 +74,13 @@ def timed_yearly_avg_rating(spark: SparkSession, path: str, input_format: str =
     kept = benchmark_rows(read_benchmark_input(spark, path, input_format)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    valid_count = kept.count()
-    loaded = time.perf_counter()
-    rows = kept.groupBy("year").agg(exact_mean("rating_score").alias("avg_score")).orderBy("year").collect()
-    done = time.perf_counter()
-    kept.unpersist()
+    try:
+        valid_count = kept.count()
+        loaded = time.perf_counter()
+        rows = kept.groupBy("year").agg(exact_mean("rating_score").alias("avg_score")).orderBy("year").collect()
+        done = time.perf_counter()
+    finally:
+        kept.unpersist()
     return BenchmarkResult(rows, valid_count, loaded - start, done - loaded)
 
 

@@ -98,9 +98,11 @@ def run_cleaning_job(
     # come from one aggregate, cached as its single row and shaped twice.
     median = median_year_value(raw)
     stats = cleaning_stats(raw, median).persist(StorageLevel.MEMORY_AND_DISK)
-    null_counts(stats).coalesce(1).write.mode("overwrite").parquet(outputs.profile_path)
-    stage_counts(stats).coalesce(1).write.mode("overwrite").parquet(outputs.audit_path)
-    stats.unpersist()
+    try:
+        null_counts(stats).coalesce(1).write.mode("overwrite").parquet(outputs.profile_path)
+        stage_counts(stats).coalesce(1).write.mode("overwrite").parquet(outputs.audit_path)
+    finally:
+        stats.unpersist()
     quarantine_rejects(raw, median).write.mode("overwrite").parquet(outputs.rejects_path)
     clean_movies(raw, median_year=median).write.mode("overwrite").parquet(outputs.cleaned_path)
 
