@@ -372,7 +372,7 @@ def _over_movies(fn):
         return fn(clean_movies(read_raw_catalogue(spark, data_dir)))
 
     run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"{fn.__doc__.splitlines()[0]} (cleaned films of ``data_dir``)."
+    run.__doc__ = f"{fn.__doc__.splitlines()[0].rstrip('.')} (cleaned films of ``data_dir``)."
     return run
 
 
@@ -381,7 +381,7 @@ def _over_valid(fn):
         return fn(valid_movies(clean_movies(read_raw_catalogue(spark, data_dir))))
 
     run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"{fn.__doc__.splitlines()[0]} (valid films of ``data_dir``)."
+    run.__doc__ = f"{fn.__doc__.splitlines()[0].rstrip('.')} (valid films of ``data_dir``)."
     return run
 
 
@@ -390,7 +390,7 @@ def _over_top_rated(fn):
         return fn(top_rated(valid_movies(clean_movies(read_raw_catalogue(spark, data_dir)))))
 
     run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"{fn.__doc__.splitlines()[0]} (top-rated films of ``data_dir``)."
+    run.__doc__ = f"{fn.__doc__.splitlines()[0].rstrip('.')} (top-rated films of ``data_dir``)."
     return run
 
 

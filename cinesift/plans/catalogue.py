@@ -571,7 +571,7 @@ def _raw(fn):
         return fn(read_raw_catalogue(spark, data_dir))
 
     run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"{fn.__doc__.splitlines()[0]} (tables in ``data_dir``)."
+    run.__doc__ = f"{fn.__doc__.splitlines()[0].rstrip('.')} (tables in ``data_dir``)."
     return run
 
 
