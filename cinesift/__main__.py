@@ -2,8 +2,8 @@
 
 Jobs:
     clean INPUT OUTPUT [--format csv|parquet]   cleaning job (table plus side tables)
-    report TABLES_DIR                           every catalogue report, printed
-    wordcount PATH [--top K]                    most frequent words of text files
+    report TABLES_DIR [--director-table PATH]   every catalogue report, printed
+    wordcount PATH [--top K] [--output PATH]    most frequent words of text files
     smoke BUCKET_PATH                           session check: local sum and first files
     benchmark PATH [--format csv|parquet]       timed mean score per year
     ingest SOURCE TABLE WORK [--listing PATH]   streaming ingest of arriving drop files
@@ -29,9 +29,11 @@ def main(argv: list[str] | None = None) -> None:
     clean.add_argument("--format", default="csv")
     report = jobs.add_parser("report")
     report.add_argument("tables_dir")
+    report.add_argument("--director-table", default=None, help="also write the full director table here")
     wordcount = jobs.add_parser("wordcount")
     wordcount.add_argument("path")
     wordcount.add_argument("--top", type=int, default=10)
+    wordcount.add_argument("--output", default=None, help="also write the full word-frequency table here")
     smoke = jobs.add_parser("smoke")
     smoke.add_argument("path")
     bench = jobs.add_parser("benchmark")
@@ -61,14 +63,23 @@ def main(argv: list[str] | None = None) -> None:
         from cinesift.plans.jobs import run_report
         from cinesift.sources.tables import read_raw_catalogue
 
-        for name, rows in run_report(read_raw_catalogue(spark, args.tables_dir)).items():
+        raw = read_raw_catalogue(spark, args.tables_dir)
+        for name, rows in run_report(raw).items():
             print(f"\n== {name}")
             for row in rows:
                 print(row)
+        if args.director_table:
+            from cinesift.plans.analyses import director_stats, write_director_table
+            from cinesift.plans.catalogue import clean_movies, valid_movies
+
+            write_director_table(director_stats(valid_movies(clean_movies(raw))), args.director_table)
     elif args.job == "wordcount":
-        from cinesift.plans.words import word_count_job
+        from cinesift.plans.words import word_count_job, word_frequencies, write_word_frequencies
+        from cinesift.sources.text import read_lines
 
         word_count_job(spark, args.path, args.top).show(args.top, truncate=False)
+        if args.output:
+            write_word_frequencies(word_frequencies(read_lines(spark, args.path)), args.output)
     elif args.job == "smoke":
         from cinesift.plans.bucket import smoke_check_path
 

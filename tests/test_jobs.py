@@ -93,7 +93,8 @@ def test_command_line_jobs(spark, tmp_path, capsys):
     corpus = tmp_path / "corpus"
     corpus.mkdir()
     (corpus / "a.txt").write_text("b a b\n\nc b a\n", encoding="utf-8")  # made-up text
-    main(["wordcount", str(corpus), "--top", "2"])
+    main(["wordcount", str(corpus), "--top", "2", "--output", str(tmp_path / "freq")])
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "freq")).collect())) == [("a", 2), ("b", 3), ("c", 1)]
     main(["smoke", str(corpus)])
     plain = str(tmp_path / "plain")
     write_csv(raw.select(*CATALOGUE_FIELDS[:-1]), plain)

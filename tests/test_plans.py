@@ -220,11 +220,12 @@ def test_trim_keys_merges_padded_names(spark):
     assert merged == [("A", 1), ("B", 2)]
 
 
-def test_cli_report_runs(spark, capsys):
+def test_cli_report_runs(spark, capsys, tmp_path):
     import os
 
     from cinesift.__main__ import main
 
-    main(["report", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")])
+    main(["report", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--director-table", str(tmp_path / "d")])
     out = capsys.readouterr().out
     assert "== genre_stats" in out and "== top_rated_decades" in out
+    assert spark.read.parquet(str(tmp_path / "d")).columns == ["director", "movie_count", "avg_rating", "rating_stddev"]
