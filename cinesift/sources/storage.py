@@ -128,6 +128,9 @@ class KeyedChangeLog:
             frames.append(changes.drop("batch_id"))
         if not frames:
             return None
+        if not batches:
+            # A snapshot is already one row per key.
+            return frames[0]
         combined = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
         return self.reduce(combined)
 
