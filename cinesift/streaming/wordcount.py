@@ -29,12 +29,16 @@ def start_word_count_stream(
     source_path: str,
     table_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     compact_every: int | None = 50,
 ) -> StreamingQuery:
-    """Count words of text files arriving under ``source_path`` into ``table_path``."""
+    """Count words of text files arriving under ``source_path`` into ``table_path``.
+
+    ``max_files_per_trigger`` unset takes every file that has arrived in each batch;
+    the totals do not depend on the batching.
+    """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
