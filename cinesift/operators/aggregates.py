@@ -70,11 +70,12 @@ def share_of_total(
 ) -> DataFrame:
     """Add ``alias`` = count * 100 / total count, rounded half up to ``digits`` decimals.
 
-    Meant for small grouped results (a few bands); the total is a window over all rows.
+    The total is a scalar subquery (an aggregate combined map-side), so no task ever
+    holds all groups, however many there are.
     """
     from cinesift.functions.numbers import round_half_up
 
-    total = F.sum(count_col).over(Window.partitionBy())
+    total = counts.agg(F.sum(count_col)).scalar()
     return counts.withColumn(alias, round_half_up(F.col(count_col) * F.lit(100), total, digits))
 
 
