@@ -12,7 +12,7 @@ re-reads Parquet instead of re-parsing CSV.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -74,13 +74,17 @@ def run_cleaning_job(
     output_path: str,
     input_format: str = "csv",
     work_dir: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> CleaningOutputs:
     """Clean the drops under ``input_path`` and write the catalogue to ``output_path``.
 
     Side tables go next to it: ``<output>_audit`` (rows per cleaning stage),
     ``<output>_null_profile`` (missing values before filling) and ``<output>_rejects``
     (dropped rows with their reason). Every output is replaced on a re-run, and the
-    catalogue views are registered for SQL afterwards.
+    catalogue views are registered for SQL afterwards. ``partition_by`` (for example
+    ``("decade",)``) writes the catalogue in partition folders, so readers that filter on
+    those columns skip the rest; each writing task then writes one file per partition
+    value it holds.
     """
     raw = read_catalogue_drops(spark, input_path, input_format)
     if input_format == "csv":
@@ -104,7 +108,10 @@ def run_cleaning_job(
     finally:
         stats.unpersist()
     quarantine_rejects(raw, median).write.mode("overwrite").parquet(outputs.rejects_path)
-    clean_movies(raw, median_year=median).write.mode("overwrite").parquet(outputs.cleaned_path)
+    cleaned = clean_movies(raw, median_year=median).write.mode("overwrite")
+    if partition_by:
+        cleaned = cleaned.partitionBy(*partition_by)
+    cleaned.parquet(outputs.cleaned_path)
 
     register_views(spark, spark.read.parquet(outputs.cleaned_path))
     return outputs

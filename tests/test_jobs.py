@@ -103,3 +103,16 @@ def test_command_line_jobs(spark, tmp_path, capsys):
     assert "|b   |3    |" in out and "|a   |2    |" in out
     assert "[" in out and "a.txt" in out
     assert '"valid_count"' in out
+
+
+def test_cleaning_job_can_partition_the_catalogue(spark, tmp_path):
+    raw = spark.createDataFrame(made_up_rows(), SCHEMA)
+    source = str(tmp_path / "raw")
+    raw.write.parquet(source)
+    out = str(tmp_path / "movies")
+    run_cleaning_job(spark, source, out, input_format="parquet", partition_by=("decade",))
+    written = spark.read.parquet(out)
+    expected = catalogue.clean_movies(raw)
+    assert sorted(map(tuple, written.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    plan = written.where("decade = 1990")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(decade" in plan
