@@ -45,23 +45,52 @@ def late_records(records: DataFrame, listing: DataFrame) -> DataFrame:
     """Rows whose film already had a newer crawl in a file that arrived strictly earlier.
 
     ``newer_crawled_at`` is the latest crawl of the film among earlier-arriving files.
-    Rows are first reduced to the latest crawl per film and file, so the per-film window
-    holds one row per file the film appears in, never one row per crawled row; the
-    result joins back on (film, file arrival), which spreads a hot film over its files.
+
+    Rows are first reduced to the latest crawl per film and file. The running maximum
+    over earlier files is then taken in two levels, so that a film present in every drop
+    never puts all its files into one window: per film over arrival days (a few rows per
+    film), and per film and day over that day's files; the newer crawl is the larger of
+    the two. The result joins back on (film, file arrival), which spreads a hot film over
+    its files.
     """
     rows = records.where(F.col("movie_id").isNotNull() & F.col("crawled_at").isNotNull()).select(
         "movie_id", "source_file", "crawled_at"
     )
     rows = rows.join(arrival_times(listing), "source_file")
-    per_file = rows.groupBy("movie_id", "arrived_at").agg(F.max("crawled_at").alias("file_latest"))
-    earlier = (
+    per_file = (
+        rows.groupBy("movie_id", "arrived_at")
+        .agg(F.max("crawled_at").alias("file_latest"))
+        .withColumn("arrival_day", F.date_trunc("day", "arrived_at"))
+    )
+    per_day = per_file.groupBy("movie_id", "arrival_day").agg(F.max("file_latest").alias("day_latest"))
+    earlier_days = (
         Window.partitionBy("movie_id")
+        .orderBy("arrival_day")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before_day = per_day.select(
+        "movie_id", "arrival_day", F.max("day_latest").over(earlier_days).alias("before_day")
+    )
+    earlier_same_day = (
+        Window.partitionBy("movie_id", "arrival_day")
         .orderBy(F.unix_micros("arrived_at"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    newer = per_file.select(
-        "movie_id", "arrived_at", F.max("file_latest").over(earlier).alias("newer_crawled_at")
-    ).where(F.col("newer_crawled_at").isNotNull())
+    newer = (
+        per_file.select(
+            "movie_id",
+            "arrived_at",
+            "arrival_day",
+            F.max("file_latest").over(earlier_same_day).alias("before_in_day"),
+        )
+        .join(before_day, ["movie_id", "arrival_day"])
+        .select(
+            "movie_id",
+            "arrived_at",
+            F.greatest("before_day", "before_in_day").alias("newer_crawled_at"),
+        )
+        .where(F.col("newer_crawled_at").isNotNull())
+    )
     return (
         rows.join(newer, ["movie_id", "arrived_at"])
         .where(F.col("crawled_at") < F.col("newer_crawled_at"))

@@ -229,3 +229,30 @@ def test_cli_report_runs(spark, capsys, tmp_path):
     out = capsys.readouterr().out
     assert "== genre_stats" in out and "== top_rated_decades" in out
     assert spark.read.parquet(str(tmp_path / "d")).columns == ["director", "movie_count", "avg_rating", "rating_stddev"]
+
+
+def test_late_records_match_brute_force_with_arrivals_within_days(spark):
+    import random
+
+    rng = random.Random(8)
+    hour = datetime.timedelta(hours=1)
+    # Made-up drop files arriving over three days, several per day, some at the same time.
+    arrivals_at = {f"d{i}.csv": T0 + rng.choice([0, 5, 5, 23, 24, 30, 49, 50]) * hour for i in range(12)}
+    listing = spark.createDataFrame(
+        [(k, 1, v) for k, v in arrivals_at.items()], "object_key string, size_bytes long, last_modified timestamp"
+    )
+    rows = []
+    for _ in range(300):
+        film_id = rng.choice(["hot", "hot", "hot", "a", "b", "c"])
+        source = rng.choice(list(arrivals_at))
+        rows.append(film(film_id, crawled=T0 - rng.randint(0, 200) * hour, source=source))
+    raw = raw_frame(spark, rows)
+    got = sorted((r.movie_id, r.source_file, r.crawled_at, r.newer_crawled_at)
+                 for r in arrivals.late_records(raw, listing).collect())
+    expected = []
+    for r in rows:
+        film_id, crawled, source = r[0], r[10], r[11]
+        earlier = [o[10] for o in rows if o[0] == film_id and arrivals_at[o[11]] < arrivals_at[source]]
+        if earlier and max(earlier) > crawled:
+            expected.append((film_id, source, crawled, max(earlier)))
+    assert got == sorted(expected)
