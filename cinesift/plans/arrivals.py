@@ -62,28 +62,27 @@ def late_records(records: DataFrame, listing: DataFrame) -> DataFrame:
         .agg(F.max("crawled_at").alias("file_latest"))
         .withColumn("arrival_day", F.date_trunc("day", "arrived_at"))
     )
-    per_day = per_file.groupBy("movie_id", "arrival_day").agg(F.max("file_latest").alias("day_latest"))
+    same_day = Window.partitionBy("movie_id", "arrival_day")
+    earlier_same_day = same_day.orderBy(F.unix_micros("arrived_at")).rangeBetween(Window.unboundedPreceding, -1)
+    files = per_file.select(
+        "movie_id",
+        "arrived_at",
+        "arrival_day",
+        F.max("file_latest").over(earlier_same_day).alias("before_in_day"),
+        F.max("file_latest").over(same_day).alias("day_latest"),
+    )
     earlier_days = (
         Window.partitionBy("movie_id")
         .orderBy("arrival_day")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    before_day = per_day.select(
-        "movie_id", "arrival_day", F.max("day_latest").over(earlier_days).alias("before_day")
-    )
-    earlier_same_day = (
-        Window.partitionBy("movie_id", "arrival_day")
-        .orderBy(F.unix_micros("arrived_at"))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    before_day = (
+        files.groupBy("movie_id", "arrival_day")
+        .agg(F.max("day_latest").alias("day_latest"))
+        .select("movie_id", "arrival_day", F.max("day_latest").over(earlier_days).alias("before_day"))
     )
     newer = (
-        per_file.select(
-            "movie_id",
-            "arrived_at",
-            "arrival_day",
-            F.max("file_latest").over(earlier_same_day).alias("before_in_day"),
-        )
-        .join(before_day, ["movie_id", "arrival_day"])
+        files.join(before_day, ["movie_id", "arrival_day"])
         .select(
             "movie_id",
             "arrived_at",
