@@ -88,3 +88,12 @@ def test_list_path_reads_metadata_only(spark, tmp_path):
     plan = files._jdf.queryExecution().executedPlan().toString()
     read_schema = plan.split("ReadSchema: ")[1].split(">")[0]
     assert "length" in read_schema and "content" not in read_schema
+
+
+def test_shared_dir_is_fresh_and_under_the_checkpoint_folder(spark):
+    from cinesift.sources.storage import shared_dir
+
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    first, second = shared_dir(spark, "a b/c"), shared_dir(spark, "a b/c")
+    assert first != second
+    assert first.startswith(base.rstrip("/")) and "/cinesift/a_b_c-" in first
