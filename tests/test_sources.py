@@ -97,3 +97,16 @@ def test_shared_dir_is_fresh_and_under_the_checkpoint_folder(spark):
     first, second = shared_dir(spark, "a b/c"), shared_dir(spark, "a b/c")
     assert first != second
     assert first.startswith(base.rstrip("/")) and "/cinesift/a_b_c-" in first
+
+
+def test_materialized_reads_back_and_removes_its_folder(spark):
+    from cinesift.sources.storage import materialized, path_exists
+
+    df = spark.range(100).withColumnRenamed("id", "n")
+    with materialized(df, "check") as table:
+        assert table.count() == 100
+        files = table.inputFiles()
+        assert files
+        folder = files[0].rsplit("/", 1)[0]
+        assert path_exists(spark, folder)
+    assert not path_exists(spark, folder)
