@@ -12,6 +12,9 @@ Layout:
     sources/    readers and writers (CSV, text, bucket listings, keyed change logs)
     plans/      the catalogue jobs and analyses built from the pieces above
     streaming/  restartable Structured Streaming jobs (catalogue ingest, word counts)
+
+``python -m cinesift <job>`` runs the cleaning job, the report, the word count, the smoke
+check, the benchmark or the streaming ingest from the command line.
 """
 
 __version__ = "0.1.0"
