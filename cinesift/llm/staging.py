@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder, so that lost executors cost no recomputation."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cinesift.sources.storage import shared_dir
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
+
+    The folder stays, because the caller's result is read lazily from it; it is named for
+    ``purpose`` so that a retention rule on the shared folder can remove it.
+    """
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
