@@ -86,19 +86,32 @@ def near_copies(docs: DataFrame, lines: DataFrame, min_chars: int) -> DataFrame:
         "line-dedup-suspects",
     )
     # The texts come from the documents, where each suspect is read at its first place.
+    rows = staged(suspects.select("place.row_key").distinct(), "line-dedup-suspect-rows")
     texts = staged(
-        lines_of(docs.join(suspects.select("place.row_key").distinct(), "row_key", "left_semi"), min_chars)
+        lines_of(docs.join(rows, "row_key", "left_semi"), min_chars)
         .join(suspects, "place")
         .dropDuplicates(["line_hash"])
         .select("line_hash", "place", "line"),
         "line-dedup-texts",
     )
-    framed = texts.select("line_hash", frames(F.col("line"), 16).alias("frames"))
+    # Few lines are left, but some are long, so they are spread over many tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.repartition(tasks, "line_hash")
+    framed = staged(texts.select("line_hash", frames(F.col("line"), 16).alias("frames")), "line-dedup-frames")
     texts = staged(
         texts.join(sharing_a_frame(framed, "line-dedup-shared-frames"), "line_hash"), "line-dedup-closer-texts"
     )
     variants = staged(
-        texts.select("line_hash", "place", F.inline(deletions(F.col("line")))), "line-dedup-variants"
+        texts.select("line_hash", "line")
+        .repartition(tasks, "line_hash")
+        .select("line_hash", F.inline(deletions(F.col("line")))),
+        "line-dedup-variants",
+    )
+    met = variants.groupBy("variant").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high"))
+    met = staged(met.where("low <> high").select("variant"), "line-dedup-shared-variants")
+    variants = staged(
+        variants.join(met, "variant", "left_semi").join(texts.select("line_hash", "place"), "line_hash"),
+        "line-dedup-met",
     )
     whole, cut = variants.where("at = 0"), variants.where("at > 0")
     me = F.struct("place", "line_hash")

@@ -24,7 +24,7 @@ from cinesift.llm.staging import staged
 from cinesift.sources.tables import read_table
 
 #: How many texts further down its bucket each text is compared with.
-NEXT = 7
+NEXT = 3
 #: Larger buckets are lined up in several queues of about this length.
 QUEUE = 1000
 

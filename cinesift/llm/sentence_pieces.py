@@ -120,24 +120,6 @@ def best_path(word: str, pieces: Pieces) -> list[str]:
 
 def merged(word: str, scores: dict[str, float]) -> list[str]:
     """Joins neighbours that form a piece, best score first, then leftmost, until none do."""
-    if len(word) > 1000:
-        return merged_long(word, scores)
-    none = -math.inf
-    parts = list(word)
-    pairs = [scores.get(x + y, none) for x, y in zip(parts, parts[1:])]
-    while pairs and (best := max(pairs)) > none:
-        i = pairs.index(best)
-        del pairs[i]
-        parts[i] += parts.pop(i + 1)
-        if i:
-            pairs[i - 1] = scores.get(parts[i - 1] + parts[i], none)
-        if i < len(pairs):
-            pairs[i] = scores.get(parts[i] + parts[i + 1], none)
-    return parts
-
-
-def merged_long(word: str, scores: dict[str, float]) -> list[str]:
-    """The same for long words: a heap of pairs instead of a scan for each merge."""
     parts: list[str] = list(word)
     after = list(range(1, len(parts) + 1))
     before = list(range(-1, len(parts) - 1))
@@ -164,6 +146,70 @@ def merged_long(word: str, scores: dict[str, float]) -> list[str]:
     return [p for p in parts if p]
 
 
+class Merges:
+    """Merges the letters of many words at once; the result is that of ``merged``."""
+
+    NONE = np.iinfo(np.int32).max
+    LONGEST = 32
+
+    def __init__(self, pieces: Pieces):
+        pairs = {
+            ids[0] << 32 | ids[1]: whole
+            for piece, whole in pieces.ids.items()
+            for cut in range(1, len(piece))
+            if None not in (ids := (pieces.ids.get(piece[:cut]), pieces.ids.get(piece[cut:])))
+        }
+        _, ranks = np.unique([-pieces.scores[p] for p in pieces.ids], return_inverse=True)
+        rank_of = dict(zip(pieces.ids.values(), ranks.tolist()))
+        self.pairs = np.array([*sorted(pairs), np.iinfo(np.int64).max])
+        self.wholes = np.array([*(pairs[p] for p in self.pairs[:-1].tolist()), -1])
+        self.ranks = np.array([*(rank_of[w] for w in self.wholes[:-1].tolist()), self.NONE], np.int32)
+        self.letters = np.full(0x110000, -1, np.int64)
+        for piece, i in pieces.ids.items():
+            if len(piece) == 1:
+                self.letters[ord(piece)] = i
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of each pair of pieces in the table, the last place for those without one."""
+        key = left << 32 | right
+        at = np.searchsorted(self.pairs, key)
+        return np.where((self.pairs[at] == key) & (right >= 0), at, len(self.pairs) - 1)
+
+    def encode(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of those ``words`` that are short enough and whose letters are all pieces."""
+        words = [w for w in words if 0 < len(w) <= self.LONGEST]
+        if not words:
+            return {}
+        lengths = np.array([len(w) for w in words])
+        letters = self.letters[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        grid = np.full((len(words), int(lengths.max()) + 1), -1)
+        grid[np.arange(grid.shape[1]) < lengths[:, None]] = letters
+        whole = np.minimum.reduceat(letters, np.cumsum(lengths) - lengths) >= 0
+        rows, grid = np.flatnonzero(whole), grid[whole]
+        ranks = self.ranks[self.find(grid[:, :-1], grid[:, 1:])]
+        done: dict[str, bytes] = {}
+        while len(rows):
+            at = ranks.argmin(1)
+            live = ranks[np.arange(len(rows)), at] < self.NONE
+            for row, ids, n in zip(rows[~live], grid[~live].astype(np.int32), (grid[~live] >= 0).sum(1).tolist()):
+                done[words[row]] = ids[:n].tobytes()
+            rows, grid, ranks, at = rows[live], grid[live], ranks[live], at[live]
+            if not len(rows):
+                break
+            every = np.arange(len(rows))
+            new = self.wholes[self.find(grid[every, at], grid[every, at + 1])]
+            # Close the gap that the right one of the two leaves, then look at the new neighbours.
+            columns = np.arange(grid.shape[1] - 1)
+            grid = np.take_along_axis(grid, columns + (columns > at[:, None]), 1)
+            grid[every, at] = new
+            columns = columns[:-1]
+            ranks = np.take_along_axis(ranks, columns + (columns > at[:, None]), 1)
+            ranks[every, at] = self.ranks[self.find(new, grid[every, at + 1])]
+            inner = np.flatnonzero(at > 0)
+            ranks[inner, at[inner] - 1] = self.ranks[self.find(grid[inner, at[inner] - 1], new[inner])]
+        return done
+
+
 class EncodedWords(dict):
     """The ids of each word as the bytes of 32-bit numbers, worked out when first asked for.
 
@@ -172,28 +218,36 @@ class EncodedWords(dict):
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
+        self.merges = Merges(pieces) if pieces.kind == "bpe" else None
         # A character that no piece holds can be cut off as well; line breaks are the common one.
-        self.newline = "[^\n]+|\n" if not any("\n" in p for p in pieces.ids) else "(?s:.+)"
+        self.parts = re.compile("[^\n]+|\n" if not any("\n" in p for p in pieces.ids) else "(?s:.+)")
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
         marked = SPACE + word.replace(" ", SPACE)
-        parts = re.findall(self.newline, marked) if "\n" in word else [marked]
-        ids = self[word] = array("i", [i for part in parts for i in self.pieces.encode_word(part)]).tobytes()
+        ids = self[word] = array("i", [i for part in self.parts.findall(marked) for i in self.pieces.encode_word(part)]).tobytes()
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        """All ids of a text as bytes; an empty or missing text has none."""
+    def words(self, text: str | None) -> list[str]:
+        """``text`` cut where no piece can reach across."""
         if not text:
-            return b""
+            return []
         if self.pieces.reach_across:
-            words = [text]
-        elif "  " in f" {text} ":
-            words = [w[1:] for w in re.findall(" +[^ ]*", f" {text}")]
-        else:
-            words = text.split(" ")
-        return b"".join(map(self.__getitem__, words))
+            return [text]
+        if "  " in f" {text} ":
+            return [w[1:] for w in re.findall(" +[^ ]*", f" {text}")]
+        return text.split(" ")
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """All ids of each text as bytes; an empty or missing text has none."""
+        cut = [self.words(t) for t in texts]
+        new = {w for own in cut for w in own if w not in self}
+        if len(self) + len(new) > WORDS_KEPT:
+            self.clear()
+            new = {w for own in cut for w in own}
+        if self.merges:
+            found = self.merges.encode([SPACE + w for w in new])
+            self.update((w[1:], ids) for w, ids in found.items() if w[1:] in new)
+        return [b"".join(map(self.__getitem__, own)) for own in cut]
 
 
 def encode_pieces(docs: DataFrame, pieces: Pieces) -> DataFrame:
@@ -216,7 +270,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces) -> DataFrame:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 texts = part.column("text").to_pylist()
-                encoded = [words.encode(t) for t in texts]
+                encoded = words.encode(texts)
                 ids = np.frombuffer(b"".join(encoded), np.int32)
                 ends = np.cumsum([0, *(len(e) // 4 for e in encoded)]).astype(np.int32)
                 same = [pieces.decode(ids[a:b]) == (t or "") for t, a, b in zip(texts, ends, ends[1:])]
