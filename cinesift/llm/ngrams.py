@@ -41,7 +41,9 @@ def ngrams_from(words: np.ndarray, n: int) -> np.ndarray:
 
     Positions whose words reach into the next text must be left out by the caller.
     """
-    total = np.full(max(0, len(words) - n + 1), n, np.uint64)
+    if len(words) < n:
+        return np.zeros(0, np.uint64)
+    total = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
         total = mixed(total * np.uint64(0x9E3779B97F4A7C15) + words[i : len(words) - n + 1 + i])
     return total
