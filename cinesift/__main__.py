@@ -88,7 +88,7 @@ def main(argv: list[str] | None = None) -> None:
         from cinesift.plans.benchmark import timed_yearly_avg_rating
 
         result = timed_yearly_avg_rating(spark, args.path, args.format)
-        for row in result.rows[:10]:
+        for row in result.rows:
             print(row)
         print(
             json.dumps(

@@ -4,7 +4,6 @@ from cinesift.functions.numbers import (
     exact_mean,
     exact_stddev,
     first_number,
-    half_up_ratio,
     int_mean_half_up,
     integer_divide,
     lenient_double,
@@ -33,7 +32,6 @@ __all__ = [
     "exact_mean",
     "exact_stddev",
     "first_number",
-    "half_up_ratio",
     "int_mean_half_up",
     "integer_divide",
     "lenient_double",

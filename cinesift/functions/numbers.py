@@ -24,8 +24,8 @@ SCALE = 10**SCALE_DIGITS
 
 # Plain numbers read by the lenient parsers: an integer with an optional fraction, and a
 # signed decimal with an optional exponent, each with optional spaces around it.
-LENIENT_INT_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]*)? *$"
-LENIENT_DOUBLE_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+LENIENT_INT_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]*)? *\z"
+LENIENT_DOUBLE_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -94,9 +94,10 @@ def round_half_up(numerator: Column, denominator: Column, digits: int) -> Column
     Both arguments are integral columns; the result is a double, NULL when the
     denominator is 0 or NULL.
     """
-    unit = F.lit(10**digits).cast("long")
-    num = numerator.cast("long") * unit
-    den = denominator.cast("long")
+    # Decimals leave room for groups of any size: a long times the unit would overflow.
+    unit = F.lit(10**digits).cast("decimal(10,0)")
+    num = (numerator.cast("decimal(27,0)") * unit).cast("decimal(36,0)")
+    den = denominator.cast("decimal(36,0)")
     magnitude = integer_divide(F.abs(num) * F.lit(2) + F.abs(den), F.abs(den) * F.lit(2))
     negative = (num < 0) != (den < 0)
     signed = F.when(negative, -magnitude).otherwise(magnitude)
@@ -122,11 +123,6 @@ def int_mean_half_up(c: Column | str, digits: int) -> Column:
     return round_half_up(F.sum(_col(c).cast("long")), F.count(_col(c)), digits)
 
 
-def half_up_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
-    """``numerator / denominator`` of counts rounded half up to ``digits``; NULL for 0."""
-    return round_half_up(numerator, denominator, digits)
-
-
 def stddev_half_up(c: Column | str, digits: int) -> Column:
     """Aggregate: sample standard deviation rounded half up (NULL for fewer than 2 values).
 
@@ -153,16 +149,15 @@ def _exact_parts(c: Column | str, digits: int):
 def exact_mean(c: Column | str, digits: int = SCALE_DIGITS) -> Column:
     """Aggregate: mean from exact integer sums, the same on every partitioning.
 
-    When every value has at most ``digits`` decimals (and magnitude below
-    ``EXACT_BOUND``), values are scaled to longs and summed exactly, and the mean is one
-    correctly rounded division. Otherwise the floating-point average is returned.
-    NULL when there is no value.
+    Values with at most ``digits`` decimals and a magnitude below ``EXACT_BOUND`` are
+    scaled to longs and summed exactly; only the others are summed in floating point, and
+    the two parts are added. NULL when there is no value.
     """
     x, xs, exact = _exact_parts(c, digits)
-    n = F.count(x)
-    all_exact = F.count_if(x.isNotNull() & ~exact) == 0
-    exact_value = F.sum(xs).cast("double") / (n * F.lit(10**digits)).cast("double")
-    return F.when(n == 0, F.lit(None).cast("double")).when(all_exact, exact_value).otherwise(F.avg(x))
+    n = F.count(x).cast("double")
+    exact_part = F.coalesce(F.sum(xs), F.lit(0)).cast("double") / (n * F.lit(float(10**digits)))
+    other_part = F.sum(F.when(~exact, x)) / n
+    return F.when(n > 0, F.when(other_part.isNull(), exact_part).otherwise(exact_part + other_part))
 
 
 def exact_stddev(c: Column | str, digits: int = SCALE_DIGITS) -> Column:
@@ -180,7 +175,7 @@ def exact_stddev(c: Column | str, digits: int = SCALE_DIGITS) -> Column:
     s2 = F.try_sum(F.try_multiply(big, big))
     numerator = F.try_subtract(F.try_multiply(n.cast("decimal(38,0)"), s2), F.try_multiply(s1, s1))
     all_exact = F.count_if(x.isNotNull() & ~exact) == 0
-    exact_value = F.sqrt(numerator.cast("double") / (n * (n - 1)).cast("double")) / F.lit(float(10**digits))
+    exact_value = F.sqrt(numerator.cast("double") / (n.cast("double") * (n - 1).cast("double"))) / F.lit(float(10**digits))
     return (
         F.when(n < 2, F.lit(None).cast("double"))
         .when(all_exact & numerator.isNotNull(), exact_value)

@@ -159,21 +159,25 @@ def keyed_catalogue_table(spark: SparkSession, path: str) -> KeyedChangeLog:
 
 
 def merge_drops(
-    table: KeyedChangeLog, drop_rows: DataFrame, listing: DataFrame | None, batch_id: int
+    table: KeyedChangeLog, drop_rows: DataFrame, listing: DataFrame | None, batch_id: int, stream: str = ""
 ) -> None:
-    """Merge raw rows of one or more drop files into the keyed table as batch ``batch_id``.
+    """Merge raw rows of one or more drop files into the keyed table as a batch of ``stream``.
 
-    Arrival times come from ``listing`` (``object_key, last_modified``); without one,
-    ``drop_rows`` must carry an ``arrived_at`` column (for example each file's
-    modification time). The batch's clean rows are reduced to one per film and appended;
+    Arrival times come from ``listing`` (``object_key, last_modified``); for files that it
+    lacks, and without one, from an ``arrived_at`` column of ``drop_rows`` (for example
+    each file's modification time). The batch's clean rows are reduced to one per film and appended;
     re-applying a drop, under the same batch id or a new one, changes nothing, because
     keeping the latest crawl is idempotent.
     """
-    if listing is None:
-        rows = clean_rows(drop_rows, keep=("arrived_at",)).select(*RAW_COLUMNS, "arrived_at")
-    else:
+    if "arrived_at" not in drop_rows.columns:
         rows = with_arrival(clean_rows(drop_rows), listing)
-    table.append(rows, batch_id)
+    else:
+        rows = clean_rows(drop_rows, keep=("arrived_at",)).select(*RAW_COLUMNS, "arrived_at")
+        if listing is not None:
+            listed = arrival_times(listing).withColumnRenamed("arrived_at", "listed_at")
+            arrived_at = F.coalesce("listed_at", "arrived_at").alias("arrived_at")
+            rows = rows.join(listed, "source_file", "left").select(*RAW_COLUMNS, arrived_at)
+    table.append(rows, batch_id, stream)
 
 
 def late_records_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

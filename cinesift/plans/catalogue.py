@@ -383,12 +383,13 @@ def catalogue_null_profile(raw: DataFrame) -> DataFrame:
 def duplicate_keys(raw: DataFrame) -> DataFrame:
     """Film ids on more than one raw row: ``row_count`` and ``distinct_rows`` (NULLs equal).
 
-    Identical rows are first collapsed by grouping on the whole row, which spreads a hot
-    film's versions over many reducers; the per-id count then merges small partials.
+    Versions are told apart by a SHA-256 of the row, in which a missing value and an empty
+    one differ, so only ids and digests are shuffled.
     """
+    version = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
     versions = (
         raw.where(F.col("movie_id").isNotNull())
-        .groupBy(*RAW_COLUMNS)
+        .groupBy("movie_id", version.alias("version"))
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     return (

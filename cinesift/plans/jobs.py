@@ -31,9 +31,10 @@ from cinesift.plans.catalogue import (
     stage_counts,
     valid_movies,
 )
-from cinesift.sources.csv import read_csv_robust
+from cinesift.sources.csv import read_csv_by_header
+from cinesift.sources.listing import object_key
 from cinesift.sources.storage import materialized, shared_dir
-from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS, catalogue_string_schema
+from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS
 
 
 @dataclass
@@ -47,18 +48,18 @@ class CleaningOutputs:
 def read_catalogue_drops(spark: SparkSession, path: str, input_format: str = "csv") -> DataFrame:
     """Raw catalogue rows of the drop files under ``path`` with all record fields as text.
 
-    CSV drops hold the ten record fields followed by ``crawled_at`` and are read with an
-    explicit all-string header schema (quoted line breaks allowed); the crawl time is
-    parsed leniently and ``source_file`` is the file each record was read from. Other
+    CSV drops hold the ten record fields and ``crawled_at`` in any order, which each file's
+    header tells (quoted line breaks allowed); the crawl time is parsed leniently and
+    ``source_file`` is the object key of the file each record was read from. Other
     formats must already carry the raw columns.
     """
     if input_format == "csv":
         fields = CATALOGUE_FIELDS + ("crawled_at",)
-        records = read_csv_robust(spark, path, catalogue_string_schema(fields))
+        records = read_csv_by_header(spark, path, fields)
         return records.select(
             *CATALOGUE_FIELDS,
             F.col("crawled_at").try_cast("timestamp").alias("crawled_at"),
-            F.col("_metadata.file_path").alias("source_file"),
+            object_key(F.col("file_path")).alias("source_file"),
         )
     raw = spark.read.format(input_format).load(path)
     return raw.select(

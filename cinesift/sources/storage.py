@@ -1,14 +1,12 @@
 """Shared working folders and a keyed table kept as a log of change batches.
 
 Jobs that must survive lost executors or restarts cut their lineage by writing tables to
-the shared folder the cluster names in ``spark.checkpoint.dir``. Nothing here uses a
-machine-local folder unless Spark runs in local mode and no shared folder is configured.
+the shared folder the cluster names in ``spark.checkpoint.dir``, which must be set.
 """
 
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,19 +18,13 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for ``purpose`` under the session's ``spark.checkpoint.dir``.
 
     The folder is unique per call so that concurrent or repeated runs never overwrite one
-    another. On a cluster the setting is required; in local mode, when it is unset, a
-    temporary folder is used instead.
+    another.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a folder shared by all executors"
-            )
-        base = tempfile.mkdtemp(prefix="cinesift-")
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
     safe = re.sub(r"[^A-Za-z0-9_.-]", "_", purpose)
     return f"{base.rstrip('/')}/cinesift/{safe}-{uuid.uuid4().hex[:12]}"
 
@@ -65,84 +57,85 @@ class KeyedChangeLog:
     idempotent (for example "keep the best row" or "keep the largest running total"), so
     the table is ``reduce`` over everything ever appended, in any order or grouping.
 
-    * ``append(rows, batch_id)`` writes ``reduce(rows)`` to ``changes/batch_id=<id>``,
-      replacing that batch if it exists, so replaying a batch after a restart is a
-      no-op and a batch costs work proportional to its own rows, not to the table;
-    * ``compact()`` folds the newest snapshot and later batches into a new snapshot
-      ``snapshots/upto=<id>``, which bounds what readers have to reduce;
-    * ``read()`` reduces the newest snapshot with the batches appended after it.
+    * ``append(rows, batch_id, stream)`` writes ``reduce(rows)`` to a folder named for the
+      stream and its batch, replacing that batch if it exists, so replaying a batch after
+      a restart is a no-op and a batch costs work proportional to its own rows;
+    * ``compact()`` folds the newest snapshot and the batches it lacks into a new one,
+      which bounds what readers have to reduce;
+    * ``read()`` reduces the newest snapshot with the batches it doesn't hold.
 
-    Batch ids must grow: a snapshot ``upto=<id>`` already holds every batch up to ``id``,
-    so a replay may rewrite such a batch but new rows need a newer id. Nothing is
-    deleted: superseded batches and snapshots stay for readers still using them.
+    ``stream`` tells writers apart whose batch numbers each start at 0, such as streams
+    with checkpoints of their own. A snapshot records the last batch it holds of each.
+    Nothing is deleted: superseded batches and snapshots stay for readers still using them.
     """
 
-    _BATCH = re.compile(r"^batch_id=(\d+)$")
-    _SNAPSHOT = re.compile(r"^upto=(\d+)$")
+    _BATCH = re.compile(r"^stream=([^,]*),batch=(\d+)$")
+    _SNAPSHOT = re.compile(r"^snapshot=(\d+)$")
 
     def __init__(self, spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.reduce = reduce
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/changes/batch_id={batch_id:012d}"
-
-    def _snapshot_path(self, upto: int) -> str:
-        return f"{self.path}/snapshots/upto={upto:012d}"
-
-    def _committed(self, folder: str, pattern: re.Pattern, after: int | None = None) -> list[int]:
-        """Ids of complete folders (with ``_SUCCESS``), only those above ``after``.
-
-        The folder is listed once; the marker is checked only for the ids that matter,
-        so the metadata calls of a long-running log stay proportional to what is read.
-        """
-        ids = []
-        for name in list_dir_names(self.spark, f"{self.path}/{folder}"):
-            m = pattern.match(name)
-            if not m or (after is not None and int(m.group(1)) <= after):
-                continue
-            if path_exists(self.spark, f"{self.path}/{folder}/{name}/_SUCCESS"):
-                ids.append(int(m.group(1)))
-        return sorted(ids)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the reduced ``rows`` as batch ``batch_id`` (replacing an earlier attempt)."""
-        self.reduce(rows).write.mode("overwrite").parquet(self._batch_path(batch_id))
-
-    def _pending(self) -> tuple[int | None, list[int]]:
-        snapshots = self._committed("snapshots", self._SNAPSHOT)
-        upto = snapshots[-1] if snapshots else None
-        return upto, self._committed("changes", self._BATCH, after=upto)
-
-    def read(self) -> DataFrame | None:
-        """The current table, or None before the first append."""
-        upto, batches = self._pending()
+    def _complete(self, folder: str) -> bool:
+        return path_exists(self.spark, f"{self.path}/{folder}/_SUCCESS")
+
+    def batches(self) -> list[tuple[str, int]]:
+        """Stream and number of every complete batch."""
+        found = [self._BATCH.match(n) for n in list_dir_names(self.spark, f"{self.path}/changes")]
+        return [(m[1], int(m[2])) for m in found if m and self._complete(f"changes/{m[0]}")]
+
+    def append(self, rows: DataFrame, batch_id: int, stream: str = "") -> None:
+        """Write the reduced ``rows`` as a batch of ``stream`` (replacing an earlier attempt)."""
+        self.reduce(rows).write.mode("overwrite").parquet(
+            f"{self.path}/changes/stream={stream},batch={batch_id:012d}"
+        )
+
+    def _pending(self) -> tuple[int | None, dict[str, int], list[tuple[str, int]]]:
+        """The newest snapshot, the last batch it holds of each stream, and the batches it lacks."""
+        found = [self._SNAPSHOT.match(n) for n in list_dir_names(self.spark, f"{self.path}/held")]
+        # What a snapshot holds is written after its rows, and so marks it as complete.
+        snapshots = sorted((int(m[1]) for m in found if m and self._complete(f"held/{m[0]}")), reverse=True)
+        held: dict[str, int] = {}
+        if snapshots:
+            rows = self.spark.read.parquet(f"{self.path}/held/snapshot={snapshots[0]:012d}").collect()
+            held = {r["stream"]: r["last_batch"] for r in rows}
+        pending = [(s, b) for s, b in self.batches() if b > held.get(s, -1)]
+        return (snapshots[0] if snapshots else None), held, pending
+
+    def _combined(self, snapshot: int | None, pending: list[tuple[str, int]]) -> DataFrame | None:
         frames = []
-        if upto is not None:
-            frames.append(self.spark.read.parquet(self._snapshot_path(upto)))
-        if batches:
-            changes = self.spark.read.option("basePath", f"{self.path}/changes").parquet(
-                *[self._batch_path(b) for b in batches]
-            )
-            frames.append(changes.drop("batch_id"))
+        if snapshot is not None:
+            frames.append(self.spark.read.parquet(f"{self.path}/snapshots/snapshot={snapshot:012d}"))
+        if pending:
+            paths = [f"{self.path}/changes/stream={s},batch={b:012d}" for s, b in pending]
+            frames.append(self.spark.read.parquet(*paths))
         if not frames:
             return None
-        if not batches:
+        if not pending:
             # A snapshot is already one row per key.
             return frames[0]
-        combined = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
-        return self.reduce(combined)
+        return self.reduce(frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1]))
+
+    def read(self) -> DataFrame | None:
+        """The current table, or None before the first append."""
+        snapshot, _, pending = self._pending()
+        return self._combined(snapshot, pending)
 
     def compact(self) -> int | None:
-        """Fold everything appended so far into a new snapshot; returns its batch id."""
-        upto_before, batches = self._pending()
-        if not batches:
-            return upto_before
-        current = self.read()
-        upto = batches[-1]
-        current.write.mode("overwrite").parquet(self._snapshot_path(upto))
-        return upto
+        """Fold everything appended so far into a new snapshot; returns its number."""
+        snapshot, held, pending = self._pending()
+        if not pending:
+            return snapshot
+        number = 0 if snapshot is None else snapshot + 1
+        self._combined(snapshot, pending).write.mode("overwrite").parquet(
+            f"{self.path}/snapshots/snapshot={number:012d}"
+        )
+        for stream, batch in pending:
+            held[stream] = max(batch, held.get(stream, -1))
+        rows = self.spark.createDataFrame(list(held.items()), "stream string, last_batch long")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/held/snapshot={number:012d}")
+        return number
 
 
 @contextmanager

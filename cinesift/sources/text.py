@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files under ``path`` (any Hadoop URI) as a ``value`` column, one row per line.
 
-    Line breaks are removed and nothing is trimmed; blank lines are kept.
+    Lines end at a line feed, which is removed; nothing else is trimmed, so a carriage
+    return stays in its line. Blank lines are kept.
     """
-    return spark.read.option("wholetext", False).text(path)
+    return spark.read.option("lineSep", "\n").text(path)

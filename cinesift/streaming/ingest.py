@@ -1,7 +1,7 @@
 """Streaming ingest of catalogue drop files into the keyed latest-crawl catalogue.
 
 Each micro-batch holds the rows of one or more newly arrived drop files. The batch is
-split into rejects, written to ``<quarantine>/batch_id=<id>`` with their reason, and
+split into rejects, written to ``<quarantine>/stream=<id>/batch_id=<id>`` with their reason, and
 clean rows, reduced to one per film and appended to the keyed catalogue's change log
 (see ``cinesift.plans.arrivals`` and ``KeyedChangeLog``). A batch costs work in
 proportion to its own rows. Because the merge keeps the best row per film under a fixed
@@ -11,6 +11,8 @@ order, the final table is the same whatever the batching, and equals the batch j
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cinesift.plans.arrivals import keyed_catalogue_table, merge_drops, rejected_rows
+from cinesift.sources.listing import object_key
 from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS, catalogue_string_schema
 
 RAW_SCHEMA = T.StructType(
@@ -38,8 +41,8 @@ def drop_stream(
     """Raw catalogue rows of drop files as they arrive under ``source_path``.
 
     Parquet drops carry the raw columns. CSV drops hold the ten record fields and
-    ``crawled_at``; ``source_file`` is then the path of the file a row came from. Every
-    row also carries ``arrived_at``, the modification time of its file.
+    ``crawled_at`` in this order, and a header that says otherwise is an error;
+    ``source_file`` is then the object key of the file a row came from. Every row also carries ``arrived_at``, the modification time of its file.
     """
     reader = spark.readStream
     if max_files_per_trigger:
@@ -51,12 +54,13 @@ def drop_stream(
             .option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
+            .option("enforceSchema", False)
             .csv(source_path)
         )
         return rows.select(
             *CATALOGUE_FIELDS,
             F.col("crawled_at").try_cast("timestamp").alias("crawled_at"),
-            F.col("_metadata.file_path").alias("source_file"),
+            object_key(F.col("_metadata.file_path")).alias("source_file"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
         )
     rows = reader.schema(RAW_SCHEMA).format(input_format).load(source_path)
@@ -87,12 +91,14 @@ def start_catalogue_ingest(
     folded into a snapshot; the result does not depend on the batching.
     """
     table = keyed_catalogue_table(spark, table_path)
+    stream: Future[str] = Future()  # the id that the checkpoint keeps over restarts
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        own = stream.result()
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejected_rows(rows).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-            merge_drops(table, rows, listing, batch_id)
+            rejected_rows(rows).write.mode("overwrite").parquet(f"{quarantine_path}/stream={own}/batch_id={batch_id}")
+            merge_drops(table, rows, listing, batch_id, own)
         finally:
             rows.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
@@ -107,7 +113,9 @@ def start_catalogue_ingest(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    query = writer.start()
+    stream.set_result(query.id)
+    return query
 
 
 def read_keyed_catalogue(spark: SparkSession, table_path: str) -> DataFrame | None:

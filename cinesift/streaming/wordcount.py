@@ -7,6 +7,8 @@ to a change log whose readers keep, per word, the largest (newest) total.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +39,9 @@ def start_word_count_stream(
     """Count words of text files arriving under ``source_path`` into ``table_path``.
 
     ``max_files_per_trigger`` unset takes every file that has arrived in each batch;
-    the totals do not depend on the batching.
+    the totals do not depend on the batching. A table belongs to the checkpoint that
+    started it: under a new checkpoint the totals would start again from zero, so the
+    first batch of one is refused.
     """
     reader = spark.readStream
     if max_files_per_trigger:
@@ -48,10 +52,14 @@ def start_word_count_stream(
         .agg(F.count(F.lit(1)).alias("count"))
     )
     table = word_count_table(spark, table_path)
+    stream: Future[str] = Future()  # the id that the checkpoint keeps over restarts
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Always written, also when replayed: evaluating the batch commits the state store.
-        table.append(batch, batch_id)
+        own = stream.result()
+        if any(other != own for other, _ in table.batches()):
+            raise ValueError(f"{table_path} holds the word counts of another checkpoint")
+        table.append(batch, batch_id, own)
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact()
 
@@ -64,7 +72,9 @@ def start_word_count_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    query = writer.start()
+    stream.set_result(query.id)
+    return query
 
 
 def read_word_counts(spark: SparkSession, table_path: str) -> DataFrame | None:
