@@ -25,6 +25,12 @@ BLOCK_BYTES = 32 << 20
 BACKOFF = 0.4
 
 
+@F.pandas_udf("long")
+def word_count(texts: pd.Series) -> pd.Series:
+    """The number of words of each text, cut as for the n-grams."""
+    return texts.map(lambda t: len((t or "").split())).astype("int64")
+
+
 def packed(values: np.ndarray) -> bytes:
     """Numbers as bytes, those of equal weight side by side, where shuffles compress them well."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
@@ -95,8 +101,7 @@ def score_documents(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BY
     empty result.
     """
     docs = docs.select("doc_id", "text")
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
-    size = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.sum(words).alias("words")).first()
+    size = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.sum(word_count("text")).alias("words")).first()
     blocks = math.ceil((size["bytes"] or 0) / block_bytes) or 1
     corpus_words = size["words"] or 0
     bounds = (np.arange(1, blocks, dtype=np.float64) * (2.0**64 / blocks)).astype(np.uint64)

@@ -26,7 +26,7 @@ from cinesift.sources.tables import read_table
 #: How many texts further down its bucket each text is compared with.
 NEXT = 3
 #: Larger buckets are lined up in several queues of about this length.
-QUEUE = 1000
+QUEUE = 250
 
 
 def band_plan(similarity: float, recall: float, max_bands: int = 24) -> tuple[int, int]:

@@ -22,6 +22,7 @@ from functools import cached_property
 from typing import Literal
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -285,7 +286,7 @@ def decode_pieces(ids: Column, pieces: Pieces) -> Column:
     """The texts of a column of ids."""
 
     @F.pandas_udf("string")
-    def decode(batches: Iterator) -> Iterator:
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield batch.map(lambda x: None if x is None else pieces.decode(x))
 
