@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinesift.llm.ngrams import WordHashes, ngrams_from
 from cinesift.sources.tables import read_table
@@ -25,7 +26,7 @@ BLOCK_BYTES = 32 << 20
 BACKOFF = 0.4
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def word_count(texts: pd.Series) -> pd.Series:
     """The number of words of each text, cut as for the n-grams."""
     return texts.map(lambda t: len((t or "").split())).astype("int64")
