@@ -5,9 +5,10 @@ first; the rest is filled by Efraimidis-Spirakis sampling: a document with quali
 ``w`` and uniform number ``u`` gets the exponential key ``-ln(u) / w``, and the documents
 with the smallest keys are taken until the budget is reached.
 
-The order within a source is found without sorting it in one task. Keys are cut into
-65,536 ranges; the words of each range are summed first, then each range is ordered on its
-own and starts from the words of the ranges before it.
+The order within a source is found without sorting it in one task. Keys are cut into 256
+blocks of 256 ranges. The words of each range and block are summed first; then each range is
+ordered on its own and starts from the words of the blocks and ranges before it. So a source
+that holds most of the corpus puts no more than 256 of these sums into one task.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from cinesift.sources.tables import read_table
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE = 1.5
 MAX_PASSES = 2
-KEY_RANGES = 65_536
+KEY_BLOCKS = 256
+KEY_RANGES = KEY_BLOCKS * 256
 
 
 def word_count(text: Column) -> Column:
@@ -69,6 +71,24 @@ def source_targets(
     )
 
 
+def range_starts(ranges: DataFrame) -> DataFrame:
+    """``(source_key, key_range, range_start)``: the words of the source before each of its ranges."""
+
+    def before(size: str, order: str, *group: str) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(size).over(earlier), F.lit(0))
+
+    blocked = ranges.withColumn("block", F.floor(F.col("key_range") * KEY_BLOCKS / KEY_RANGES))
+    blocks = blocked.groupBy("source_key", "block").agg(F.sum("range_size").alias("block_size"))
+    blocks = blocks.select("source_key", "block", before("block_size", "block", "source_key").alias("block_start"))
+    within = before("range_size", "key_range", "source_key", "block")
+    return (
+        blocked.withColumn("within_block", within)
+        .join(blocks, ["source_key", "block"])
+        .select("source_key", "key_range", (F.col("block_start") + F.col("within_block")).alias("range_start"))
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     quality: Column | None = None,
@@ -113,12 +133,7 @@ def mix_sources(
     targets = source_targets(sizes.select("source", "source_size"), weights, mix_share, max_passes).withColumn(
         "source_key", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     )
-    earlier = Window.partitionBy("source_key").orderBy("key_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        ranges.withColumn("range_start", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
-        .select("source_key", "key_range", "range_start")
-        .join(targets.select("source_key", "source_size", "target"), "source_key")
-    )
+    starts = range_starts(ranges).join(targets.select("source_key", "source_size", "target"), "source_key")
     within = (
         Window.partitionBy("source_key", "key_range")
         .orderBy("key", "doc_id")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cinesift.llm.mixing import mix_sources, source_targets
+from cinesift.llm.mixing import KEY_RANGES, mix_sources, range_starts, source_targets
 from tests.llm.helpers import ODD_TEXTS, docs_table
 
 
@@ -27,6 +27,14 @@ def test_targets_match_model(spark):
     assert {r["source"]: r["target"] for r in rows} == pytest.approx(targets_model(sizes))
 
 
+def test_ranges_start_after_all_earlier_ones(spark):
+    places = [0, 1, 255, 256, 257, 5_000, KEY_RANGES - 1]
+    rows = [(source, place, place % 7 + 1) for source in ("=a", "") for place in places]
+    starts = range_starts(spark.createDataFrame(rows, "source_key string, key_range int, range_size long")).collect()
+    expected = {(s, p): sum(n for t, q, n in rows if t == s and q < p) for s, p, _ in rows}
+    assert {(r["source_key"], r["key_range"]): r["range_start"] for r in starts} == expected and len(starts) == len(rows)
+
+
 def test_takes_whole_documents_near_the_target(spark):
     texts = [*ODD_TEXTS, *[f"word{i} " * (1 + i % 9) for i in range(400)]]
     docs = docs_table(spark, texts)
