@@ -2,7 +2,7 @@
 
 Jobs:
     clean INPUT OUTPUT [--format csv|parquet]   cleaning job (table plus side tables)
-    report TABLES_DIR [--director-table PATH]   every catalogue report, printed
+    report TABLES_DIR OUTPUT [--director-table PATH]   every catalogue report as a table, begun in print
     wordcount PATH [--top K] [--output PATH]    most frequent words of text files
     smoke BUCKET_PATH                           session check: local sum and first files
     benchmark PATH [--format csv|parquet]       timed mean score per year
@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     clean.add_argument("--format", default="csv")
     report = jobs.add_parser("report")
     report.add_argument("tables_dir")
+    report.add_argument("output", help="new folder for the reports, a table each")
     report.add_argument("--director-table", default=None, help="also write the full director table here")
     wordcount = jobs.add_parser("wordcount")
     wordcount.add_argument("path")
@@ -64,10 +65,9 @@ def main(argv: list[str] | None = None) -> None:
         from cinesift.sources.tables import read_raw_catalogue
 
         raw = read_raw_catalogue(spark, args.tables_dir)
-        for name, rows in run_report(raw).items():
-            print(f"\n== {name}")
-            for row in rows:
-                print(row)
+        for name, path in run_report(raw, args.output).items():
+            print(f"\n== {name}: the first rows of {path}")
+            spark.read.parquet(path).show(truncate=False)
         if args.director_table:
             from cinesift.plans.analyses import director_stats, write_director_table
             from cinesift.plans.catalogue import clean_movies, valid_movies

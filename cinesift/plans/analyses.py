@@ -360,8 +360,8 @@ def director_stats(valid: DataFrame) -> DataFrame:
 
 
 def write_director_table(directors: DataFrame, path: str) -> None:
-    """Write the director table as Parquet, replacing an earlier run's output."""
-    directors.write.mode("overwrite").parquet(path)
+    """Write the director table as Parquet to a new folder."""
+    directors.write.parquet(path)
 
 
 # ---------------------------------------------------------------- entry points by folder

@@ -149,8 +149,14 @@ def latest_per_film(rows: DataFrame) -> DataFrame:
 
 
 def latest_catalogue(records: DataFrame, listing: DataFrame) -> DataFrame:
-    """The keyed catalogue: one clean row per film, its most recently crawled one."""
-    return latest_per_film(with_arrival(clean_rows(records), listing)).select(*RAW_COLUMNS)
+    """The keyed catalogue: one clean row per film, its most recently crawled one.
+
+    Only the rows of each film's latest crawl time are joined to the listing, to choose among
+    them; Spark drops most others before the shuffle.
+    """
+    by_crawl = Window.partitionBy("movie_id").orderBy(F.col("crawled_at").desc_nulls_last())
+    newest = clean_rows(records).withColumn("crawl_rank", F.rank().over(by_crawl)).where("crawl_rank = 1")
+    return latest_per_film(with_arrival(newest, listing)).select(*RAW_COLUMNS)
 
 
 def keyed_catalogue_table(spark: SparkSession, path: str) -> KeyedChangeLog:

@@ -2,19 +2,19 @@
 
 ``run_cleaning_job`` reads raw catalogue drops, cleans them and writes the cleaned
 catalogue as a table, with the stage audit and the null profile as side tables. When the
-input is CSV it is parsed once into a staged Parquet copy in the job's work folder
-(under ``spark.checkpoint.dir``); every later step reads that copy, pruned to the
-columns it needs, and the staged table also cuts the lineage, so a lost executor
-re-reads Parquet instead of re-parsing CSV.
+input is CSV it is parsed once into a Parquet copy under ``spark.checkpoint.dir``, which
+is removed at the end; every later step reads that copy, pruned to the columns it needs,
+and it also cuts the lineage, so a lost executor re-reads Parquet instead of re-parsing CSV.
 
-``run_report`` writes the cleaned films once and evaluates every report over them.
+``run_report`` writes the cleaned films once, and every report over them as a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import astuple, dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ from cinesift.plans.catalogue import (
 )
 from cinesift.sources.csv import read_csv_by_header
 from cinesift.sources.listing import object_key
-from cinesift.sources.storage import materialized, shared_dir
+from cinesift.sources.storage import materialized, path_exists, shared_dir
 from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS
 
 
@@ -74,48 +74,46 @@ def run_cleaning_job(
     input_path: str,
     output_path: str,
     input_format: str = "csv",
-    work_dir: str | None = None,
     partition_by: Sequence[str] = (),
 ) -> CleaningOutputs:
     """Clean the drops under ``input_path`` and write the catalogue to ``output_path``.
 
     Side tables go next to it: ``<output>_audit`` (rows per cleaning stage),
     ``<output>_null_profile`` (missing values before filling) and ``<output>_rejects``
-    (dropped rows with their reason). Every output is replaced on a re-run, and the
-    catalogue views are registered for SQL afterwards. ``partition_by`` (for example
-    ``("decade",)``) writes the catalogue in partition folders, so readers that filter on
-    those columns skip the rest; each writing task then writes one file per partition
-    value it holds.
+    (dropped rows with their reason). The job replaces nothing: if one of these folders
+    exists, it raises ``FileExistsError`` before it reads any input. The catalogue views are
+    registered for SQL afterwards. ``partition_by`` (for example ``("decade",)``) writes the
+    catalogue in partition folders, so readers that filter on those columns skip the rest;
+    each writing task then writes one file per partition value it holds.
     """
+    base = output_path.rstrip("/")
+    outputs = CleaningOutputs(output_path, f"{base}_audit", f"{base}_null_profile", f"{base}_rejects")
+    for path in astuple(outputs):
+        if path_exists(spark, path):
+            raise FileExistsError(path)
+
     raw = read_catalogue_drops(spark, input_path, input_format)
-    if input_format == "csv":
-        staged = f"{work_dir or shared_dir(spark, 'cleaning-job')}/staged"
-        raw.write.mode("overwrite").parquet(staged)
-        raw = spark.read.parquet(staged).select(*RAW_COLUMNS)
-
-    outputs = CleaningOutputs(
-        cleaned_path=output_path,
-        audit_path=f"{output_path.rstrip('/')}_audit",
-        profile_path=f"{output_path.rstrip('/')}_null_profile",
-        rejects_path=f"{output_path.rstrip('/')}_rejects",
-    )
-    # The imputation year is computed once and shared; the audit and the null profile
-    # come from one aggregate, cached as its single row and shaped twice.
+    with materialized(raw, "cleaning-job") if input_format == "csv" else nullcontext(raw) as rows:
+        write_cleaned(rows.select(*RAW_COLUMNS), outputs, partition_by)
+    register_views(spark, spark.read.parquet(outputs.cleaned_path))
+    return outputs
+
+
+def write_cleaned(raw: DataFrame, outputs: CleaningOutputs, partition_by: Sequence[str] = ()) -> None:
+    """Write the cleaned catalogue of ``raw`` and its side tables.
+
+    The imputation year is computed once and shared; the audit and the null profile come
+    from one aggregate, cached as its single row and shaped twice.
+    """
     median = median_year_value(raw)
     stats = cleaning_stats(raw, median).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        null_counts(stats).coalesce(1).write.mode("overwrite").parquet(outputs.profile_path)
-        stage_counts(stats).coalesce(1).write.mode("overwrite").parquet(outputs.audit_path)
+        null_counts(stats).coalesce(1).write.parquet(outputs.profile_path)
+        stage_counts(stats).coalesce(1).write.parquet(outputs.audit_path)
     finally:
         stats.unpersist()
-    quarantine_rejects(raw, median).write.mode("overwrite").parquet(outputs.rejects_path)
-    cleaned = clean_movies(raw, median_year=median).write.mode("overwrite")
-    if partition_by:
-        cleaned = cleaned.partitionBy(*partition_by)
-    cleaned.parquet(outputs.cleaned_path)
-
-    register_views(spark, spark.read.parquet(outputs.cleaned_path))
-    return outputs
+    quarantine_rejects(raw, median).write.parquet(outputs.rejects_path)
+    clean_movies(raw, median_year=median).write.parquet(outputs.cleaned_path, partitionBy=list(partition_by) or None)
 
 
 def catalogue_cleaning_job_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,16 +155,23 @@ TOP_RATED_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def run_report(raw: DataFrame, concurrency: int = 4) -> dict[str, list]:
-    """Evaluate every catalogue report, cleaning once.
+def run_report(raw: DataFrame, output_path: str, concurrency: int = 4) -> dict[str, str]:
+    """Write every catalogue report as a table under ``output_path``, cleaning once.
 
-    The cleaned films are a small fraction of the raw rows and every report reads them,
-    so they are written once as a Parquet table in the shared folder (which also cuts the
-    lineage) and every report scans only the columns it needs; the top-rated hundred,
-    read by three reports, are written the same way. The reports are independent Spark
-    jobs, submitted from ``concurrency`` threads so that small ones share the cluster
-    instead of queueing behind each other.
+    Returns the folder of each report; some have a row for every country or genre text, so
+    none is collected. The cleaned films are a small fraction of the raw rows and every
+    report reads them, so they are written once as a Parquet table in the shared folder
+    (which also cuts the lineage) and every report scans only the columns it needs; the
+    top-rated hundred, read by three reports, are written the same way. The reports are
+    independent Spark jobs, submitted from ``concurrency`` threads so that small ones share
+    the cluster instead of queueing behind each other. The folders must be new.
     """
+
+    def write(name: str, report: DataFrame) -> str:
+        path = f"{output_path.rstrip('/')}/{name}"
+        report.write.parquet(path)
+        return path
+
     with materialized(clean_movies(raw), "report-movies") as movies:
         valid = valid_movies(movies)
         with materialized(analyses.top_rated(valid), "report-top-rated") as high:
@@ -174,5 +179,5 @@ def run_report(raw: DataFrame, concurrency: int = 4) -> dict[str, list]:
             work += [(name, fn, valid) for name, fn in VALID_REPORTS.items()]
             work += [(name, fn, high) for name, fn in TOP_RATED_REPORTS.items()]
             with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-                futures = {name: pool.submit(lambda f=fn, d=df: f(d).collect()) for name, fn, df in work}
+                futures = {name: pool.submit(lambda n=name, f=fn, d=df: write(n, f(d))) for name, fn, df in work}
                 return {name: future.result() for name, future in futures.items()}

@@ -37,8 +37,8 @@ def word_count_job(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
 
 
 def write_word_frequencies(frequencies: DataFrame, path: str) -> None:
-    """Write the word-frequency table as Parquet, replacing an earlier run's output."""
-    frequencies.write.mode("overwrite").parquet(path)
+    """Write the word-frequency table as Parquet to a new folder."""
+    frequencies.write.parquet(path)
 
 
 def word_count_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,6 @@
 
 Both jobs write through ``foreachBatch`` into keyed change logs, one folder per
 micro-batch id, and keep their progress in a checkpoint folder. After a restart, Spark
-replays the one batch that was not committed with the same files and state; the sink
-overwrites that batch's folder with the same rows, so every input takes effect once.
+replays the one batch that was not committed with the same files and state. The sinks
+take a batch stored twice as one, so every input takes effect once.
 """

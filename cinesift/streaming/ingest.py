@@ -1,16 +1,19 @@
 """Streaming ingest of catalogue drop files into the keyed latest-crawl catalogue.
 
 Each micro-batch holds the rows of one or more newly arrived drop files. The batch is
-split into rejects, written to ``<quarantine>/stream=<id>/batch_id=<id>`` with their reason, and
+split into rejects, written to
+``<quarantine>/stream=<id>/batch_id=<id>/attempt=<id>`` with their reason, and
 clean rows, reduced to one per film and appended to the keyed catalogue's change log
 (see ``cinesift.plans.arrivals`` and ``KeyedChangeLog``). A batch costs work in
 proportion to its own rows. Because the merge keeps the best row per film under a fixed
 order, the final table is the same whatever the batching, and equals the batch job
-``latest_catalogue``. A replayed batch overwrites its own folders with the same rows.
+``latest_catalogue``. Rejects of a replayed batch that are already stored are not written
+again; what an interrupted write left stays beside them, without a ``_SUCCESS`` file.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import Future
 
 from pyspark import StorageLevel
@@ -21,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinesift.plans.arrivals import keyed_catalogue_table, merge_drops, rejected_rows
 from cinesift.sources.listing import object_key
+from cinesift.sources.storage import list_dir_names, path_exists
 from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS, catalogue_string_schema
 
 RAW_SCHEMA = T.StructType(
@@ -97,7 +101,9 @@ def start_catalogue_ingest(
         own = stream.result()
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejected_rows(rows).write.mode("overwrite").parquet(f"{quarantine_path}/stream={own}/batch_id={batch_id}")
+            folder = f"{quarantine_path}/stream={own}/batch_id={batch_id}"
+            if not any(path_exists(spark, f"{folder}/{a}/_SUCCESS") for a in list_dir_names(spark, folder)):
+                rejected_rows(rows).write.parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
             merge_drops(table, rows, listing, batch_id, own)
         finally:
             rows.unpersist()

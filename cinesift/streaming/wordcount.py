@@ -57,7 +57,7 @@ def start_word_count_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Always written, also when replayed: evaluating the batch commits the state store.
         own = stream.result()
-        if any(other != own for other, _ in table.batches()):
+        if any(other != own for other, _, _ in table.batches()):
             raise ValueError(f"{table_path} holds the word counts of another checkpoint")
         table.append(batch, batch_id, own)
         if compact_every and (batch_id + 1) % compact_every == 0:

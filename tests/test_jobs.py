@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from cinesift.plans import benchmark, catalogue
-from cinesift.plans.jobs import run_cleaning_job
+from cinesift.plans import analyses, benchmark, catalogue
+from cinesift.plans.jobs import run_cleaning_job, run_report
 from cinesift.sources.csv import write_csv
 from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS
 
@@ -43,7 +44,7 @@ def test_cleaning_job_on_csv_drops_equals_clean_movies(spark, tmp_path):
     drops = str(tmp_path / "drops")
     write_csv(raw.select(*CATALOGUE_FIELDS, F.date_format("crawled_at", "yyyy-MM-dd HH:mm:ss").alias("crawled_at")), drops)
     out = str(tmp_path / "tables" / "movies")
-    outputs = run_cleaning_job(spark, drops, out, input_format="csv", work_dir=str(tmp_path / "work"))
+    outputs = run_cleaning_job(spark, drops, out, input_format="csv")
 
     compare = [c for c in RAW_COLUMNS if c != "source_file"]
     # CSV turns empty strings into NULL; none of the made-up rows has an empty field.
@@ -62,10 +63,13 @@ def test_cleaning_job_on_csv_drops_equals_clean_movies(spark, tmp_path):
     )
     assert spark.sql("SELECT count(*) FROM movies").first()[0] == written.count()
 
-    # Running again on the same input replaces the outputs with the same rows.
+    # Running again never touches existing outputs, and gives the same rows elsewhere.
     before = sorted(map(tuple, written.select(*compare).collect()))
-    run_cleaning_job(spark, drops, out, input_format="csv", work_dir=str(tmp_path / "work2"))
-    assert sorted(map(tuple, spark.read.parquet(out).select(*compare).collect())) == before
+    with pytest.raises(FileExistsError):
+        run_cleaning_job(spark, drops, out, input_format="csv")
+    run_cleaning_job(spark, drops, f"{out}2", input_format="csv")
+    for path in (out, f"{out}2"):
+        assert sorted(map(tuple, spark.read.parquet(path).select(*compare).collect())) == before
 
 
 def test_timed_benchmark_reads_plain_csv(spark, tmp_path):
@@ -105,6 +109,16 @@ def test_command_line_jobs(spark, tmp_path, capsys):
     assert '"valid_count"' in out
 
 
+def test_reports_are_written_as_tables(spark, tmp_path):
+    raw = spark.createDataFrame(made_up_rows(), SCHEMA)
+    paths = run_report(raw, str(tmp_path / "reports"))
+    movies = catalogue.clean_movies(raw)
+    assert len(paths) == 21
+    for name, report in [("top_genres", analyses.top_genres), ("decade_avg_rating", analyses.decade_avg_rating)]:
+        written = spark.read.parquet(paths[name]).collect()
+        assert written and sorted(map(str, written)) == sorted(map(str, report(movies).collect()))
+
+
 def test_cleaning_job_can_partition_the_catalogue(spark, tmp_path):
     raw = spark.createDataFrame(made_up_rows(), SCHEMA)
     source = str(tmp_path / "raw")

@@ -225,7 +225,7 @@ def test_cli_report_runs(spark, capsys, tmp_path):
 
     from cinesift.__main__ import main
 
-    main(["report", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--director-table", str(tmp_path / "d")])
+    main(["report", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path / "r"), "--director-table", str(tmp_path / "d")])
     out = capsys.readouterr().out
     assert "== genre_stats" in out and "== top_rated_decades" in out
     assert spark.read.parquet(str(tmp_path / "d")).columns == ["director", "movie_count", "avg_rating", "rating_stddev"]
