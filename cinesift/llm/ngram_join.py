@@ -5,7 +5,8 @@ bucket. Bands and rows follow from the similarity sought and the recall wanted.
 are reduced to one before that. Within a bucket every text is compared with the bucket's
 smallest one and with the next few in line, never with all others, so a bucket that holds a
 third of the corpus costs a few comparisons a text; buckets of up to ``NEXT + 1`` texts are
-compared completely. Every candidate pair is verified on the full n-gram sets.
+compared completely. Larger buckets whose texts the links found so far leave in several
+classes are divided into finer ones, where texts of different classes are compared. Every candidate pair is verified on the full n-gram sets.
 """
 
 from __future__ import annotations
@@ -90,16 +91,47 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, text_key binary, buckets array<long>")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)``, ``a < b``, from texts ``(id, buckets)`` that share a bucket."""
-    members = staged(texts.select("id", F.explode("buckets").alias("bucket")), "ngram-join-members")
-    buckets = members.groupBy("bucket").agg(F.min("id").alias("lowest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+def lined_up(members: DataFrame, purpose: str) -> DataFrame:
+    """``members`` ``(id, class_id, bucket)`` of the buckets that hold several classes, with their places in line."""
+    buckets = (
+        members.groupBy("bucket")
+        .agg(
+            F.min(F.struct("id", "class_id")).alias("lowest"),
+            F.min("class_id").alias("low"),
+            F.max("class_id").alias("high"),
+            F.count(F.lit(1)).alias("n"),
+        )
+        .where("low <> high")
+        .drop("low", "high")
+    )
     queue = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / QUEUE))
-    shared = staged(members.join(buckets, "bucket").withColumn("queue", queue), "ngram-join-shared")
-    line = Window.partitionBy("bucket", "queue").orderBy("id")
-    others = F.array("lowest", *[F.lead("id", i).over(line) for i in range(1, NEXT + 1)])
-    pairs = shared.select("id", others.alias("others")).select("id", F.explode("others").alias("other"))
-    return pairs.where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return staged(members.join(buckets, "bucket").withColumn("queue", queue), purpose)
+
+
+def candidate_pairs(line: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)``, ``a < b``, of different classes that ``lined_up`` puts near each other."""
+    order = Window.partitionBy("bucket", "queue").orderBy("id")
+    me = F.struct("id", "class_id")
+    others = F.array("lowest", *[F.lead(me, i).over(order) for i in range(1, NEXT + 1)])
+    pairs = line.select("id", "class_id", others.alias("others")).select("id", "class_id", F.explode("others").alias("other"))
+    pairs = pairs.where("class_id <> other.class_id")
+    return pairs.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
+
+
+def crowded_members(line: DataFrame, texts: DataFrame, classes: DataFrame, bands: int) -> DataFrame:
+    """Texts of buckets too large to compare completely that still hold several classes, in finer buckets.
+
+    A finer bucket holds the texts that agree on two bands up to three apart. Near-equal texts
+    agree on about a third of all bands or more, so they nearly always share one, while texts
+    that only share a template seldom do.
+    """
+    crowded = line.where(F.col("n") > NEXT + 1).select("id", "bucket").join(classes, "id", "left")
+    crowded = crowded.withColumn("class_id", F.coalesce("component", "id"))
+    mixed_buckets = crowded.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    unsettled = crowded.join(mixed_buckets.where("low <> high"), "bucket").select("id", "class_id").distinct()
+    bucket = [F.get("buckets", F.lit(i)) for i in range(bands)]
+    finer = [F.xxhash64(F.lit(i), F.lit(j), bucket[i], bucket[j % bands]) for i in range(bands) for j in range(i + 1, i + 4)]
+    return texts.select("id", "buckets").join(unsettled, "id").select("id", "class_id", F.explode(F.array(*finer)).alias("bucket"))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, n: int, similarity: float) -> DataFrame:
@@ -146,10 +178,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
         ),
         "ngram-join-texts",
     )
-    pairs = staged(candidate_pairs(texts), "ngram-join-pairs")
+    members = staged(texts.select("id", F.explode("buckets").alias("bucket")), "ngram-join-members")
+    line = lined_up(members.select("id", F.col("id").alias("class_id"), "bucket"), "ngram-join-line")
+    pairs = staged(candidate_pairs(line), "ngram-join-pairs")
     links = staged(verified(pairs, docs, n, similarity), "ngram-join-links")
+    components = staged(connected_components(links), "ngram-join-components")
+
+    crowded = staged(crowded_members(line, texts, components, bands), "ngram-join-crowded")
+    pairs = staged(candidate_pairs(lined_up(crowded, "ngram-join-finer-line")), "ngram-join-finer-pairs")
+    if not pairs.isEmpty():
+        links = staged(links.union(verified(pairs, docs, n, similarity)), "ngram-join-all-links")
+        components = connected_components(links)
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
-    classes = staged(connected_components(links).join(degrees, "id"), "ngram-join-classes")
+    classes = staged(components.join(degrees, "id"), "ngram-join-classes")
     classed = staged(
         texts.join(classes, "id", "left").select(
             "text_key", "copies", F.coalesce("component", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")

@@ -43,6 +43,19 @@ def test_classes_match_brute_force(spark):
     assert [r["kept"] for r in rows] == [r["class_id"] == r["doc_id"] for r in rows]
 
 
+def test_finds_pairs_among_texts_of_one_template(spark):
+    rng = random.Random(5)
+    template, texts = sentence(rng, 200).split(), []
+    for _ in range(70):
+        start = rng.randrange(150)
+        own = template[:start] + sentence(rng, 30).split() + template[start + 30 :]
+        place = rng.randrange(200)
+        texts += [" ".join(own), " ".join(own[:place] + ["changed", "here"] + own[place + 2 :])]
+    rng.shuffle(texts)
+    rows = near_duplicates(docs_table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["class_id"] for r in rows] == expected_classes(texts)
+
+
 def test_empty_table(spark):
     assert near_duplicates(docs_table(spark, [])).collect() == []
 
