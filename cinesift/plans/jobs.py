@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from dataclasses import astuple, dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from cinesift.plans.catalogue import (
 from cinesift.sources.csv import read_csv_by_header
 from cinesift.sources.listing import object_key
 from cinesift.sources.storage import materialized, path_exists, shared_dir
-from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS
+from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS, read_raw_catalogue
 
 
 @dataclass
@@ -153,6 +154,22 @@ TOP_RATED_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "top_rated_countries": analyses.top_rated_countries,
     "top_rated_decades": analyses.top_rated_decades,
 }
+# Reports over the statistics of the cleaning stages.
+CLEANING_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "null_profile": null_counts,
+    "cleaning_audit": stage_counts,
+}
+
+# Every column of any report, for the reports as one table.
+REPORT_COLUMNS = """
+    column_name string, null_count bigint, null_ratio double, stage string, rows_before bigint, rows_after bigint,
+    removed bigint, count bigint, mean double, stddev double, min double, max double, valid_count bigint,
+    scored_count bigint, filtered_pct double, decade int, avg_score double, rating_level string, movie_count bigint,
+    genre string, percentage double, movie_id string, title string, year int, rating_score double, rating_count int,
+    genres string, countries string, genres_array array<string>, country string, total_movies bigint,
+    avg_rating double, total_ratings bigint, category string, avg_rating_count double, median_rating double,
+    genre_pair string, pair_count bigint, film_type string, director string, rating_stddev double
+"""
 
 
 def run_report(raw: DataFrame, output_path: str, concurrency: int = 4) -> dict[str, str]:
@@ -172,12 +189,36 @@ def run_report(raw: DataFrame, output_path: str, concurrency: int = 4) -> dict[s
         report.write.parquet(path)
         return path
 
-    with materialized(clean_movies(raw), "report-movies") as movies:
+    median = median_year_value(raw)
+    with materialized(clean_movies(raw, median_year=median), "report-movies") as movies:
         valid = valid_movies(movies)
-        with materialized(analyses.top_rated(valid), "report-top-rated") as high:
-            work = [(name, fn, movies) for name, fn in MOVIE_REPORTS.items()]
+        with (
+            materialized(analyses.top_rated(valid), "report-top-rated") as high,
+            materialized(cleaning_stats(raw, median), "report-cleaning") as stats,
+        ):
+            work = [(name, fn, stats) for name, fn in CLEANING_REPORTS.items()]
+            work += [(name, fn, movies) for name, fn in MOVIE_REPORTS.items()]
             work += [(name, fn, valid) for name, fn in VALID_REPORTS.items()]
             work += [(name, fn, high) for name, fn in TOP_RATED_REPORTS.items()]
             with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
                 futures = {name: pool.submit(lambda n=name, f=fn, d=df: write(n, f(d))) for name, fn, df in work}
                 return {name: future.result() for name, future in futures.items()}
+
+
+def catalogue_report(raw: DataFrame) -> DataFrame:
+    """All reports as one table: ``report`` names the report of a row, whose other columns are NULL."""
+    spark = raw.sparkSession
+    columns = [c.strip().split(" ") for c in REPORT_COLUMNS.split(",")]
+
+    def widened(name: str, path: str) -> DataFrame:
+        rows = spark.read.parquet(path)
+        values = [(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns]
+        return rows.select(F.lit(name).alias("report"), *values)
+
+    paths = run_report(raw, shared_dir(spark, "catalogue-report"))
+    return reduce(DataFrame.unionAll, [widened(name, path) for name, path in paths.items()])
+
+
+def catalogue_report_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report over ``movie_records`` in ``data_dir``."""
+    return catalogue_report(read_raw_catalogue(spark, data_dir))

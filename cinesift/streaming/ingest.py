@@ -71,6 +71,12 @@ def drop_stream(
     return rows.select(*RAW_COLUMNS, F.col("_metadata.file_modification_time").alias("arrived_at"))
 
 
+def complete_attempts(spark: SparkSession, batch_folder: str) -> list[str]:
+    """Folders below ``batch_folder`` whose write ended."""
+    attempts = [f"{batch_folder}/{name}" for name in list_dir_names(spark, batch_folder)]
+    return [a for a in attempts if path_exists(spark, f"{a}/_SUCCESS")]
+
+
 def start_catalogue_ingest(
     spark: SparkSession,
     source_path: str,
@@ -102,7 +108,7 @@ def start_catalogue_ingest(
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             folder = f"{quarantine_path}/stream={own}/batch_id={batch_id}"
-            if not any(path_exists(spark, f"{folder}/{a}/_SUCCESS") for a in list_dir_names(spark, folder)):
+            if not complete_attempts(spark, folder):
                 rejected_rows(rows).write.parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
             merge_drops(table, rows, listing, batch_id, own)
         finally:
@@ -128,3 +134,12 @@ def read_keyed_catalogue(spark: SparkSession, table_path: str) -> DataFrame | No
     """The current keyed catalogue (raw columns), or None before the first merge."""
     current = keyed_catalogue_table(spark, table_path).read()
     return None if current is None else current.select(*RAW_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Every row the ingest rejected, once: ``movie_id, source_file, crawled_at, reason``."""
+    streams = [f"{quarantine_path}/{s}" for s in list_dir_names(spark, quarantine_path)]
+    batches = [f"{s}/{b}" for s in streams for b in list_dir_names(spark, s)]
+    written = [attempts[0] for b in batches if (attempts := complete_attempts(spark, b))]
+    schema = "movie_id string, source_file string, crawled_at timestamp, reason string"
+    return spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)

@@ -14,8 +14,8 @@ from cinesift.llm.line_dedup import dedup_lines
 from cinesift.llm.mixing import mix_sources
 from cinesift.llm.ngram_join import near_duplicates
 from cinesift.llm.sentence_pieces import default_model_file, encode_pieces, load_pieces
-from cinesift.llm.staging import staged
 from cinesift.llm.toxicity import fit_from_labels, score_toxicity
+from cinesift.sources.storage import staged
 from cinesift.sources.tables import read_table
 
 

@@ -7,10 +7,12 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from cinesift.plans import analyses, benchmark, catalogue
+from cinesift.plans import analyses, benchmark, catalogue, jobs
 from cinesift.plans.jobs import run_cleaning_job, run_report
 from cinesift.sources.csv import write_csv
 from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS
+from tests.support import assert_same_rows, data_dir, duck, spark_rows
+from tests.test_reference_sql import CASES
 
 T0 = datetime.datetime(2025, 3, 1)
 SCHEMA = ", ".join(f"{c} {'timestamp' if c == 'crawled_at' else 'string'}" for c in RAW_COLUMNS)
@@ -113,12 +115,26 @@ def test_reports_are_written_as_tables(spark, tmp_path):
     raw = spark.createDataFrame(made_up_rows(), SCHEMA)
     paths = run_report(raw, str(tmp_path / "reports"))
     movies = catalogue.clean_movies(raw)
-    assert len(paths) == 21
+    assert len(paths) == 23
     for name, report in [("top_genres", analyses.top_genres), ("decade_avg_rating", analyses.decade_avg_rating)]:
         written = spark.read.parquet(paths[name]).collect()
         assert written and sorted(map(str, written)) == sorted(map(str, report(movies).collect()))
 
 
+def test_one_table_holds_every_report(spark):
+    folder = data_dir("odd")
+    table = jobs.catalogue_report_from_dir(spark, folder)
+    names = [*jobs.MOVIE_REPORTS, *jobs.VALID_REPORTS, *jobs.TOP_RATED_REPORTS, *jobs.CLEANING_REPORTS]
+    assert {r["report"] for r in table.select("report").distinct().collect()} <= set(names)
+    for name in names:
+        expected = duck(folder).execute(CASES[name][1])
+        columns = [c[0] for c in expected.description]
+        rows = table.where(F.col("report") == name)
+        assert_same_rows(spark_rows(rows.select(*columns)), expected.fetchall())
+        others = [F.count(c) for c in table.columns if c not in (*columns, "report")]
+        assert set(rows.agg(*others).first()) == {0}
+
+
 def test_cleaning_job_can_partition_the_catalogue(spark, tmp_path):
     raw = spark.createDataFrame(made_up_rows(), SCHEMA)
     source = str(tmp_path / "raw")

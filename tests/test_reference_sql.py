@@ -15,6 +15,10 @@ from cinesift.plans import (
     bucket_sql,
     catalogue,
     catalogue_sql,
+    history,
+    history_sql,
+    identity,
+    identity_sql,
     jobs,
     words,
     words_sql,
@@ -82,6 +86,8 @@ CASES = {
     "drop_reconciliation": (bucket.drop_reconciliation_from_dir, bucket_sql.DROP_RECONCILIATION_SQL),
     "yearly_avg_rating": (benchmark.yearly_avg_rating_from_dir, benchmark_sql.YEARLY_AVG_RATING_SQL),
     "benchmark_valid_count": (benchmark.benchmark_valid_count_from_dir, benchmark_sql.BENCHMARK_VALID_COUNT_SQL),
+    "rating_history": (history.rating_history_from_dir, history_sql.RATING_HISTORY_SQL),
+    "same_film_groups": (identity.same_film_groups_from_dir, identity_sql.SAME_FILM_GROUPS_SQL),
     "late_records": (arrivals.late_records_from_dir, arrivals_sql.LATE_RECORDS_SQL),
     "latest_catalogue_upsert": (
         arrivals.latest_catalogue_upsert_from_dir,
