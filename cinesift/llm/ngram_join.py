@@ -19,9 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinesift.llm.components import connected_components
 from cinesift.llm.ngrams import WordHashes, mixed, ngrams_from
-from cinesift.llm.staging import staged
+from cinesift.operators.components import connected_components
+from cinesift.sources.storage import staged
 from cinesift.sources.tables import read_table
 
 #: How many texts further down its bucket each text is compared with.
@@ -128,7 +128,8 @@ def crowded_members(line: DataFrame, texts: DataFrame, classes: DataFrame, bands
     crowded = line.where(F.col("n") > NEXT + 1).select("id", "bucket").join(classes, "id", "left")
     crowded = crowded.withColumn("class_id", F.coalesce("component", "id"))
     mixed_buckets = crowded.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    unsettled = crowded.join(mixed_buckets.where("low <> high"), "bucket").select("id", "class_id").distinct()
+    mixed_buckets = staged(mixed_buckets.where("low <> high").select("bucket"), "ngram-join-mixed-buckets")
+    unsettled = crowded.join(mixed_buckets, "bucket").select("id", "class_id").distinct()
     bucket = [F.get("buckets", F.lit(i)) for i in range(bands)]
     finer = [F.xxhash64(F.lit(i), F.lit(j), bucket[i], bucket[j % bands]) for i in range(bands) for j in range(i + 1, i + 4)]
     return texts.select("id", "buckets").join(unsettled, "id").select("id", "class_id", F.explode(F.array(*finer)).alias("bucket"))

@@ -24,8 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm.staging import staged
-from cinesift.sources.storage import shared_dir
+from cinesift.sources.storage import shared_dir, staged
 from cinesift.sources.tables import read_table
 
 INDEX_SCHEMA = (

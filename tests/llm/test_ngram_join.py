@@ -3,7 +3,6 @@
 import random
 from itertools import combinations
 
-from cinesift.llm.components import connected_components
 from cinesift.llm.ngram_join import band_plan, near_duplicates
 from tests.llm.helpers import ODD_TEXTS, docs_table, sentence
 
@@ -46,8 +45,8 @@ def test_classes_match_brute_force(spark):
 def test_finds_pairs_among_texts_of_one_template(spark):
     rng = random.Random(5)
     template, texts = sentence(rng, 200).split(), []
-    for _ in range(70):
-        start = rng.randrange(150)
+    for _ in range(300):
+        start = rng.randrange(170)
         own = template[:start] + sentence(rng, 30).split() + template[start + 30 :]
         place = rng.randrange(200)
         texts += [" ".join(own), " ".join(own[:place] + ["changed", "here"] + own[place + 2 :])]
@@ -63,10 +62,3 @@ def test_empty_table(spark):
 def test_bands_reach_the_recall():
     bands, rows = band_plan(0.8, 0.9995)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.9995
-
-
-def test_components_of_paths_and_stars(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
-    rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
-    expected = {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)} | {200: 200, 201: 200}
-    assert {r["id"]: r["component"] for r in rows} == expected and len(rows) == len(expected)
