@@ -2,21 +2,20 @@
 
 Candidates come from MinHash banding: texts that agree on all hashes of a band meet in a
 bucket. Bands and rows follow from the similarity sought and the recall wanted. Equal texts
-are reduced to one before that. Within a bucket every text is compared with the bucket's
-smallest one and with the next few in line, never with all others, so a bucket that holds a
-third of the corpus costs a few comparisons a text; buckets of up to ``NEXT + 1`` texts are
-compared completely. Larger buckets whose texts the links found so far leave in several
-classes are divided into finer ones, where texts of different classes are compared. Every candidate pair is verified on the full n-gram sets.
+are reduced to one before that. All texts of a bucket are compared with each other on their
+full n-gram sets: those of small buckets pair by pair, those of crowded ones block against
+block in separate tasks, which return a row for each text and none for each pair. Two texts
+that share several buckets are compared in the first one only.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.llm.ngrams import WordHashes, mixed, ngrams_from
@@ -24,10 +23,12 @@ from cinesift.operators.components import connected_components
 from cinesift.sources.storage import staged
 from cinesift.sources.tables import read_table
 
-#: How many texts further down its bucket each text is compared with.
-NEXT = 3
-#: Larger buckets are lined up in several queues of about this length.
-QUEUE = 250
+#: Buckets of more texts than this are compared in blocks.
+FEW = 8
+#: Texts in a block, about.
+BLOCK = 250
+#: Different n-grams that two blocks are compared on at a time.
+GRAMS_AT_ONCE = 4096
 
 
 def band_plan(similarity: float, recall: float, max_bands: int = 24) -> tuple[int, int]:
@@ -60,6 +61,13 @@ def ngram_sets(texts: list[str | None], words: WordHashes, n: int) -> tuple[np.n
     return out, counts
 
 
+def text_keys(texts: Iterable[str]) -> list[bytes]:
+    """A key for each text, equal for equal word sequences."""
+    import xxhash
+
+    return [xxhash.xxh3_128_digest(" ".join(t.split())) for t in texts]
+
+
 def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
     """``(doc_id, text_key, buckets)``: a key equal for equal word sequences, and a hash for each band.
 
@@ -70,8 +78,6 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
     shifts = random.integers(0, 1 << 63, bands * rows, dtype=np.uint64)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import xxhash
-
         words = WordHashes()
         for batch in batches:
             for start in range(0, len(batch), 64):
@@ -85,89 +91,146 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
                 for i, (factor, shift) in enumerate(zip(factors, shifts)):
                     lowest = np.minimum.reduceat((grams ^ shift) * factor, at)
                     buckets[i // rows] = mixed(buckets[i // rows] * np.uint64(31) + lowest + np.uint64(i))
-                keys = [xxhash.xxh3_128_digest(" ".join(t.split())) for t in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "text_key": keys, "buckets": list(buckets.T.astype(np.int64))})
+                yield pd.DataFrame({"doc_id": part["doc_id"], "text_key": text_keys(part["text"]), "buckets": list(buckets.T.astype(np.int64))})
 
     return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, text_key binary, buckets array<long>")
 
 
-def lined_up(members: DataFrame, purpose: str) -> DataFrame:
-    """``members`` ``(id, class_id, bucket)`` of the buckets that hold several classes, with their places in line."""
-    buckets = (
-        members.groupBy("bucket")
-        .agg(
-            F.min(F.struct("id", "class_id")).alias("lowest"),
-            F.min("class_id").alias("low"),
-            F.max("class_id").alias("high"),
-            F.count(F.lit(1)).alias("n"),
-        )
-        .where("low <> high")
-        .drop("low", "high")
-    )
-    queue = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / QUEUE))
-    return staged(members.join(buckets, "bucket").withColumn("queue", queue), purpose)
-
-
-def candidate_pairs(line: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)``, ``a < b``, of different classes that ``lined_up`` puts near each other."""
-    order = Window.partitionBy("bucket", "queue").orderBy("id")
-    me = F.struct("id", "class_id")
-    others = F.array("lowest", *[F.lead(me, i).over(order) for i in range(1, NEXT + 1)])
-    pairs = line.select("id", "class_id", others.alias("others")).select("id", "class_id", F.explode("others").alias("other"))
-    pairs = pairs.where("class_id <> other.class_id")
-    return pairs.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
-
-
-def crowded_members(line: DataFrame, texts: DataFrame, classes: DataFrame, bands: int) -> DataFrame:
-    """Texts of buckets too large to compare completely that still hold several classes, in finer buckets.
-
-    A finer bucket holds the texts that agree on two bands up to three apart. Near-equal texts
-    agree on about a third of all bands or more, so they nearly always share one, while texts
-    that only share a template seldom do.
-    """
-    crowded = line.where(F.col("n") > NEXT + 1).select("id", "bucket").join(classes, "id", "left")
-    crowded = crowded.withColumn("class_id", F.coalesce("component", "id"))
-    mixed_buckets = crowded.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    mixed_buckets = staged(mixed_buckets.where("low <> high").select("bucket"), "ngram-join-mixed-buckets")
-    unsettled = crowded.join(mixed_buckets, "bucket").select("id", "class_id").distinct()
-    bucket = [F.get("buckets", F.lit(i)) for i in range(bands)]
-    finer = [F.xxhash64(F.lit(i), F.lit(j), bucket[i], bucket[j % bands]) for i in range(bands) for j in range(i + 1, i + 4)]
-    return texts.select("id", "buckets").join(unsettled, "id").select("id", "class_id", F.explode(F.array(*finer)).alias("bucket"))
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``texts`` once for each ``bucket`` they share with others, with the number ``n`` of texts in it."""
+    members = staged(texts.select("text_key", F.explode("buckets").alias("bucket")), "ngram-join-members")
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return members.join(sizes, "bucket").join(texts.select("text_key", "id", "buckets"), "text_key")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, n: int, similarity: float) -> DataFrame:
-    """The pairs whose n-gram sets have at least the Jaccard ``similarity``."""
+def gram_sets(shared: DataFrame, docs: DataFrame, n: int) -> DataFrame:
+    """``(text_key, grams)``: the different n-grams of each text in ``shared``."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
         for batch in batches:
             for start in range(0, len(batch), 64):
-                part = batch.iloc[start : start + 64]
-                grams, counts = ngram_sets(part["text"].tolist(), words, n)
+                texts = batch["text"].iloc[start : start + 64].fillna("").tolist()
+                grams, counts = ngram_sets(texts, words, n)
                 own = [np.unique(x).astype(np.int64) for x in np.split(grams, np.cumsum(counts)[:-1])]
-                yield pd.DataFrame({"id": part["id"], "grams": own})
+                yield pd.DataFrame({"text_key": text_keys(texts), "grams": own})
 
-    ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ngram-join-ids")
+    ids = staged(shared.select("id").distinct(), "ngram-join-ids")
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
-    grams = staged(texts.mapInPandas(sets, "id long, grams array<long>").dropDuplicates(["id"]), "ngram-join-sets")
+    return texts.select("text").mapInPandas(sets, "text_key binary, grams array<long>").dropDuplicates(["text_key"])
+
+
+def links_of_few(shared: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
+    """The linked pairs ``(a, b)``, ``a < b``, of buckets with up to ``FEW`` texts."""
+    own = F.collect_list(F.struct("id", "text_key", "buckets")).alias("own")
+    few = shared.where(F.col("n") <= FEW).groupBy("bucket").agg(own)
+    pairs = few.select("bucket", "own", F.explode("own").alias("x")).select("bucket", "x", F.explode("own").alias("y"))
+    first = F.array_intersect("x.buckets", "y.buckets")[0]
+    pairs = pairs.where("x.id < y.id").where(first == F.col("bucket"))
+    pairs = pairs.select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.text_key").alias("key_a"), F.col("y.text_key").alias("key_b")
+    )
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     return (
-        pairs.join(grams.toDF("b", "grams_b"), "b")
-        .join(grams.toDF("a", "grams_a"), "a")
+        staged(pairs, "ngram-join-pairs")
+        .join(grams.toDF("key_b", "grams_b"), "key_b")
+        .join(grams.toDF("key_a", "grams_a"), "key_a")
         .where(common >= similarity * (F.size("grams_a") + F.size("grams_b") - common))
         .select("a", "b")
     )
 
 
+def common_grams(x: pd.Series, y: pd.Series) -> np.ndarray:
+    """How many n-grams each text of block ``x`` has in common with each of block ``y``."""
+    _, *kept = np.intersect1d(x["vocabulary"], y["vocabulary"], assume_unique=True, return_indices=True)
+    sides = []
+    for block, own in zip((x, y), kept):
+        place = np.full(len(block["vocabulary"]), -1)
+        place[own] = np.arange(len(own))
+        column, row = place[block["codes"]], np.repeat(np.arange(len(block["sizes"])), block["sizes"])
+        order = np.argsort(column, kind="stable")
+        sides.append((len(block["sizes"]), row[order], column[order]))
+    common = np.zeros((sides[0][0], sides[1][0]))
+    for start in range(0, len(kept[0]), GRAMS_AT_ONCE):
+        has = []
+        for texts, row, column in sides:
+            part = slice(*np.searchsorted(column, [start, start + GRAMS_AT_ONCE]))
+            has.append(np.zeros((texts, GRAMS_AT_ONCE), np.float32))
+            has[-1][row[part], column[part] - start] = 1
+        common += has[0] @ has[1].T
+    return common
+
+
+def linked_texts(x: pd.Series, y: pd.Series, similarity: float) -> np.ndarray:
+    """Which texts of two blocks of a bucket are linked, without those that share an earlier bucket."""
+    own, other = (np.reshape(block["buckets"], (len(block["ids"]), -1)) for block in (x, y))
+    new = x["ids"][:, None] != y["ids"]
+    for band in range(int(np.argmax(own[0] == x["bucket"]))):
+        new &= own[:, band, None] != other[:, band]
+    if not new.any():
+        return new
+    common = common_grams(x, y)
+    return new & (common >= similarity * (x["sizes"][:, None] + y["sizes"] - common))
+
+
+def lowest_reached(linked: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the ids ``x`` and ``y`` the smallest id that links between them lead to."""
+    most = np.iinfo(np.int64).max
+    while True:
+        low_x = np.minimum(x, np.where(linked, y, most).min(1))
+        low_y = np.minimum(y, np.where(linked, low_x[:, None], most).min(0))
+        if np.array_equal(low_x, x) and np.array_equal(low_y, y):
+            return x, y
+        x, y = low_x, low_y
+
+
+def links_of_crowded(shared: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
+    """``(id, low, links)`` for buckets with more than ``FEW`` texts, whose blocks are compared with each other.
+
+    A text has a row for each two blocks in which it has links: their number, and the
+    smallest id they lead to.
+    """
+
+    def pack(own: pd.DataFrame) -> pd.DataFrame:
+        vocabulary, codes = np.unique(np.concatenate(own["grams"].tolist()), return_inverse=True)
+        row = own[["bucket", "block", "blocks"]].iloc[:1].to_dict("list")
+        lists = {
+            "ids": own["id"].to_numpy(),
+            "buckets": np.concatenate(own["buckets"].tolist()),
+            "vocabulary": vocabulary,
+            "codes": codes.astype(np.int32),
+            "sizes": own["grams"].map(len).to_numpy(),
+        }
+        return pd.DataFrame(row | {name: [values] for name, values in lists.items()})
+
+    def compare(blocks: pd.DataFrame) -> pd.DataFrame:
+        x, y = blocks.iloc[0], blocks.iloc[-1]
+        linked = linked_texts(x, y, similarity)
+        low_x, low_y = lowest_reached(linked, x["ids"], y["ids"])
+        found = pd.DataFrame({"id": x["ids"], "low": low_x, "links": linked.sum(1)})
+        if len(blocks) > 1:
+            found = pd.concat([found, pd.DataFrame({"id": y["ids"], "low": low_y, "links": linked.sum(0)})])
+        return found[found["links"] > 0]
+
+    crowded = shared.where(F.col("n") > FEW).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    crowded = crowded.withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks").cast("int")).join(grams, "text_key")
+    lists = "ids array<long>, buckets array<long>, vocabulary array<long>, codes array<int>, sizes array<long>"
+    packed = crowded.groupBy("bucket", "block").applyInPandas(pack, f"bucket long, block int, blocks int, {lists}")
+    met = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.groupBy("bucket", F.least("block", "other"), F.greatest("block", "other")).applyInPandas(
+        compare, "id long, low long, links long"
+    )
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.9995) -> DataFrame:
     """Each document with the class of near-equal documents it belongs to.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Returns one row per input
-    row: ``doc_id``, ``class_id`` (the smallest id of the class), ``links`` (verified
-    links of its text to different texts that the class rests on), ``copies`` (rows with an
-    equal text) and ``kept`` (it is the document that stands for its class). Two texts are
+    row: ``doc_id``, ``class_id`` (the smallest id of the class), ``links`` (links
+    of its text to different texts that the class rests on), ``copies`` (rows with an equal text) and ``kept`` (it is the document that stands for its class). Two texts are
     linked if their sets of ``n``-word sequences have a Jaccard similarity of at least
-    ``similarity``; classes are what links connect. A text shorter than ``n`` words counts
+    ``similarity``; a link at just that similarity is found with a chance of ``recall``,
+    closer ones more surely. Classes are what links connect. A text shorter than ``n`` words counts
     as one sequence. Texts without words are alone in their class. Rows with the same id
     are one document.
     """
@@ -179,17 +242,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
         ),
         "ngram-join-texts",
     )
-    members = staged(texts.select("id", F.explode("buckets").alias("bucket")), "ngram-join-members")
-    line = lined_up(members.select("id", F.col("id").alias("class_id"), "bucket"), "ngram-join-line")
-    pairs = staged(candidate_pairs(line), "ngram-join-pairs")
-    links = staged(verified(pairs, docs, n, similarity), "ngram-join-links")
-    components = staged(connected_components(links), "ngram-join-components")
-
-    crowded = staged(crowded_members(line, texts, components, bands), "ngram-join-crowded")
-    pairs = staged(candidate_pairs(lined_up(crowded, "ngram-join-finer-line")), "ngram-join-finer-pairs")
-    if not pairs.isEmpty():
-        links = staged(links.union(verified(pairs, docs, n, similarity)), "ngram-join-all-links")
-        components = connected_components(links)
+    shared = staged(shared_buckets(texts), "ngram-join-shared")
+    grams = staged(gram_sets(shared, docs, n), "ngram-join-sets")
+    few = staged(links_of_few(shared, grams, similarity), "ngram-join-few")
+    crowded = staged(links_of_crowded(shared, grams, similarity), "ngram-join-crowded")
+
+    links = staged(few.union(crowded.select("id", "low")).where("a <> b").distinct(), "ngram-join-links")
+    components = connected_components(links)
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
     classes = staged(components.join(degrees, "id"), "ngram-join-classes")
     classed = staged(

@@ -55,6 +55,20 @@ def test_finds_pairs_among_texts_of_one_template(spark):
     assert [r["class_id"] for r in rows] == expected_classes(texts)
 
 
+def test_finds_pairs_close_to_the_bound_among_texts_of_one_template(spark):
+    rng = random.Random(11)
+    template, texts = sentence(rng, 200).split(), []
+    for _ in range(400):
+        start = rng.randrange(150)
+        own = template[:start] + sentence(rng, 40).split() + template[start + 40 :]
+        place = rng.randrange(182)
+        texts += [" ".join(own), " ".join(own[:place] + sentence(rng, 16).split() + own[place + 16 :])]
+    rng.shuffle(texts)
+    rows = near_duplicates(docs_table(spark, texts)).orderBy("doc_id").collect()
+    # A pair this close to the bound goes unseen about once in 7,000 times.
+    assert sum(r["class_id"] != own for r, own in zip(rows, expected_classes(texts))) <= 1
+
+
 def test_empty_table(spark):
     assert near_duplicates(docs_table(spark, [])).collect() == []
 
