@@ -226,8 +226,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
     """Each document with the class of near-equal documents it belongs to.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Returns one row per input
-    row: ``doc_id``, ``class_id`` (the smallest id of the class), ``links`` (links
-    of its text to different texts that the class rests on), ``copies`` (rows with an equal text) and ``kept`` (it is the document that stands for its class). Two texts are
+    row: ``doc_id``, ``class_id`` (the smallest id of the class), ``links`` (the number of
+    different texts that its text is linked to), ``copies`` (rows with an equal text) and ``kept`` (it is the document that stands for its class). Two texts are
     linked if their sets of ``n``-word sequences have a Jaccard similarity of at least
     ``similarity``; a link at just that similarity is found with a chance of ``recall``,
     closer ones more surely. Classes are what links connect. A text shorter than ``n`` words counts
@@ -247,9 +247,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
     few = staged(links_of_few(shared, grams, similarity), "ngram-join-few")
     crowded = staged(links_of_crowded(shared, grams, similarity), "ngram-join-crowded")
 
-    links = staged(few.union(crowded.select("id", "low")).where("a <> b").distinct(), "ngram-join-links")
-    components = connected_components(links)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    components = connected_components(few.union(crowded.select("id", "low")))
+    degrees = few.select(F.explode(F.array("a", "b")).alias("id"), F.lit(1).alias("links")).union(crowded.select("id", "links"))
+    degrees = degrees.groupBy("id").agg(F.sum("links").alias("links"))
     classes = staged(components.join(degrees, "id"), "ngram-join-classes")
     classed = staged(
         texts.join(classes, "id", "left").select(

@@ -69,6 +69,16 @@ def test_finds_pairs_close_to_the_bound_among_texts_of_one_template(spark):
     assert sum(r["class_id"] != own for r, own in zip(rows, expected_classes(texts))) <= 1
 
 
+def test_counts_all_links_of_a_crowded_group(spark):
+    rng = random.Random(12)
+    base, texts = sentence(rng, 150).split(), []
+    for i in range(600):
+        place = rng.randrange(150)
+        texts.append(" ".join(base[:place] + [f"own{i}"] + base[place + 1 :]))
+    rows = near_duplicates(docs_table(spark, texts)).collect()
+    assert {(r["class_id"], r["links"]) for r in rows} == {(0, 599)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(docs_table(spark, [])).collect() == []
 
