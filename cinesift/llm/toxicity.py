@@ -2,8 +2,8 @@
 
 Texts are folded first: lower case, accents removed, look-alike letters of other scripts,
 full-width letters, digits and signs written for letters replaced by the letter they stand
-for. An Aho-Corasick automaton then finds every word that starts with a lexicon entry. The
-weights of the hits are summed and divided by the square root of the number of words.
+for. An Aho-Corasick automaton then finds every word that starts with a lexicon entry; the
+longest such entry counts. The weights of the hits are summed and divided by the square root of the number of words.
 Hits within an exception phrase don't count.
 
 The lexicon, its weights, the exception phrases and the score's midpoint are fitted on a
@@ -73,9 +73,10 @@ class Lexicon:
 
 
 def hits(automaton, folded: str) -> Iterator[tuple[str, str, str]]:
-    """Each lexicon entry that begins a word, with the phrases the word forms with its neighbours."""
-    for end, entry in automaton.iter(folded):
-        start = end - len(entry) + 1
+    """The longest lexicon entry that begins each word, with the phrases the word forms with its neighbours."""
+    # Entries come by their ends, so a longer one replaces a shorter one that starts at the same place.
+    longest = {end - len(entry) + 1: entry for end, entry in automaton.iter(folded)}
+    for start, entry in longest.items():
         if start and folded[start - 1].isalnum():
             continue
         word = WORD.match(folded, start)[0]
@@ -93,13 +94,32 @@ def strength(lexicon: Lexicon, automaton, folded: str) -> float:
     return total / math.sqrt(1 + folded.count(" ")) if total else 0.0
 
 
-def fit_lexicon(sample: DataFrame, min_docs: int = 5, min_share: float = 0.005, entries: int = 2000) -> Lexicon:
+def without_doubles(candidates: dict[str, tuple[int, float]]) -> dict[str, float]:
+    """The weights of ``candidates`` (toxic documents, weight) that no other one stands for.
+
+    A shorter entry finds all words of a longer one, so the longer one is kept only for a
+    higher weight. A shorter one goes if a longer one with a higher weight is in as many
+    toxic documents.
+    """
+    kept: dict[str, float] = {}
+    for entry in sorted(candidates, key=len):
+        docs, weight = candidates[entry]
+        shorter = [entry[:n] for n in range(SHORTEST, len(entry)) if entry[:n] in kept]
+        if all(weight > kept[s] for s in shorter):
+            for s in shorter:
+                if candidates[s][0] == docs:
+                    del kept[s]
+            kept[entry] = weight
+    return kept
+
+
+def fit_lexicon(sample: DataFrame, min_docs: int = 5, min_share: float = 0.005) -> Lexicon:
     """Fits a lexicon on ``(text, label)`` rows, a bounded sample; repeated texts count once.
 
-    Candidates are word beginnings that at least ``min_docs`` toxic documents and
+    Entries are all word beginnings that at least ``min_docs`` toxic documents and
     ``min_share`` of them contain, and that are at least ten times as frequent there as in
-    other documents. Of at most ``entries`` candidates those are chosen, one by one, that
-    find the most toxic documents not found yet. Without toxic rows the lexicon is empty.
+    other documents, except those that another entry stands for. Without toxic rows the
+    lexicon is empty.
     """
     sample = staged(sample.select("text", "label").dropDuplicates(["text"]), "toxicity-sample")
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -126,11 +146,9 @@ def fit_lexicon(sample: DataFrame, min_docs: int = 5, min_share: float = 0.005,
         .where(F.col("toxic") >= least)
         .withColumn("weight", F.log(rate))
         .where(F.col("weight") >= math.log(10))
-        .orderBy(F.desc("toxic"), F.length("entry"), "entry")
-        .limit(entries)
         .collect()
     )
-    lexicon = Lexicon({r["entry"]: r["weight"] for r in candidates})
+    lexicon = Lexicon(without_doubles({r["entry"]: (r["toxic"], r["weight"]) for r in candidates}))
     if not lexicon.weights:
         return lexicon
 
@@ -139,26 +157,16 @@ def fit_lexicon(sample: DataFrame, min_docs: int = 5, min_share: float = 0.005,
         for batch in batches:
             rows = []
             for text, label in zip(batch["text"], batch["label"]):
-                if own := {x for hit in hits(automaton, fold(text)) for x in (hit[0], *(f"{hit[0]}|{p}" for p in hit[1:]))}:
+                if own := {phrase for hit in hits(automaton, fold(text)) for phrase in hit[1:]}:
                     rows.append((label, sorted(own)))
             yield pd.DataFrame(rows, columns=["label", "found"])
 
-    rows = [(r["label"], set(r["found"])) for r in sample.mapInPandas(found, "label int, found array<string>").collect()]
-    chosen: dict[str, float] = {}
-    left = [own for label, own in rows if label == 1]
-    while left:
-        counts = Counter(x for own in left for x in own if x in lexicon.weights)
-        entry, n = max(counts.items(), key=lambda x: (x[1] * lexicon.weights[x[0]], -len(x[0]), x[0]), default=("", 0))
-        if n < min_docs / 2:
-            break
-        chosen[entry] = lexicon.weights[entry]
-        left = [own for own in left if entry not in own]
     # A phrase is harmless if clean documents use it again and again and toxic ones never do.
     phrases = [Counter(), Counter()]
-    for label, own in rows:
-        phrases[label].update({x.partition("|")[2] for x in own if "|" in x and x.partition("|")[0] in chosen})
+    for r in sample.mapInPandas(found, "label int, found array<string>").collect():
+        phrases[r["label"]].update(r["found"])
     exceptions = frozenset(p for p, n in phrases[0].items() if n >= 3 and not phrases[1][p] and len(p.split()) == 2)
-    return fit_midpoint(sample, Lexicon(chosen, exceptions))
+    return fit_midpoint(sample, Lexicon(lexicon.weights, exceptions))
 
 
 def fit_midpoint(sample: DataFrame, lexicon: Lexicon) -> Lexicon:

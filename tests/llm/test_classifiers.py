@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from cinesift.llm.quality import fit_rules, score_quality, simplified, tree_rules
-from cinesift.llm.toxicity import Lexicon, fit_lexicon, fold, score_toxicity
+from cinesift.llm.toxicity import Lexicon, fit_lexicon, fold, score_toxicity, without_doubles
 from tests.llm.helpers import ODD_TEXTS, docs_table, sentence
 
 
@@ -30,6 +30,23 @@ def test_lexicon_finds_disguised_words_in_new_texts(spark):
     assert sum((r["score"] >= 0.5) == r["label"] for r in rows) >= 295
 
 
+def test_lexicon_keeps_words_that_always_stand_beside_others(spark):
+    # Made-up insults: each toxic text has "zorgla" and one more, so "zorgla" alone would find them all.
+    others = ["blarfen", "quemtol", "vrosk", "drubnik"]
+    rng = random.Random(6)
+    rows = [(sentence(rng, 30) + (f" zorgla {others[i // 2 % 4]}" if i % 2 else ""), i % 2) for i in range(1, 400, 3)]
+    lexicon = fit_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    texts = [f"{sentence(rng, 30)} {a} {b}" for a in others for b in others if a != b]
+    assert all(r["score"] >= 0.5 for r in score_toxicity(docs_table(spark, texts), lexicon).collect())
+
+
+def test_longer_and_shorter_entries_that_others_stand_for():
+    # The longer one adds nothing; the shorter one adds only clean documents; both add something.
+    assert without_doubles({"zorg": (9, 5.0), "zorgl": (8, 4.9)}) == {"zorg": 5.0}
+    assert without_doubles({"zorg": (9, 3.0), "zorgl": (9, 5.0)}) == {"zorgl": 5.0}
+    assert without_doubles({"zorg": (9, 3.0), "zorgl": (8, 5.0)}) == {"zorg": 3.0, "zorgl": 5.0}
+
+
 def test_exception_phrases_and_word_starts():
     from cinesift.llm.toxicity import strength
 
