@@ -91,7 +91,7 @@ def block_scores(lengths: np.ndarray, grams: list[np.ndarray], totals: list[np.n
     return np.bincount(doc, weights=score, minlength=len(lengths))
 
 
-def score_documents(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``(doc_id, words, log10_score, mean_log10)`` for every row of ``docs``.
 
     Needs ``doc_id`` and ``text``. Each word is scored given up to ``order - 1`` words

@@ -38,5 +38,11 @@ def test_matches_model(spark, order, block_bytes):
     assert [r["words"] for r in rows] == [len((t or "").split()) for t in texts]
 
 
+def test_two_words_of_context_count_by_default(spark):
+    texts = ["a b c", "a b c", "d b e", "d b e", "d b c"]
+    rows = score_documents(docs_table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["log10_score"] for r in rows] == pytest.approx(list(expected(texts, 3)))
+
+
 def test_empty_table(spark):
     assert score_documents(docs_table(spark, [])).collect() == []
