@@ -3,7 +3,8 @@
 Centroids are fitted on a bounded sample; every vector is then filed in the posting list
 of its nearest centroid, and vectors near a boundary in the next lists too. Lists that are
 longer than planned are cut into segments. A query searches the lists whose centroids are
-not much farther than the nearest one. Vectors and queries find their centroids through an
+not much farther than the nearest one, at least a few lists, and more until they are sure to
+hold enough vectors. Vectors and queries find their centroids through an
 in-memory graph that links each centroid to its nearest ones.
 
 Equal vectors are filed once with their smallest ids, so a vector that a third of the rows
@@ -92,17 +93,44 @@ def usable(vector: str) -> F.Column:
     return F.coalesce(ok & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def files_in_lists(vectors: DataFrame, graph: CentroidGraph, width: int, ratio: float) -> DataFrame:
-    """``vectors`` once for each list among the ``width`` nearest whose centroid is less than ``ratio`` times as far as the nearest."""
+def lists_near(
+    x: np.ndarray, graph: CentroidGraph, width: int, ratio: float, least: int, rows: np.ndarray, enough: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row of ``x`` and a list near it.
+
+    These are the lists among the ``width`` nearest whose centroid is less than ``ratio`` times
+    as far as the nearest, in any case the ``least`` nearest ones, and as many more, of all
+    lists, as it takes to have ``enough`` vectors; ``rows`` has the number in each list.
+    """
+    lists, d = graph.search(x, width)
+    real = np.isfinite(d)
+    chosen = np.sqrt(d) <= ratio * np.sqrt(d[:, :1]) + 1e-12
+    chosen[:, :least] = True
+    few = np.flatnonzero((rows[lists] * (chosen & real)).sum(1) < enough)
+    chosen[few] = False
+    row, at = np.nonzero(chosen & real)
+    found = [(row, lists[row, at])]
+    if len(few):
+        every = nearest_rows(x[few], graph.centroids, len(graph.centroids))
+        nearer = np.cumsum(rows[every], 1) - rows[every]
+        row, at = np.nonzero((nearer < enough) | (np.arange(every.shape[1]) < least))
+        found.append((few[row], every[row, at]))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def files_in_lists(
+    vectors: DataFrame, graph: CentroidGraph, width: int, ratio: float, least: int = 1, rows: np.ndarray | None = None, enough: int = 0
+) -> DataFrame:
+    """``vectors`` once for each list that ``lists_near`` chooses."""
     columns = vectors.columns
+    rows = np.zeros(len(graph.centroids), np.int64) if rows is None else rows
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 512):
                 part = batch.iloc[start : start + 512]
-                lists, d = graph.search(np.stack(part["vector"]).astype(np.float64), width)
-                row, at = np.nonzero(np.sqrt(d) <= ratio * np.sqrt(d[:, :1]) + 1e-12)
-                yield part.iloc[row].assign(list=lists[row, at])[[*columns, "list"]]
+                row, lists = lists_near(np.stack(part["vector"]).astype(np.float64), graph, width, ratio, least, rows, enough)
+                yield part.iloc[row].assign(list=lists)[[*columns, "list"]]
 
     return vectors.mapInPandas(file, ", ".join(f"{n} {t}" for n, t in [*vectors.dtypes, ("list", "int")]))
 
@@ -115,6 +143,7 @@ def nearest_neighbours(
     boundary: float = 1.05,
     probes: int = 48,
     reach: float = 1.6,
+    least: int = 8,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``(query_id, rank, vec_id, score)``.
 
@@ -123,7 +152,9 @@ def nearest_neighbours(
     smaller id, a query is no neighbour of its own. Vectors that are missing, zero or not
     finite take no part, nor do those whose length differs from most. Vectors are filed in
     up to ``replicas`` lists within ``boundary`` times the nearest centroid's distance, and
-    queries search up to ``probes`` lists within ``reach`` times it.
+    queries search up to ``probes`` lists within ``reach`` times it, but no fewer than ``least``,
+    and more where those could hold fewer than ``k`` neighbours. Each query thus gets ``k``
+    rows, or one for each other vector if there are fewer.
     """
     valid = vectors.where(usable("embedding")).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     by_size = valid.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -147,10 +178,14 @@ def nearest_neighbours(
     graph = CentroidGraph.fit(np.stack(sample["vector"]), lists)
 
     filed = staged(files_in_lists(distinct.select("id", "vector"), graph, replicas, boundary), "nearest-lists")
+    counts = filed.groupBy("list").count().toPandas()
+    in_list = np.zeros(lists, np.int64)
+    in_list[counts["list"]] = counts["count"]
     sizes = filed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / SEGMENT_ROWS).cast("int").alias("segments"))
     filed = filed.join(F.broadcast(sizes), "list").withColumn("segment", F.pmod(F.xxhash64("id"), "segments").cast("int")).drop("segments")
     asked = distinct.select("id", "vector").join(queries.select("id").distinct(), "id", "left_semi")
-    asked = files_in_lists(asked, graph, probes, reach).join(F.broadcast(sizes.toDF("list", "parts")), "list")
+    # A vector stands in up to ``replicas`` lists, and the query itself is among those found.
+    asked = files_in_lists(asked, graph, probes, reach, least, in_list, (k + 1) * replicas).join(F.broadcast(sizes.toDF("list", "parts")), "list")
     asked = asked.withColumn("segment", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
     def search(queries: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from cinesift.llm.nearest import nearest_neighbours
+from cinesift.llm.nearest import CentroidGraph, lists_near, nearest_neighbours, nearest_rows
 
 
 def test_finds_the_exact_neighbours_of_nearly_all_queries(spark):
@@ -26,6 +26,23 @@ def test_finds_the_exact_neighbours_of_nearly_all_queries(spark):
     assert right >= 0.95 * 600
 
 
+def test_every_query_gets_all_its_rows(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(2600, 64))
+    vectors[::20] *= 1000  # far from all others, so that some lists hold next to nothing
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    counts = nearest_neighbours(table, F.lit(True)).groupBy("query_id").count().collect()
+    assert len(counts) == 2600 and {r["count"] for r in counts} == {10}
+
+
+def test_search_widens_until_lists_hold_enough():
+    centroids = np.arange(20.0)[:, None]
+    graph = CentroidGraph(centroids, nearest_rows(centroids, centroids, 3), np.arange(20))
+    rows = np.array([1] * 15 + [50] * 5)
+    row, lists = lists_near(np.array([[0.0], [19.0]]), graph, 4, 1.6, 2, rows, 40)
+    assert sorted(lists[row == 0]) == list(range(16)) and sorted(lists[row == 1]) == [18, 19]
+
+
 def test_few_or_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     assert nearest_neighbours(spark.createDataFrame([], schema), F.col("vec_id") == 0).collect() == []
