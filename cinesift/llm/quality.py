@@ -8,6 +8,7 @@ is one Spark column expression: scoring runs no Python and needs no shuffle.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 from functools import reduce
@@ -95,7 +96,8 @@ def simplified(rule: tuple[Condition, ...]) -> tuple[Condition, ...]:
 def fit_rules(sample: DataFrame, trees: int = 20, depth: int = 3, penalty: float = 0.002, seed: int = 5) -> RuleEnsemble:
     """Fits the ensemble on ``(text, label)`` rows, a bounded sample.
 
-    Without rows every text scores 0.5; with one label only, that label's share decides.
+    Without rows every text scores 0.5. With one label only, or if no statistic tells the
+    labels apart, all texts score alike, by the share of the labels.
     """
     statistics = text_statistics(F.col("text"))
     names = list(statistics)
@@ -107,6 +109,9 @@ def fit_rules(sample: DataFrame, trees: int = 20, depth: int = 3, penalty: float
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="sqrt", seed=seed).fit(vectors)
     rules = sorted(tree_rules(forest.toDebugString, names))
+    if not rules:
+        rows.unpersist()
+        return RuleEnsemble([], math.log(counts[1.0] / counts[0.0]))
     indicators = rows.select("label", *[matches(r).cast("double").alias(f"rule_{i}") for i, r in enumerate(rules)])
     assembler = VectorAssembler(inputCols=[f"rule_{i}" for i in range(len(rules))], outputCol="features")
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False)
