@@ -4,6 +4,8 @@ Near-equal lines are found through their deletion neighbourhoods. Two lines are
 apart if they become equal when the character at the same place is deleted from both (a
 replaced character), or if deleting one character from the longer gives the shorter. So
 each line emits hashes of itself with one character deleted, and equal hashes are joined.
+These come from running hashes of what stands before and after each character, so that the
+work grows in proportion to a line's length.
 Within each group of equal hashes a line is compared with the earliest one only, so a
 template that fills a third of the corpus costs one comparison a line.
 
@@ -19,13 +21,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinesift.sources.storage import staged
 from cinesift.sources.tables import read_table
 
-#: Shorter lines ("Yes.", a lone bracket) repeat by chance and stay.
+#: Shorter lines go only if they repeat exactly: one edit can turn "Yes." into another line.
 MIN_CHARS = 20
 
 
@@ -53,31 +55,41 @@ def sharing_a_frame(lines: DataFrame, purpose: str) -> DataFrame:
     return rows.join(shared, "frame", "left_semi").select("line_hash").distinct()
 
 
-def deletions(line: Column) -> Column:
-    """Hashes of ``line`` as it is (``at`` 0) and without its ``at``-th character."""
-    n = F.char_length(line)
-    without = F.transform(
-        F.sequence(F.lit(1), n),
-        lambda i: F.struct(
-            i.alias("at"),
-            F.xxhash64(F.concat(F.substring(line, F.lit(1), i - 1), F.substring(line, i + 1, n))).alias("variant"),
-        ),
-    )
-    return F.concat(F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(line).alias("variant"))), without)
+def deletions(lines: DataFrame) -> DataFrame:
+    """``(line_hash, at, variant)``: hashes of each line as it is (``at`` 0) and without its ``at``-th character.
+
+    A text's hash combines those of its characters with their places. Without a character,
+    those behind it move up by one.
+    """
+    chars = lines.select("line_hash", F.posexplode(F.regexp_extract_all("line", F.lit("(?s)."), F.lit(0))).alias("at", "char"))
+    here, moved = F.xxhash64("char", "at"), F.xxhash64("char", F.col("at") - 1)
+    line = Window.partitionBy("line_hash")
+    upto = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hashed = chars.select("line_hash", "at", here.alias("here"), moved.alias("moved"))
+    before = F.bit_xor("here").over(upto).bitwiseXOR(F.col("here"))
+    behind = F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(upto))
+    cut = hashed.select("line_hash", (F.col("at") + 1).alias("at"), before.bitwiseXOR(behind).alias("variant"))
+    whole = hashed.groupBy("line_hash").agg(F.bit_xor("here").alias("variant"))
+    return cut.union(whole.select("line_hash", F.lit(0).alias("at"), "variant"))
+
 
+def hashes(line: str) -> list[Column]:
+    """128 bits that stand for a line."""
+    return [F.xxhash64(line).alias("line_hash"), F.xxhash64(F.lit(7), line).alias("line_check")]
 
-def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``(row_key, place, line)`` for each line of at least ``min_chars`` characters.
+
+def lines_of(docs: DataFrame) -> DataFrame:
+    """``(row_key, place, line)`` for each line that isn't blank.
 
     ``place`` orders lines by document id, then position.
     """
     lines = docs.select("row_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     place = F.struct("doc_id", "row_key", "position")
-    return lines.where(F.char_length("line") >= min_chars).select("row_key", place.alias("place"), "line")
+    return lines.where(F.col("line").rlike(r"\S")).select("row_key", place.alias("place"), "line")
 
 
-def near_copies(docs: DataFrame, lines: DataFrame, min_chars: int) -> DataFrame:
-    """Hashes of the lines that have an earlier line one edit away.
+def near_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``hashes`` of the lines that have an earlier line one edit away.
 
     ``lines`` has a row per different line: ``line_hash``, its first ``place`` and ``frames``.
     """
@@ -88,7 +100,7 @@ def near_copies(docs: DataFrame, lines: DataFrame, min_chars: int) -> DataFrame:
     # The texts come from the documents, where each suspect is read at its first place.
     rows = staged(suspects.select("place.row_key").distinct(), "line-dedup-suspect-rows")
     texts = staged(
-        lines_of(docs.join(rows, "row_key", "left_semi"), min_chars)
+        lines_of(docs.join(rows, "row_key", "left_semi"))
         .join(suspects, "place")
         .dropDuplicates(["line_hash"])
         .select("line_hash", "place", "line"),
@@ -101,12 +113,7 @@ def near_copies(docs: DataFrame, lines: DataFrame, min_chars: int) -> DataFrame:
     texts = staged(
         texts.join(sharing_a_frame(framed, "line-dedup-shared-frames"), "line_hash"), "line-dedup-closer-texts"
     )
-    variants = staged(
-        texts.select("line_hash", "line")
-        .repartition(tasks, "line_hash")
-        .select("line_hash", F.inline(deletions(F.col("line")))),
-        "line-dedup-variants",
-    )
+    variants = staged(deletions(texts.select("line_hash", "line").repartition(tasks, "line_hash")), "line-dedup-variants")
     met = variants.groupBy("variant").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high"))
     met = staged(met.where("low <> high").select("variant"), "line-dedup-shared-variants")
     variants = staged(
@@ -128,7 +135,7 @@ def near_copies(docs: DataFrame, lines: DataFrame, min_chars: int) -> DataFrame:
         found.join(texts.select("line_hash", "line"), "line_hash")
         .join(earlier, "earlier_hash")
         .where(F.levenshtein("line", "earlier_line", 1).between(0, 1))
-        .select("line_hash")
+        .select(*hashes("line"))
         .distinct()
     )
 
@@ -136,43 +143,45 @@ def near_copies(docs: DataFrame, lines: DataFrame, min_chars: int) -> DataFrame:
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with each repeated line removed from ``text``, and ``lines_removed``.
 
-    Needs ``doc_id`` and ``text``; other columns pass through. A line of at least
-    ``min_chars`` characters goes if the same line, or one a single edit away, stands
-    earlier: in a document with a smaller id (a missing id is the smallest) or higher up in
-    the same one. Every row stays, if need be with an empty text; a missing text becomes
-    empty. Rows that repeat both id and text count as one document.
+    Needs ``doc_id`` and ``text``; other columns pass through, but for an older
+    ``lines_removed``. A line that isn't blank goes if the same line stands earlier: in a
+    document with a smaller id (a missing id is the smallest) or higher up in the same one.
+    A line of at least ``min_chars`` characters also goes if an earlier one is a single edit
+    away. Every row stays, if need be with an empty text; a missing text becomes empty. Rows
+    that repeat both id and text count as one document.
     """
-    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    text = F.coalesce("doc.text", F.lit(""))
+    keyed = docs.drop("lines_removed").select(F.struct("*").alias("doc"))
+    keyed = keyed.select("doc", "doc.doc_id", text.alias("text"), F.xxhash64("doc.doc_id", text).alias("row_key"))
     read = keyed.select("row_key", "doc_id", "text")
-    places = staged(
-        lines_of(read, min_chars).select(
-            F.xxhash64("line").alias("line_hash"), "place", frames(F.col("line"), 2).alias("frames")
-        ),
-        "line-dedup-places",
-    )
+    parts = F.when(F.char_length("line") >= min_chars, frames(F.col("line"), 2)).otherwise(F.array().cast("array<long>"))
+    places = staged(lines_of(read).select(*hashes("line"), "place", parts.alias("frames")), "line-dedup-places")
     lines = staged(
-        places.groupBy("line_hash").agg(
+        places.groupBy("line_hash", "line_check").agg(
             F.min("place").alias("place"), F.count(F.lit(1)).alias("n"), F.first("frames").alias("frames")
         ),
         "line-dedup-lines",
     )
-    repeated = staged(lines.where("n > 1").select("line_hash", F.col("place").alias("first")), "line-dedup-repeated")
-    near = staged(near_copies(read, lines, min_chars), "line-dedup-near")
-    later = places.join(repeated, "line_hash").where("place <> first").select("place")
-    edited = places.join(near, "line_hash").select("place")
+    repeated = lines.where("n > 1").select("line_hash", "line_check", F.col("place").alias("first"))
+    repeated = staged(repeated, "line-dedup-repeated")
+    near = staged(near_copies(read, lines), "line-dedup-near")
+    later = places.join(repeated, ["line_hash", "line_check"]).where("place <> first").select("place")
+    edited = places.join(near, ["line_hash", "line_check"]).select("place")
     gone = staged(
         later.union(edited)
-        .groupBy("place.row_key")
+        .groupBy("place.row_key", "place.doc_id")
         .agg(F.sort_array(F.collect_set("place.position")).alias("gone")),
         "line-dedup-gone",
-    )
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i))
+    ).withColumnRenamed("doc_id", "gone_id")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    own = (keyed["row_key"] == gone["row_key"]) & keyed["doc_id"].eqNullSafe(gone["gone_id"])
     return (
-        keyed.join(gone, "row_key", "left")
-        .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .withColumn("lines_removed", F.coalesce(F.size("gone"), F.lit(0)))
-        .select(*docs.columns, "lines_removed")
+        keyed.join(gone, own, "left")
+        .select(
+            F.col("doc").withField("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(left)).alias("doc"),
+            F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"),
+        )
+        .select("doc.*", "lines_removed")
     )
 
 

@@ -14,12 +14,15 @@ def one_edit(x: str, y: str) -> bool:
 
 
 def expected(texts, min_chars=20):
-    seen, out = [], []
+    whole, seen, out = set(), [], []
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < min_chars or not any(one_edit(line, x) for x in seen):
+            near = len(line) >= min_chars and any(one_edit(line, x) for x in seen)
+            if not (near or line in whole):
                 kept.append(line)
+            if line.strip(" \t\r"):
+                whole.add(line)
             if len(line) >= min_chars:
                 seen.append(line)
         out.append("\n".join(kept))
@@ -44,5 +47,24 @@ def test_matches_model(spark):
     assert rows[0].asDict().keys() == {"doc_id", "text", "source", "copies", "score", "lines_removed"}
 
 
+def test_long_lines_one_edit_apart(spark):
+    rng = random.Random(7)
+    line = sentence(rng, 8_000)
+    texts = [line, line[:30_000] + line[30_001:], line[:100] + "é🙂" + line[101:], line[:100] + "🙂" + line[101:]]
+    rows = dedup_lines(docs_table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [texts[0], "", texts[2], ""]
+
+
+def test_columns_may_have_any_name(spark):
+    rows = [(None, "first line\nsecond", 1, "a", 5), (1, "second\nthird", 2, "b", 6), (None, "first line\nsecond", 3, "c", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key int, gone string, lines_removed int")
+    found = dedup_lines(docs).orderBy("row_key").collect()
+    assert [tuple(r) for r in found] == [
+        (None, "first line\nsecond", 1, "a", 0),
+        (1, "third", 2, "b", 1),
+        (None, "first line\nsecond", 3, "c", 0),
+    ]
+
+
 def test_empty_table(spark):
     assert dedup_lines(docs_table(spark, [])).collect() == []
