@@ -1,8 +1,9 @@
 """Prepares a training corpus from raw documents, in five stages.
 
-Toxic documents go, repeated lines are removed, one document of each group of near copies
-stays, sources are mixed to target weights, and the texts become token ids. Every stage's
-result is written to the shared folder, so a lost executor or a restart costs one stage.
+Toxic documents go. Repeated lines are removed, and with them documents that hold no others.
+One document of each group of near copies stays, sources are mixed to target weights, and the
+texts become token ids. Every stage's result is written to the shared folder, so a lost
+executor or a restart costs one stage.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.llm.line_dedup import dedup_lines
-from cinesift.llm.mixing import mix_sources
+from cinesift.llm.mixing import fit_quality, mixed_documents
 from cinesift.llm.ngram_join import near_duplicates
 from cinesift.llm.sentence_pieces import default_model_file, encode_pieces, load_pieces
 from cinesift.llm.toxicity import fit_from_labels, score_toxicity
@@ -22,13 +23,19 @@ from cinesift.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.5; the lexicon is fitted on ``labels``."""
     lexicon = fit_from_labels(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, lexicon).where("score < 0.5").select(*docs.columns)
+    scored = score_toxicity(docs.select(F.struct("*").alias("doc"), "text"), lexicon)
+    return scored.where("score < 0.5").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that stand earlier in the corpus; ``n_chars`` follows the text."""
-    shorter = dedup_lines(docs)
-    return shorter.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """Documents without lines that stand earlier in the corpus; those with nothing left go.
+
+    ``n_chars`` follows the text.
+    """
+    shorter = dedup_lines(docs).where(F.col("text").rlike(r"\S"))
+    if "n_chars" in docs.columns:
+        shorter = shorter.withColumn("n_chars", F.char_length("text").cast("long"))
+    return shorter.select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it; the others go."""
-    copies = staged(mix_sources(docs).select("doc_id", "copies").where("copies > 0").distinct(), "pipeline-mix")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    """Each document as often as the mix takes it, by its source and its quality; the others go."""
+    return mixed_documents(docs, fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
