@@ -29,7 +29,7 @@ BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text that are aligned at a time, about.
-BYTES_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 256 << 10
 #: A pair table of up to this many rows (some 50 bytes each) is sent to all tasks; a larger one is shuffled.
 PAIRS_SENT = 2_000_000
 
@@ -194,14 +194,15 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def align(batches: Iterator) -> Iterator:
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         vocabularies = ByteTokens(byte_file), PieceTokens(piece_file)
         aligner = Aligner(*(v.bytes_of for v in vocabularies))
         kind = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())]))
         for batch in batches:
-            every = [t or "" for t in batch.column("text").to_pylist()]
-            for start, end in slices([len(t) for t in every], BYTES_AT_ONCE):
-                texts = every[start:end]
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+            for start, end in slices(sizes, BYTES_AT_ONCE):
+                texts = [t or "" for t in batch.column("text").slice(start, end - start).to_pylist()]
                 encoded = [v.encode(texts) for v in vocabularies]
                 whole = [
                     bool(t) and all(b"".join(map(v.bytes_of.__getitem__, own)) == b" " + t.encode() for v, own in zip(vocabularies, ids))
