@@ -22,7 +22,7 @@ from cinesift.llm.ngrams import WordHashes, ngrams_from
 from cinesift.sources.tables import read_table
 
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
 BACKOFF = 0.4
 
 
@@ -139,6 +139,8 @@ def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BY
         return pd.DataFrame({"doc_id": batch["doc_id"], "words": lengths, "log10_score": sums, "mean_log10": means})
 
     blocked = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(blocks)).cast("int"))
+    # Both passes over the texts read the same shuffled copy.
+    blocked = blocked.repartition("block")
     asked = blocked.groupBy("block").applyInPandas(ask, "owner int, block int, n int, keys binary, counts binary")
     answers = asked.groupBy("owner").applyInPandas(answer, "owner int, block int, n int, totals binary")
     return (

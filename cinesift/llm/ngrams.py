@@ -7,7 +7,7 @@ from collections.abc import Iterable
 import numpy as np
 
 #: Different words a task remembers; beyond that it starts again, which changes no result.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 200_000
 
 
 class WordHashes(dict):
