@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,13 +34,14 @@ def word_count(texts: pd.Series) -> pd.Series:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers as bytes, those of equal weight side by side, where shuffles compress them well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """Numbers as compressed bytes, those of equal weight side by side."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return zstandard.compress(planes.tobytes())
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
     """The numbers that ``packed`` was given."""
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
