@@ -386,7 +386,9 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
     Versions are told apart by a SHA-256 of the row, in which a missing value and an empty
     one differ, so only ids and digests are shuffled.
     """
-    version = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
+    # JSON writes timestamps in milliseconds, so the crawl's microseconds go in as a number.
+    columns = [F.unix_micros(c).alias(c) if c == "crawled_at" else F.col(c) for c in RAW_COLUMNS]
+    version = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
     versions = (
         raw.where(F.col("movie_id").isNotNull())
         .groupBy("movie_id", version.alias("version"))

@@ -256,3 +256,13 @@ def test_late_records_match_brute_force_with_arrivals_within_days(spark):
         if earlier and max(earlier) > crawled:
             expected.append((film_id, source, crawled, max(earlier)))
     assert got == sorted(expected)
+
+
+def test_crawls_microseconds_apart_are_different_versions(spark):
+    from cinesift.plans.catalogue import duplicate_keys
+    from cinesift.sources.tables import RAW_COLUMNS
+
+    moments = ["2025-01-01 00:00:00.000100", "2025-01-01 00:00:00.000200", "2025-01-01 00:00:00.000200"]
+    rows = spark.createDataFrame([(m,) for m in moments], "at string")
+    raw = rows.selectExpr(*["timestamp(at) as crawled_at" if c == "crawled_at" else f"'1' as {c}" for c in RAW_COLUMNS])
+    assert [tuple(r) for r in duplicate_keys(raw).collect()] == [("1", 3, 2)]
