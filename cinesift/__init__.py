@@ -9,7 +9,7 @@ operators and built-in Spark expressions, so Catalyst prunes, pushes down and pl
 Layout:
     functions/  column expressions (scrubbing, lenient casts, splitting, exact means)
     operators/  generic DataFrame -> DataFrame operators (cleaning, profiling, aggregates)
-    sources/    readers and writers (CSV, text, bucket listings, keyed change logs)
+    sources/    readers and writers (CSV, text, bucket listings, shared folders)
     plans/      the catalogue jobs and analyses built from the pieces above
     streaming/  restartable Structured Streaming jobs (catalogue ingest, word counts)
 

@@ -30,7 +30,7 @@ from cinesift.plans.catalogue import (
     plausible,
     scrub_types,
 )
-from cinesift.sources.storage import KeyedChangeLog
+from cinesift.sources.storage import path_exists
 from cinesift.sources.tables import RAW_COLUMNS, read_raw_catalogue, read_table
 
 
@@ -159,21 +159,13 @@ def latest_catalogue(records: DataFrame, listing: DataFrame) -> DataFrame:
     return latest_per_film(with_arrival(newest, listing)).select(*RAW_COLUMNS)
 
 
-def keyed_catalogue_table(spark: SparkSession, path: str) -> KeyedChangeLog:
-    """The keyed catalogue stored under ``path`` as a change log (rows keep ``arrived_at``)."""
-    return KeyedChangeLog(spark, path, latest_per_film)
-
-
-def merge_drops(
-    table: KeyedChangeLog, drop_rows: DataFrame, listing: DataFrame | None, batch_id: int, stream: str = ""
-) -> None:
-    """Merge raw rows of one or more drop files into the keyed table as a batch of ``stream``.
+def merge_drops(table_path: str, drop_rows: DataFrame, listing: DataFrame | None) -> None:
+    """Merge raw rows of one or more drop files into the keyed catalogue stored under ``table_path``.
 
     Arrival times come from ``listing`` (``object_key, last_modified``); for files that it
     lacks, and without one, from an ``arrived_at`` column of ``drop_rows`` (for example
-    each file's modification time). The batch's clean rows are reduced to one per film and appended;
-    re-applying a drop, under the same batch id or a new one, changes nothing, because
-    keeping the latest crawl is idempotent.
+    each file's modification time). The clean rows are reduced to one per film and appended
+    to the Parquet files there; ``read_keyed_catalogue`` picks each film's row among them.
     """
     if "arrived_at" not in drop_rows.columns:
         rows = with_arrival(clean_rows(drop_rows), listing)
@@ -183,7 +175,14 @@ def merge_drops(
             listed = arrival_times(listing).withColumnRenamed("arrived_at", "listed_at")
             arrived_at = F.coalesce("listed_at", "arrived_at").alias("arrived_at")
             rows = rows.join(listed, "source_file", "left").select(*RAW_COLUMNS, arrived_at)
-    table.append(rows, batch_id, stream)
+    latest_per_film(rows).write.mode("append").parquet(table_path)
+
+
+def read_keyed_catalogue(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The keyed catalogue that ``merge_drops`` has built (raw columns), or None before the first merge."""
+    if not path_exists(spark, f"{table_path}/_SUCCESS"):
+        return None
+    return latest_per_film(spark.read.parquet(table_path)).select(*RAW_COLUMNS)
 
 
 def late_records_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

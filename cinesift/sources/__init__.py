@@ -1,4 +1,4 @@
-"""Readers and writers: catalogue tables, header CSV, text lines, bucket listings, change logs."""
+"""Readers and writers: catalogue tables, header CSV, text lines, bucket listings."""
 
 from cinesift.sources.tables import (
     CATALOGUE_FIELDS,
@@ -6,11 +6,10 @@ from cinesift.sources.tables import (
     catalogue_string_schema,
     read_table,
 )
-from cinesift.sources.storage import KeyedChangeLog, materialized, shared_dir
+from cinesift.sources.storage import materialized, shared_dir
 
 __all__ = [
     "CATALOGUE_FIELDS",
-    "KeyedChangeLog",
     "RAW_COLUMNS",
     "catalogue_string_schema",
     "materialized",

@@ -1,4 +1,4 @@
-"""Shared working folders and a keyed table kept as a log of change batches.
+"""Shared working folders, and what lies in a folder.
 
 Jobs that must survive lost executors or restarts cut their lineage by writing tables to
 the shared folder the cluster names in ``spark.checkpoint.dir``, which must be set.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,91 +61,6 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-class KeyedChangeLog:
-    """A table with one row per key, kept as a log of change batches plus snapshots.
-
-    ``reduce`` turns any set of rows into one row per key and must be associative and
-    idempotent (for example "keep the best row" or "keep the largest running total"), so
-    the table is ``reduce`` over everything ever appended, in any order or grouping.
-
-    * ``append(rows, batch_id, stream)`` writes ``reduce(rows)`` to a new folder named for
-      the stream and its batch. A batch replayed after a restart is stored a second time,
-      which changes nothing, and a batch costs work proportional to its own rows;
-    * ``compact()`` folds the newest snapshot and the batches it lacks into a new one,
-      which bounds what readers have to reduce;
-    * ``read()`` reduces the newest snapshot with the batches it doesn't hold.
-
-    ``stream`` tells writers apart whose batch numbers each start at 0, such as streams
-    with checkpoints of their own. A snapshot records the last batch it holds of each.
-    Nothing is replaced or deleted: superseded batches and snapshots stay for readers still
-    using them, and what an interrupted write leaves is never read.
-    """
-
-    _BATCH = re.compile(r"^stream=([^,]*),batch=(\d+)(,attempt=\w+)?$")
-    _SNAPSHOT = re.compile(r"^snapshot=(\d+)(,attempt=\w+)?$")
-
-    def __init__(self, spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.reduce = reduce
-
-    def _complete(self, folder: str) -> bool:
-        return path_exists(self.spark, f"{self.path}/{folder}/_SUCCESS")
-
-    def batches(self) -> list[tuple[str, int, str]]:
-        """Stream, number and folder name of every complete batch; a replayed one has several."""
-        found = [self._BATCH.match(n) for n in list_dir_names(self.spark, f"{self.path}/changes")]
-        return [(m[1], int(m[2]), m[0]) for m in found if m and self._complete(f"changes/{m[0]}")]
-
-    def append(self, rows: DataFrame, batch_id: int, stream: str = "") -> None:
-        """Write the reduced ``rows`` as a batch of ``stream``."""
-        self.reduce(rows).write.parquet(
-            f"{self.path}/changes/stream={stream},batch={batch_id:012d},attempt={uuid.uuid4().hex[:12]}"
-        )
-
-    def _pending(self) -> tuple[str | None, dict[str, int], list[tuple[str, int, str]]]:
-        """The newest snapshot's folder name, the last batch it holds of each stream, and the batches it lacks."""
-        found = [self._SNAPSHOT.match(n) for n in list_dir_names(self.spark, f"{self.path}/held")]
-        # What a snapshot holds is written after its rows, and so marks it as complete.
-        snapshot = max((m[0] for m in found if m and self._complete(f"held/{m[0]}")), default=None)
-        held: dict[str, int] = {}
-        if snapshot is not None:
-            rows = self.spark.read.parquet(f"{self.path}/held/{snapshot}").collect()
-            held = {r["stream"]: r["last_batch"] for r in rows}
-        return snapshot, held, [b for b in self.batches() if b[1] > held.get(b[0], -1)]
-
-    def _combined(self, snapshot: str | None, pending: list[tuple[str, int, str]]) -> DataFrame | None:
-        frames = []
-        if snapshot is not None:
-            frames.append(self.spark.read.parquet(f"{self.path}/snapshots/{snapshot}"))
-        if pending:
-            frames.append(self.spark.read.parquet(*[f"{self.path}/changes/{folder}" for _, _, folder in pending]))
-        if not frames:
-            return None
-        if not pending:
-            # A snapshot is already one row per key.
-            return frames[0]
-        return self.reduce(frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1]))
-
-    def read(self) -> DataFrame | None:
-        """The current table, or None before the first append."""
-        snapshot, _, pending = self._pending()
-        return self._combined(snapshot, pending)
-
-    def compact(self) -> None:
-        """Fold everything appended so far into a new snapshot."""
-        snapshot, held, pending = self._pending()
-        if not pending:
-            return
-        number = 0 if snapshot is None else int(self._SNAPSHOT.match(snapshot)[1]) + 1
-        name = f"snapshot={number:012d},attempt={uuid.uuid4().hex[:12]}"
-        self._combined(snapshot, pending).write.parquet(f"{self.path}/snapshots/{name}")
-        for stream, batch, _ in pending:
-            held[stream] = max(batch, held.get(stream, -1))
-        rows = self.spark.createDataFrame(list(held.items()), "stream string, last_batch long")
-        rows.coalesce(1).write.parquet(f"{self.path}/held/{name}")
-
-
 @contextmanager
 def materialized(df: DataFrame, purpose: str = "materialized") -> Iterator[DataFrame]:
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.

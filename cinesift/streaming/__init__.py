@@ -1,7 +1,7 @@
 """Restartable Structured Streaming jobs.
 
-Both jobs write through ``foreachBatch`` into keyed change logs, one folder per
-micro-batch id, and keep their progress in a checkpoint folder. After a restart, Spark
-replays the one batch that was not committed with the same files and state. The sinks
-take a batch stored twice as one, so every input takes effect once.
+Both jobs append each micro-batch to a Parquet table through ``foreachBatch``, and keep
+their progress in a checkpoint folder. After a restart, Spark
+replays the one batch that was not committed with the same files and state. Readers
+keep the latest row per key, so a batch stored twice counts once.
 """

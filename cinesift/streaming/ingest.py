@@ -3,9 +3,8 @@
 Each micro-batch holds the rows of one or more newly arrived drop files. The batch is
 split into rejects, written to
 ``<quarantine>/stream=<id>/batch_id=<id>/attempt=<id>`` with their reason, and
-clean rows, reduced to one per film and appended to the keyed catalogue's change log
-(see ``cinesift.plans.arrivals`` and ``KeyedChangeLog``). A batch costs work in
-proportion to its own rows. Because the merge keeps the best row per film under a fixed
+clean rows, reduced to one per film and appended to the keyed catalogue
+(see ``cinesift.plans.arrivals``). A batch costs work in proportion to its own rows. Because the merge keeps the best row per film under a fixed
 order, the final table is the same whatever the batching, and equals the batch job
 ``latest_catalogue``. Rejects of a replayed batch that are already stored are not written
 again; what an interrupted write left stays beside them, without a ``_SUCCESS`` file.
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cinesift.plans.arrivals import keyed_catalogue_table, merge_drops, rejected_rows
+from cinesift.plans.arrivals import merge_drops, rejected_rows
 from cinesift.sources.listing import object_key
 from cinesift.sources.storage import list_dir_names, path_exists
 from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS, catalogue_string_schema
@@ -88,7 +87,6 @@ def start_catalogue_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Start the ingest; ``listing`` (``object_key, last_modified``) gives file arrival times.
 
@@ -97,10 +95,8 @@ def start_catalogue_ingest(
 
     With ``available_now`` the query processes every file present and stops; otherwise
     it runs continuously, triggering every ``processing_time``. Each batch appends only
-    its own films to the keyed change log, and every ``compact_every`` batches the log is
-    folded into a snapshot; the result does not depend on the batching.
+    its own films; the result does not depend on the batching.
     """
-    table = keyed_catalogue_table(spark, table_path)
     stream: Future[str] = Future()  # the id that the checkpoint keeps over restarts
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -110,11 +106,9 @@ def start_catalogue_ingest(
             folder = f"{quarantine_path}/stream={own}/batch_id={batch_id}"
             if not complete_attempts(spark, folder):
                 rejected_rows(rows).write.parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
-            merge_drops(table, rows, listing, batch_id, own)
+            merge_drops(table_path, rows, listing)
         finally:
             rows.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            table.compact()
 
     writer = (
         drop_stream(spark, source_path, input_format, max_files_per_trigger)
@@ -130,12 +124,6 @@ def start_catalogue_ingest(
     return query
 
 
-def read_keyed_catalogue(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The current keyed catalogue (raw columns), or None before the first merge."""
-    current = keyed_catalogue_table(spark, table_path).read()
-    return None if current is None else current.select(*RAW_COLUMNS)
-
-
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """Every row the ingest rejected, once: ``movie_id, source_file, crawled_at, reason``."""
     streams = [f"{quarantine_path}/{s}" for s in list_dir_names(spark, quarantine_path)]

@@ -2,7 +2,7 @@
 
 The word counts live in Spark's state store (one running total per word, partitioned by
 word); each micro-batch emits the words whose totals changed, and the sink appends them
-to a change log whose readers keep, per word, the largest (newest) total.
+to a Parquet table whose readers keep, per word, the largest (newest) total.
 """
 
 from __future__ import annotations
@@ -14,16 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinesift.plans.words import words
-from cinesift.sources.storage import KeyedChangeLog
-
-
-def _newest_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("word").agg(F.max("count").alias("count"))
-
-
-def word_count_table(spark: SparkSession, table_path: str) -> KeyedChangeLog:
-    """Change log of running totals: ``word, count``."""
-    return KeyedChangeLog(spark, table_path, _newest_totals)
+from cinesift.sources.storage import list_dir_names, path_exists
 
 
 def start_word_count_stream(
@@ -34,7 +25,6 @@ def start_word_count_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Count words of text files arriving under ``source_path`` into ``table_path``.
 
@@ -51,17 +41,14 @@ def start_word_count_stream(
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    table = word_count_table(spark, table_path)
     stream: Future[str] = Future()  # the id that the checkpoint keeps over restarts
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Always written, also when replayed: evaluating the batch commits the state store.
         own = stream.result()
-        if any(other != own for other, _, _ in table.batches()):
+        if any(name.startswith("stream=") and name != f"stream={own}" for name in list_dir_names(spark, table_path)):
             raise ValueError(f"{table_path} holds the word counts of another checkpoint")
-        table.append(batch, batch_id, own)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            table.compact()
+        batch.withColumn("stream", F.lit(own)).write.mode("append").partitionBy("stream").parquet(table_path)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -78,5 +65,8 @@ def start_word_count_stream(
 
 
 def read_word_counts(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Current running totals, or None before the first batch."""
-    return word_count_table(spark, table_path).read()
+    """Current running totals (``word, count``), or None before the first batch."""
+    if not path_exists(spark, f"{table_path}/_SUCCESS"):
+        return None
+    totals = spark.read.schema("word string, count long, stream string").parquet(table_path)
+    return totals.groupBy("word").agg(F.max("count").alias("count"))

@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cinesift.functions.numbers import exact_mean, lenient_double, lenient_int, round_half_up
+from cinesift.plans.arrivals import read_keyed_catalogue
 from cinesift.plans.jobs import read_catalogue_drops
 from cinesift.sources.listing import object_key
 from cinesift.sources.tables import CATALOGUE_FIELDS
 from cinesift.sources.text import read_lines
-from cinesift.streaming.ingest import read_keyed_catalogue, start_catalogue_ingest
+from cinesift.streaming.ingest import start_catalogue_ingest
 from cinesift.streaming.wordcount import read_word_counts, start_word_count_stream
 
 #: A made-up catalogue record.
@@ -66,7 +67,7 @@ def test_later_drop_wins_among_equal_crawls(spark, tmp_path):
     for checkpoint in ("one", "two"):  # a second checkpoint counts its batches from 0 again
         start_catalogue_ingest(
             spark, str(landing), listing, f"{tmp_path}/table", f"{tmp_path}/rejects", f"{tmp_path}/{checkpoint}",
-            input_format="csv", compact_every=1,
+            input_format="csv",
         ).awaitTermination()
         assert [r["title"] for r in read_keyed_catalogue(spark, f"{tmp_path}/table").collect()] == ["later"]
         write_drop(landing / "newest.csv", [*CATALOGUE_FIELDS, "crawled_at"], movie_id="1", title="later")

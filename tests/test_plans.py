@@ -154,18 +154,12 @@ def test_drops_merge_to_the_one_pass_result_in_any_order(spark, tmp_path):
                  title=f"t{k}") for k in range(40)]
     raw = raw_frame(spark, rows)
     expected = sorted(tuple(r) for r in arrivals.latest_catalogue(raw, listing).collect())
-    table = arrivals.keyed_catalogue_table(spark, str(tmp_path / "keyed"))
-    for batch_id, drop in enumerate(["d3.csv", "d0.csv", "d2.csv", "d1.csv"]):
-        arrivals.merge_drops(table, raw.where(f"source_file = '{drop}'"), listing, batch_id)
-        if batch_id == 1:
-            table.compact()
-    # Re-applying a drop, as a replay or as a new batch, changes nothing.
-    arrivals.merge_drops(table, raw.where("source_file = 'd1.csv'"), listing, 3)
-    arrivals.merge_drops(table, raw.where("source_file = 'd0.csv'"), listing, 4)
-    got = sorted(tuple(r) for r in table.read().select(*RAW_COLUMNS).collect())
-    assert got == expected
-    table.compact()
-    assert sorted(tuple(r) for r in table.read().select(*RAW_COLUMNS).collect()) == expected
+    table = str(tmp_path / "keyed")
+    assert arrivals.read_keyed_catalogue(spark, table) is None
+    # The last two drops are applied again, which changes nothing.
+    for drop in ["d3.csv", "d0.csv", "d2.csv", "d1.csv", "d1.csv", "d0.csv"]:
+        arrivals.merge_drops(table, raw.where(f"source_file = '{drop}'"), listing)
+    assert sorted(tuple(r) for r in arrivals.read_keyed_catalogue(spark, table).collect()) == expected
 
 
 def test_bucket_jobs(spark):

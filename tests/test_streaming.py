@@ -5,11 +5,9 @@ from __future__ import annotations
 import datetime
 import os
 
-import pytest
-
 from cinesift.plans import arrivals, words
 from cinesift.sources.tables import RAW_COLUMNS
-from cinesift.streaming.ingest import read_keyed_catalogue, start_catalogue_ingest
+from cinesift.streaming.ingest import start_catalogue_ingest
 from cinesift.streaming.wordcount import read_word_counts, start_word_count_stream
 
 T0 = datetime.datetime(2025, 3, 1)
@@ -49,8 +47,7 @@ def test_word_count_stream_counts_each_line_once_across_restarts(spark, tmp_path
     assert dict(got)["the"] == 4
 
 
-@pytest.mark.parametrize("compact_every", [None, 2])
-def test_catalogue_ingest_equals_the_batch_table_after_a_restart(spark, tmp_path, compact_every):
+def test_catalogue_ingest_equals_the_batch_table_after_a_restart(spark, tmp_path):
     day = datetime.timedelta(days=1)
     listing = spark.createDataFrame(
         [(f"d{i}.csv", 1, T0 + i * day) for i in range(4)],
@@ -75,12 +72,12 @@ def test_catalogue_ingest_equals_the_batch_table_after_a_restart(spark, tmp_path
             raw.where(f"source_file = '{drop}'").coalesce(1).write.parquet(str(landing / drop.replace(".", "_")))
         query = start_catalogue_ingest(
             spark, f"{landing}/*/", listing, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint",
-            max_files_per_trigger=1, compact_every=compact_every,
+            max_files_per_trigger=1,
         )
         query.awaitTermination()
         if phase == 0:
             _drop_last_commit(f"{base}/checkpoint")
-    got = sorted(tuple(r) for r in read_keyed_catalogue(spark, f"{base}/table").collect())
+    got = sorted(tuple(r) for r in arrivals.read_keyed_catalogue(spark, f"{base}/table").collect())
     assert got == expected
     rejects = spark.read.parquet(f"{base}/quarantine")
     assert rejects.where("reason = 'score_out_of_range'").count() == sum(1 for r in rows if r[3] == "11.5")
@@ -113,7 +110,7 @@ def test_catalogue_ingest_reads_csv_drops(spark, tmp_path):
         spark, f"{landing}/*/", listing, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint",
         input_format="csv",
     ).awaitTermination()
-    table = read_keyed_catalogue(spark, f"{base}/table")
+    table = arrivals.read_keyed_catalogue(spark, f"{base}/table")
     got = {r.movie_id: (r.rating_score, r.summary) for r in table.collect()}
     assert got == {"1": (7.9, "later")}
     reasons = sorted(r.reason for r in spark.read.parquet(f"{base}/quarantine").collect())
@@ -140,7 +137,7 @@ def test_catalogue_ingest_without_a_listing_uses_file_times(spark, tmp_path):
         start_catalogue_ingest(
             spark, f"{landing}/*/", None, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
         ).awaitTermination()
-    got = {r.movie_id: r.title for r in read_keyed_catalogue(spark, f"{base}/table").collect()}
+    got = {r.movie_id: r.title for r in arrivals.read_keyed_catalogue(spark, f"{base}/table").collect()}
     files = spark.read.parquet(f"{landing}/*/").select(
         *RAW_COLUMNS, F.col("_metadata.file_modification_time").alias("arrived_at")
     )
