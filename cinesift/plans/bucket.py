@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.operators.aggregates import total
-from cinesift.sources.listing import files_from_listing, first_files, list_path
+from cinesift.sources.listing import files_from_listing, first_files
+from cinesift.sources.storage import first_dir_names
 from cinesift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -50,10 +51,12 @@ def smoke_check(spark: SparkSession, files: DataFrame | None, k: int = 10) -> Da
 
 
 def smoke_check_path(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
-    """Smoke check against a live bucket path; a listing failure gives no files, not an error."""
+    """Smoke check against a live bucket path, of which only the first ``k`` names are listed.
+
+    A listing failure gives no files, not an error.
+    """
     try:
-        files = list_path(spark, path)
-        files.limit(1).count()
+        files = spark.createDataFrame([(name,) for name in first_dir_names(spark, path, k)], "path string")
     except Exception as err:  # a missing or unreadable bucket must not fail the check
         log.warning("listing %s failed: %s", path, err)
         files = None

@@ -61,6 +61,19 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def first_dir_names(spark: SparkSession, path: str, k: int) -> list[str]:
+    """The first ``k`` names directly below ``path``, in the order in which its file system lists them.
+
+    Object stores and HDFS list by name, page by page; the listing stops after ``k`` names,
+    however many objects follow.
+    """
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    entries, names = fs.listStatusIterator(hpath), []
+    while len(names) < k and entries.hasNext():
+        names.append(str(entries.next().getPath().getName()))
+    return names
+
+
 @contextmanager
 def materialized(df: DataFrame, purpose: str = "materialized") -> Iterator[DataFrame]:
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.

@@ -110,3 +110,17 @@ def test_materialized_reads_back_and_removes_its_folder(spark):
         folder = files[0].rsplit("/", 1)[0]
         assert path_exists(spark, folder)
     assert not path_exists(spark, folder)
+
+
+def test_smoke_check_lists_only_the_first_names_of_a_path(spark, tmp_path):
+    from cinesift.plans.bucket import smoke_check_path
+
+    for i in range(30):
+        (tmp_path / f"f{i:02d}").write_text("x")
+    (tmp_path / "below").mkdir()
+    (tmp_path / "below" / "deeper").write_text("x")
+    row = smoke_check_path(spark, str(tmp_path), k=4).first()
+    assert row["total"] == 15 and len(set(row["first_files"])) == 4
+    assert set(row["first_files"]) <= {p.name for p in tmp_path.iterdir()}
+    assert len(smoke_check_path(spark, str(tmp_path), k=100).first()["first_files"]) == 31
+    assert smoke_check_path(spark, str(tmp_path / "missing")).first()["first_files"] == []
