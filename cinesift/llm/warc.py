@@ -16,9 +16,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,10 @@ RECORD_SCHEMA = (
 #: Ranges closer than this are read together, up to the size of one read.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+#: Compressed bytes that a task reads, about.
+TASK_BYTES = 32 << 20
+#: The target of records whose page has no URL.
+NO_URL = "about:blank"
 
 
 def open_folder(uri: str):
@@ -52,48 +58,77 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record as a gzip member; a revisit (``refers_to`` given) has no payload."""
-    revisit = refers_to is not None
-    head = [
-        "WARC/1.1",
-        f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
-        f"WARC-Target-URI: {re.sub(r'[\r\n]+', ' ', url or '')}",
-        f"WARC-Payload-Digest: sha1:{digest}",
-        f"WARC-Payload-Length: {len(payload)}",
-        f"Content-Length: {0 if revisit else len(payload)}",
-    ]
-    if revisit:
-        head.append(f"WARC-Refers-To: <urn:page:{refers_to}>")
-        head.append("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
-    return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + (b"" if revisit else payload) + b"\r\n\r\n", 4)
+def record_bytes(
+    page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, other_url: str | None, date: str
+) -> bytes:
+    """One WARC record as a gzip member; a revisit (``refers_to`` given) has no payload.
+
+    A response holds the payload behind a minimal HTTP header. Page ids and the payload's
+    length are extension fields, which other readers skip.
+    """
+    head = {
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
+        "WARC-Date": date,
+        "WARC-Target-URI": target_uri(url),
+        "WARC-Payload-Digest": f"sha1:{digest}",
+        "Payload-Length": len(payload),
+    }
+    if page_id is not None:
+        head["Page-ID"] = page_id
+    if refers_to is None:
+        head |= {"WARC-Type": "response", "Content-Type": "application/http;msgtype=response"}
+        http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+        block = http.encode() + payload
+    else:
+        head |= {
+            "WARC-Type": "revisit",
+            "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+            "WARC-Refers-To-Target-URI": target_uri(other_url),
+            "WARC-Refers-To-Date": date,
+            "Refers-To-Page-ID": refers_to,
+        }
+        block = b""
+    head["Content-Length"] = len(block)
+    lines = "".join(f"{name}: {value}\r\n" for name, value in head.items())
+    return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", 4)
+
+
+def target_uri(url: str | None) -> str:
+    """``url`` on one line; a page without one is ``about:blank``."""
+    return re.sub(r"[\r\n]+", " ", url or "") or NO_URL
 
 
 def parse_record(data: bytes) -> tuple:
     """A record's fields in the order of ``RECORD_SCHEMA``; raises if a payload is damaged."""
-    head, _, body = gzip.decompress(data).partition(b"\r\n\r\n")
+    head, _, block = gzip.decompress(data).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    payload = body[: int(fields["Content-Length"])]
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if fields["WARC-Type"] == "revisit":
-        payload = None
-    elif payload_digest(payload) != digest:
-        raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
+    payload = None
+    if fields["WARC-Type"] == "response":
+        payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
+        if payload_digest(payload) != digest:
+            raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
+    url = fields["WARC-Target-URI"]
     return (
-        record_id(fields["WARC-Record-ID"]),
-        fields["WARC-Target-URI"] or None,
+        whole(fields.get("Page-ID")),
+        None if url == NO_URL else url,
         fields["WARC-Type"],
-        record_id(fields.get("WARC-Refers-To")),
+        whole(fields.get("Refers-To-Page-ID")),
         digest,
-        int(fields["WARC-Payload-Length"]),
+        int(fields["Payload-Length"]),
         payload,
     )
 
 
-def record_id(urn: str | None) -> int | None:
-    """The page id within a record id."""
-    return int(urn[len("<urn:page:") : -1]) if urn else None
+def whole(digits: str | None) -> int | None:
+    """The number that ``digits`` give, if any."""
+    return None if digits is None else int(digits)
+
+
+def as_frame(rows: list[tuple], schema: str) -> pd.DataFrame:
+    """Rows of ``schema`` whose ids can be missing and keep all their digits."""
+    frame = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")], dtype=object)
+    return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
 
 def write_warc(pages: DataFrame, folder: str, revisit_from_bytes: int = 0) -> DataFrame:
@@ -102,7 +137,8 @@ def write_warc(pages: DataFrame, folder: str, revisit_from_bytes: int = 0) -> Da
     Needs ``page_id``, ``url`` and ``html``; a missing ``html`` is an empty payload, other
     columns are ignored. Of payloads that are equal and have at least ``revisit_from_bytes``
     bytes, the one with the largest ``page_id`` is the response; rows that repeat that id are
-    responses too. The index is a table in the shared folder.
+    responses too, and so are pages without an id. All records carry the time of this call as
+    their date. The index is a table in the shared folder.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
@@ -110,13 +146,17 @@ def write_warc(pages: DataFrame, folder: str, revisit_from_bytes: int = 0) -> Da
     repeated = staged(
         pages.where(F.octet_length("html") >= revisit_from_bytes)
         .groupBy("digest")
-        .agg(F.max("page_id").alias("response_id"), F.count(F.lit(1)).alias("pages"))
+        .agg(F.max("page_id").alias("response_id"), F.max_by("url", "page_id").alias("other_url"), F.count(F.lit(1)).alias("pages"))
         .where("pages > 1")
         .drop("pages"),
         "warc-repeated-payloads",
     )
     refers_to = F.when(F.col("response_id") != F.col("page_id"), F.col("response_id"))
-    rows = pages.join(repeated, "digest", "left").select("page_id", "url", "html", refers_to.alias("refers_to"))
+    # Ids travel as text: pandas would turn a column with nulls into floating-point numbers.
+    rows = pages.join(repeated, "digest", "left").select(
+        F.col("page_id").cast("string"), "url", "html", refers_to.cast("string").alias("refers_to"), "other_url"
+    )
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out, offset = None, 0
@@ -128,16 +168,15 @@ def write_warc(pages: DataFrame, folder: str, revisit_from_bytes: int = 0) -> Da
                     files.create_dir(root, recursive=True)
                     out = files.open_output_stream(f"{root}/{name}", compression=None)
                 index = []
-                for page_id, url, text, other in zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"]):
-                    payload, other = text.encode(), None if pd.isna(other) else int(other)
+                for page_id, url, text, other, other_url in batch.itertuples(index=False):
+                    payload, page_id, other = text.encode(), whole(page_id), whole(other)
                     digest = payload_digest(payload)
-                    data = record_bytes(page_id, url, payload, digest, other)
+                    data = record_bytes(page_id, url, payload, digest, other, other_url, date)
                     out.write(data)
                     kind = "response" if other is None else "revisit"
                     index.append((page_id, url, kind, other, digest, len(payload), name, offset, len(data)))
                     offset += len(data)
-                frame = pd.DataFrame(index, columns=[c.split()[0] for c in INDEX_SCHEMA.split(", ")])
-                yield frame.astype({"refers_to": "Int64"})
+                yield as_frame(index, INDEX_SCHEMA)
         finally:
             if out is not None:
                 out.close()
@@ -148,12 +187,14 @@ def write_warc(pages: DataFrame, folder: str, revisit_from_bytes: int = 0) -> Da
 def read_warc(index: DataFrame, folder: str, gap_bytes: int = GAP_BYTES, read_bytes: int = READ_BYTES) -> DataFrame:
     """The records that ``index`` rows point to, read from the archives under ``folder``.
 
-    ``payload`` is null for revisits; the record in ``refers_to`` holds it.
+    ``payload`` is null for revisits; the record in ``refers_to`` holds it. The number of tasks
+    follows the bytes to read: archives are cut into pieces of ``read_bytes``, spread over
+    tasks of about ``TASK_BYTES``.
     """
+    total = index.agg(F.sum("length")).first()[0] or 0
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = open_folder(folder)
-        columns = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
         for batch in batches:
             for name, own in batch.groupby("file", sort=False):
                 with files.open_input_file(f"{root}/{name}") as archive:
@@ -161,11 +202,12 @@ def read_warc(index: DataFrame, folder: str, gap_bytes: int = GAP_BYTES, read_by
                         start = ranges[0][0]
                         archive.seek(start)
                         data = archive.read(ranges[-1][0] + ranges[-1][1] - start)
-                        records = [parse_record(data[a - start : a - start + n]) for a, n in ranges]
-                        yield pd.DataFrame(records, columns=columns).astype({"refers_to": "Int64"})
+                        yield as_frame([parse_record(data[a - start : a - start + n]) for a, n in ranges], RECORD_SCHEMA)
 
     ranges = index.select("file", "offset", "length")
-    return ranges.repartition("file").sortWithinPartitions("file", "offset").mapInPandas(read, RECORD_SCHEMA)
+    piece = F.floor(F.col("offset") / read_bytes)
+    tasks = ranges.repartition(max(1, math.ceil(total / TASK_BYTES)), "file", piece)
+    return tasks.sortWithinPartitions("file", "offset").mapInPandas(read, RECORD_SCHEMA)
 
 
 def joined_ranges(

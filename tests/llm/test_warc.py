@@ -1,7 +1,11 @@
 """Archives read back equal what was written."""
 
 import base64
+import datetime
+import gzip
 import hashlib
+import http.client
+import io
 
 from pyspark.sql import functions as F
 
@@ -30,6 +34,42 @@ def test_round_trip(spark, tmp_path):
     assert [r["page_id"] for r in chosen] == [9, 9]
 
 
+def test_other_readers_understand_the_archives(spark, tmp_path):
+    index = write_warc(spark.createDataFrame(PAGES, SCHEMA).repartition(2), f"file://{tmp_path}/w")
+    found, ids = [], set()
+    for path in (tmp_path / "w").iterdir():
+        with gzip.open(path) as archive:
+            while version := archive.readline():
+                assert version == b"WARC/1.1\r\n"
+                head = http.client.parse_headers(archive)
+                block = archive.read(int(head["Content-Length"]))
+                assert archive.read(4) == b"\r\n\r\n"
+                assert datetime.datetime.strptime(head["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ") and head["WARC-Target-URI"]
+                ids.add(head["WARC-Record-ID"])
+                if head["WARC-Type"] == "response":
+                    page = io.BytesIO(block)
+                    assert page.readline() == b"HTTP/1.1 200 OK\r\n"
+                    length = int(http.client.parse_headers(page)["Content-Length"])
+                    found.append(page.read())
+                    assert len(found[-1]) == length
+    assert len(ids) == index.count() == len(PAGES)
+    texts = {(html or "").encode() for _, _, html in PAGES}
+    assert set(found) == texts and len(found) == len(texts) + 1  # page 9 is there twice
+
+
+def test_missing_and_very_large_ids(spark, tmp_path):
+    pages = [(None, "u", "a"), (None, None, "b"), (2**62 + 1, "u", "a"), (2**62 + 3, None, "a")]
+    folder = f"file://{tmp_path}/w"
+    rows = read_warc(write_warc(spark.createDataFrame(pages, SCHEMA), folder), folder).collect()
+    got = {(r["page_id"], r["url"], r["record_type"], r["refers_to"]) for r in rows}
+    assert got == {
+        (None, "u", "response", None),
+        (None, None, "response", None),
+        (2**62 + 1, "u", "revisit", 2**62 + 3),
+        (2**62 + 3, None, "response", None),
+    }
+
+
 def test_small_payloads_are_always_responses(spark, tmp_path):
     index = write_warc(spark.createDataFrame(PAGES, SCHEMA), f"file://{tmp_path}/w", revisit_from_bytes=1000)
     assert index.where("record_type = 'revisit'").count() == 0
