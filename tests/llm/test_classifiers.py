@@ -1,10 +1,12 @@
 """Toxicity and quality on made-up labelled texts, judged on texts held out from fitting."""
 
+import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
-from cinesift.llm.quality import fit_rules, score_quality, simplified, tree_rules
+from cinesift.llm.quality import fit_rules, score_quality, simplified, text_statistics, tree_rules
 from cinesift.llm.toxicity import Lexicon, fit_lexicon, fold, score_toxicity, without_doubles
 from tests.llm.helpers import ODD_TEXTS, docs_table, sentence
 
@@ -93,3 +95,44 @@ def test_rules_are_the_paths_of_the_trees():
     low = ("x", False, 1.5)
     assert tree_rules(tree, ["x", "y"]) == {(low,), (low, ("y", False, 2.0)), (low, ("y", True, 2.0)), (("x", True, 1.5),)}
     assert simplified((("x", False, 3.0), ("x", False, 1.0))) == (("x", False, 1.0),)
+
+
+def test_rule_scores_equal_a_plain_evaluation(spark):
+    """Every rule checked one by one in Python, on the statistics that Spark gives."""
+    ensemble = fit_rules(labelled(spark, junk, 300, 7))
+    assert ensemble.rules
+    docs = docs_table(spark, ODD_TEXTS).unionByName(labelled(spark, junk, 200, 8).select("doc_id", "text"), allowMissingColumns=True)
+    columns = [c.alias(n) for n, c in text_statistics(F.col("text")).items()]
+    rows = docs.select(*columns, F.col("text")).collect()
+    scores = {}
+    for row in rows:
+        holds = [all((row[s] > t) == above for s, above, t in rule) for rule, _ in ensemble.rules]
+        logit = ensemble.bias + sum(w for h, (_, w) in zip(holds, ensemble.rules) if h)
+        scores[row["text"]] = 1 / (1 + math.exp(-logit))
+    # The text takes the place of the id, to match the rows.
+    scored = score_quality(docs.select(F.col("text").alias("doc_id"), "text"), ensemble).collect()
+    assert len(scored) == len(rows)
+    assert all(math.isclose(r["score"], scores[r["doc_id"]], rel_tol=1e-9) for r in scored)
+
+
+def test_lexicon_scores_equal_a_plain_search(spark):
+    """Each word compared with every entry, instead of one pass of the automaton."""
+    # Made-up insults, one of them the beginning of another, and a harmless phrase.
+    lexicon = Lexicon({"zorg": 1.5, "zorgla": 2.5, "blarf": 1.0}, frozenset({"blarf fish"}), midpoint=0.4)
+    rng = random.Random(9)
+    words = ["zorg", "Z0RGLAS", "zorgel", "xzorg", "blаrf", "fish", "blarf-fish", "blarfen,", "so", "é", "(zorgla)", "\n"]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 30))) for _ in range(200)] + ODD_TEXTS
+
+    def expected(text):
+        folded, total = fold(text), 0.0
+        found = re.findall(r"[^\W_]+", folded)
+        for i, word in enumerate(found):
+            entry = max((e for e in lexicon.weights if word.startswith(e)), key=len, default=None)
+            if entry and not {" ".join(found[i : i + 2]), " ".join(found[max(0, i - 1) : i + 1])} & lexicon.exceptions:
+                total += lexicon.weights[entry]
+        x = total / math.sqrt(1 + folded.count(" "))
+        return x / (x + lexicon.midpoint)
+
+    rows = score_toxicity(docs_table(spark, texts), lexicon).collect()
+    assert len(rows) == len(texts) and any(r["score"] > 0.5 for r in rows)
+    assert all(math.isclose(r["score"], expected(r["text"]), abs_tol=1e-12) for r in rows)
