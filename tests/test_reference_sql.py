@@ -20,6 +20,8 @@ from cinesift.plans import (
     identity,
     identity_sql,
     jobs,
+    votes,
+    votes_sql,
     words,
     words_sql,
 )
@@ -88,6 +90,7 @@ CASES = {
     "benchmark_valid_count": (benchmark.benchmark_valid_count_from_dir, benchmark_sql.BENCHMARK_VALID_COUNT_SQL),
     "rating_history": (history.rating_history_from_dir, history_sql.RATING_HISTORY_SQL),
     "same_film_groups": (identity.same_film_groups_from_dir, identity_sql.SAME_FILM_GROUPS_SQL),
+    "monthly_vote_gains": (votes.monthly_vote_gains_from_dir, votes_sql.MONTHLY_VOTE_GAINS_SQL),
     "late_records": (arrivals.late_records_from_dir, arrivals_sql.LATE_RECORDS_SQL),
     "latest_catalogue_upsert": (
         arrivals.latest_catalogue_upsert_from_dir,
