@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinesift.plans.words import words
 from cinesift.sources.storage import list_dir_names, path_exists
+from cinesift.streaming.batches import batch_limits
 
 
 def start_word_count_stream(
@@ -25,17 +26,18 @@ def start_word_count_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Count words of text files arriving under ``source_path`` into ``table_path``.
 
-    ``max_files_per_trigger`` unset takes every file that has arrived in each batch;
-    the totals do not depend on the batching. A table belongs to the checkpoint that
+    Each batch takes every file that has arrived, up to ``max_files_per_trigger`` files or
+    ``max_bytes_per_trigger``, of which only one may be set. A limit in bytes lets small
+    files share a batch, so that their number doesn't set the time; the totals do not depend
+    on the batching. A table belongs to the checkpoint that
     started it: under a new checkpoint the totals would start again from zero, so the
     first batch of one is refused.
     """
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = batch_limits(spark.readStream, max_files_per_trigger, max_bytes_per_trigger)
     counts = (
         words(reader.text(source_path))
         .groupBy("word")

@@ -47,6 +47,20 @@ def test_word_count_stream_counts_each_line_once_across_restarts(spark, tmp_path
     assert dict(got)["the"] == 4
 
 
+def test_small_text_files_share_a_batch_up_to_the_byte_limit(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up text lines: twelve files of eight bytes.
+    for i in range(12):
+        (landing / f"{i:02}.txt").write_text("cat dog\n", encoding="utf-8")
+    for limit, batches in ((1_000_000, 1), (32, 3)):
+        base = str(tmp_path / str(limit))
+        query = start_word_count_stream(spark, str(landing), f"{base}/table", f"{base}/checkpoint", max_bytes_per_trigger=limit)
+        query.awaitTermination()
+        assert len([n for n in os.listdir(f"{base}/checkpoint/commits") if n.isdigit()]) == batches
+        assert {tuple(r) for r in read_word_counts(spark, f"{base}/table").collect()} == {("cat", 12), ("dog", 12)}
+
+
 def test_catalogue_ingest_equals_the_batch_table_after_a_restart(spark, tmp_path):
     day = datetime.timedelta(days=1)
     listing = spark.createDataFrame(
