@@ -25,6 +25,7 @@ from cinesift.plans.arrivals import merge_drops, rejected_rows
 from cinesift.sources.listing import object_key
 from cinesift.sources.storage import list_dir_names, path_exists
 from cinesift.sources.tables import CATALOGUE_FIELDS, RAW_COLUMNS, catalogue_string_schema
+from cinesift.streaming.batches import batch_limits
 
 RAW_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in CATALOGUE_FIELDS]
@@ -40,6 +41,7 @@ def drop_stream(
     source_path: str,
     input_format: str = "parquet",
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Raw catalogue rows of drop files as they arrive under ``source_path``.
 
@@ -47,9 +49,7 @@ def drop_stream(
     ``crawled_at`` in this order, and a header that says otherwise is an error;
     ``source_file`` is then the object key of the file a row came from. Every row also carries ``arrived_at``, the modification time of its file.
     """
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = batch_limits(spark.readStream, max_files_per_trigger, max_bytes_per_trigger)
     if input_format == "csv":
         fields = CATALOGUE_FIELDS + ("crawled_at",)
         rows = (
@@ -87,6 +87,7 @@ def start_catalogue_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest; ``listing`` (``object_key, last_modified``) gives file arrival times.
 
@@ -95,7 +96,9 @@ def start_catalogue_ingest(
 
     With ``available_now`` the query processes every file present and stops; otherwise
     it runs continuously, triggering every ``processing_time``. Each batch appends only
-    its own films; the result does not depend on the batching.
+    its own films; the result does not depend on the batching. A batch takes every file that
+    has arrived, up to ``max_files_per_trigger`` files or ``max_bytes_per_trigger``; a limit
+    in bytes lets all cores work on a batch of many small drops.
     """
     stream: Future[str] = Future()  # the id that the checkpoint keeps over restarts
 
@@ -111,7 +114,7 @@ def start_catalogue_ingest(
             rows.unpersist()
 
     writer = (
-        drop_stream(spark, source_path, input_format, max_files_per_trigger)
+        drop_stream(spark, source_path, input_format, max_files_per_trigger, max_bytes_per_trigger)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_path)
     )

@@ -61,6 +61,23 @@ def test_small_text_files_share_a_batch_up_to_the_byte_limit(spark, tmp_path):
         assert {tuple(r) for r in read_word_counts(spark, f"{base}/table").collect()} == {("cat", 12), ("dog", 12)}
 
 
+def test_small_drops_share_a_batch_up_to_the_byte_limit(spark, tmp_path):
+    # Made-up catalogue rows: six drops of one film, crawled on six days.
+    day = datetime.timedelta(days=1)
+    rows = [("7", f"t{i}", "2001", "7.0", "100", "1", "剧情", "美国", "D", "s", T0 + i * day, f"d{i}.csv") for i in range(6)]
+    raw = spark.createDataFrame(rows, SCHEMA)
+    for i in range(6):
+        raw.where(f"source_file = 'd{i}.csv'").coalesce(1).write.parquet(str(tmp_path / "landing" / f"d{i}"))
+    for limit, batches in ((1_000_000, 1), (1, 6)):
+        base = str(tmp_path / str(limit))
+        start_catalogue_ingest(
+            spark, f"{tmp_path}/landing/*/", None, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint",
+            max_bytes_per_trigger=limit,
+        ).awaitTermination()
+        assert len([n for n in os.listdir(f"{base}/checkpoint/commits") if n.isdigit()]) == batches
+        assert [r.title for r in arrivals.read_keyed_catalogue(spark, f"{base}/table").collect()] == ["t5"]
+
+
 def test_catalogue_ingest_equals_the_batch_table_after_a_restart(spark, tmp_path):
     day = datetime.timedelta(days=1)
     listing = spark.createDataFrame(
