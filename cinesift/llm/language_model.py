@@ -5,12 +5,13 @@ vouches for itself. They are kept in tables partitioned by the n-gram's hash. Do
 worked on in blocks: a block sends its different n-grams to the partitions that own them,
 gets the corpus counts back in the same order, and sums the scores of each document. An
 n-gram thus travels once a block, packed with its neighbours, and not once an occurrence.
+Texts travel to their blocks compressed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,20 @@ def word_count(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: len((t or "").split())).astype("int64")
 
 
+@F.pandas_udf(T.BinaryType())
+def compressed(texts: pd.Series) -> pd.Series:
+    """Each text, given as UTF-8 bytes, compressed on its own; null stays null."""
+    compressor = zstandard.ZstdCompressor()
+    return texts.map(compressor.compress, na_action="ignore")
+
+
+def plain_texts(stored: Iterable[bytes | None]) -> Iterator[str | None]:
+    """The texts that ``compressed`` was given, one at a time."""
+    decompressor = zstandard.ZstdDecompressor()
+    for data in stored:
+        yield None if data is None else decompressor.decompress(data).decode()
+
+
 def packed(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes, those of equal weight side by side."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
@@ -45,7 +60,7 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def block_ngrams(texts: list[str | None], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def block_ngrams(texts: Iterable[str | None], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The number of words of each text, and for each n up to ``order`` the n-grams by last word.
 
     Where a text has fewer than n words up to a position, the n-gram there is 0.
@@ -110,7 +125,7 @@ def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BY
     bounds = (np.arange(1, blocks, dtype=np.float64) * (2.0**64 / blocks)).astype(np.uint64)
 
     def ask(batch: pd.DataFrame) -> pd.DataFrame:
-        _, grams = block_ngrams(batch["text"].tolist(), order)
+        _, grams = block_ngrams(plain_texts(batch["stored"]), order)
         rows = []
         for n, own in enumerate(grams, 1):
             keys, counts = np.unique(own, return_counts=True)
@@ -131,7 +146,7 @@ def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BY
         return pd.concat(replies)
 
     def score(batch: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        lengths, grams = block_ngrams(batch["text"].tolist(), order)
+        lengths, grams = block_ngrams(plain_texts(batch["stored"]), order)
         totals = []
         for n in range(1, order + 1):
             got = replies[replies["n"] == n].sort_values("owner")["totals"]
@@ -140,7 +155,8 @@ def score_documents(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BY
         means = sums / np.maximum(lengths, 1)
         return pd.DataFrame({"doc_id": batch["doc_id"], "words": lengths, "log10_score": sums, "mean_log10": means})
 
-    blocked = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(blocks)).cast("int"))
+    block = F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(blocks)).cast("int")
+    blocked = docs.select("doc_id", compressed(F.col("text").cast("binary")).alias("stored"), block.alias("block"))
     # Both passes over the texts read the same shuffled copy.
     blocked = blocked.repartition("block")
     asked = blocked.groupBy("block").applyInPandas(ask, "owner int, block int, n int, keys binary, counts binary")

@@ -1,12 +1,13 @@
 """Stupid-backoff scores against a plain-Python model."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
 
 from cinesift.llm.language_model import score_documents
-from tests.llm.helpers import ODD_TEXTS, docs_table
+from tests.llm.helpers import ODD_TEXTS, docs_table, sentence
 
 
 def expected(texts, order):
@@ -46,3 +47,23 @@ def test_two_words_of_context_count_by_default(spark):
 
 def test_empty_table(spark):
     assert score_documents(docs_table(spark, [])).collect() == []
+
+
+def exchanged_bytes(plan):
+    """The bytes that each shuffle of an executed plan wrote, in the order of the plan."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return exchanged_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return exchanged_bytes(plan.plan())
+    own = [plan.metrics().apply("shuffleBytesWritten").value()] if plan.nodeName() == "Exchange" else []
+    children = plan.children()
+    return own + [b for i in range(children.size()) for b in exchanged_bytes(children.apply(i))]
+
+
+def test_texts_are_shuffled_compressed(spark):
+    rng = random.Random(5)
+    texts = [sentence(rng, 400) for _ in range(200)]
+    scores = score_documents(docs_table(spark, texts))
+    assert len(scores.collect()) == len(texts)
+    # Letters drawn at random repeat no phrases, so only an entropy coder makes them shorter.
+    assert 0 < exchanged_bytes(scores._jdf.queryExecution().executedPlan())[0] < 0.7 * sum(map(len, texts))
